@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkwright.session import cut_lineage
 
@@ -74,3 +75,36 @@ def dense_ids(values: DataFrame, order_by: list[Column | str], name: str = "id",
     """Number distinct rows of ``values`` densely from ``start`` in ``order_by`` order."""
     ranked = global_row_number(values, order_by, "_sw_rank")
     return ranked.withColumn(name, F.col("_sw_rank") + (start - 1)).drop("_sw_rank")
+
+
+def running_sum(df: DataFrame, order_by: list[Column | str], value: str, name: str = "running") -> DataFrame:
+    """Add the inclusive running total of ``value`` in the total order ``order_by``.
+
+    Rows are range-sorted and checkpointed, each partition's running total is taken in
+    pandas over its own sorted rows, and the totals of earlier partitions (one row per
+    partition, broadcast) are added.
+    """
+    import pandas as pd
+
+    ordered = cut_lineage(df.orderBy(*order_by).withColumn("_sw_part", F.spark_partition_id()))
+    schema = T.StructType(list(ordered.schema.fields) + [T.StructField("_sw_local", T.DoubleType())])
+
+    def local_sums(batches):
+        carry = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            vals = pd.to_numeric(pdf[value], errors="coerce").fillna(0.0).astype("float64")
+            part = int(pdf["_sw_part"].iloc[0])
+            start = carry.get(part, 0.0)
+            sums = vals.cumsum() + start
+            carry[part] = float(sums.iloc[-1])
+            yield pdf.assign(_sw_local=sums.to_numpy())
+
+    local = ordered.mapInPandas(local_sums, schema)
+    totals = ordered.groupBy("_sw_part").agg(F.sum(F.col(value).cast("double")).alias("_sw_total"))
+    before = Window.orderBy("_sw_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_sw_part", F.coalesce(F.sum("_sw_total").over(before), F.lit(0.0)).alias("_sw_off"))
+    return (local.join(F.broadcast(offsets), "_sw_part")
+            .withColumn(name, F.col("_sw_local") + F.col("_sw_off"))
+            .drop("_sw_part", "_sw_local", "_sw_off"))
