@@ -209,24 +209,32 @@ def friend_recommendations(events: DataFrame, cities: DataFrame, as_of=None, rad
         F.from_utc_timestamp(F.col("as_of"), F.col("timezone")).alias("local_time"))
 
 
-def repartition_lake(events: DataFrame, target: str, days: list | None = None, files_per_partition: int = 8
+def repartition_lake(events: DataFrame, target: str, days: list | None = None, rows_per_file: int = 1_000_000
                      ) -> DataFrame:
     """Write the selected dates under date/event_type partitions, replacing only those dates.
 
-    Rows are spread over ``files_per_partition`` writers per partition by a hash of the
-    row, so a heavy day is written by many tasks; dynamic overwrite leaves other dates.
+    Each (date, event_type) gets as many writer tasks as its row count needs at
+    ``rows_per_file`` rows per file, from a small per-partition count table, so a heavy
+    day is split over many tasks while a light one stays a single file. Dynamic
+    overwrite leaves dates outside the selection untouched, so reruns are idempotent.
     Returns row and located counts per (date, event_type) of the selected input.
     """
     selected = events
     if days is not None:
         selected = events.where(F.col("date").isin([F.lit(str(d)).cast("date") for d in days]))
-    salt = F.pmod(F.xxhash64(*selected.columns), F.lit(files_per_partition))
-    (selected.repartition("date", "event_type", salt).sortWithinPartitions("date", "event_type")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", "event_type").parquet(target))
-    return selected.groupBy("date", "event_type").agg(
+    counts = selected.groupBy("date", "event_type").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("lat").isNotNull() & F.col("lon").isNotNull()).alias("located"))
+    files = counts.select("date", "event_type",
+                          F.greatest(F.ceil(F.col("rows") / F.lit(rows_per_file)), F.lit(1)).alias("_files"))
+    salted = selected.join(F.broadcast(files), selected["date"].eqNullSafe(files["date"])
+                           & selected["event_type"].eqNullSafe(files["event_type"])).drop(
+        files["date"], files["event_type"])
+    salt = F.pmod(F.xxhash64(*events.columns), F.col("_files"))
+    (salted.repartition("date", "event_type", salt).drop("_files").sortWithinPartitions("date", "event_type")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date", "event_type").parquet(target))
+    return counts
 
 
 # --- jobs over a source folder -------------------------------------------------------------
