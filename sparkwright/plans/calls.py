@@ -381,3 +381,34 @@ def daily_bookings_comparison_job(spark: SparkSession, source_dir: str, as_of=No
 
 def approx_call_duration_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return duration_quantiles(parse_calls(_raw(spark, source_dir)))
+
+
+COPY_COLUMNS = ["raw_id", "date_id", "time_id", "operator_id", "ad_channel_id", "call_duration", "call_answered"]
+
+
+def copy_fact_day(fact: DataFrame, target: str, day=None, batch_rows: int = 1000) -> DataFrame:
+    """Copy one day of the fact into ``target`` (partitioned by date_id), replacing that day.
+
+    Dynamic partition overwrite clears exactly the copied day; files hold at most
+    ``batch_rows`` rows each. Returns the day read back from the target, with the day
+    filter pushed to the partition listing.
+    """
+    if day is None:
+        day_id = fact.agg(F.max("date_id")).first()[0]
+    else:
+        day_id = int(str(day).replace("-", ""))
+    rows = fact.where(F.col("date_id") == F.lit(day_id)).select(*COPY_COLUMNS)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", batch_rows).partitionBy("date_id").parquet(target))
+    copied = fact.sparkSession.read.parquet(target).where(F.col("date_id") == F.lit(day_id))
+    return copied.select(*COPY_COLUMNS)
+
+
+def call_fact_daily_copy_job(spark: SparkSession, source_dir: str, day=None, target: str | None = None
+                             ) -> DataFrame:
+    import hashlib
+    from sparkwright.session import warehouse_dir
+    if target is None:
+        tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+        target = f"{warehouse_dir(spark)}/sparkwright/{tag}/call_fact_copy"
+    return copy_fact_day(call_fact_job(spark, source_dir), target, day)
