@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ EARTH_RADIUS_KM = 6371.0
 
 # Largest centre table that is shipped to every task as one array value.
 MAX_BROADCAST_CENTRES = 100_000
+# Largest centre table compiled into one generated expression.
+UNROLL_CENTRES = 256
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -30,26 +34,51 @@ def city_centres(cities: DataFrame) -> DataFrame:
                          comma_decimal(F.col("lng")).alias("lon"), "timezone")
 
 
-def centres_array(centres: DataFrame) -> DataFrame:
-    """All centres packed as one array in a one-row frame, for a broadcast nearest lookup.
+def with_nearest(events: DataFrame, centres: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Add ``zone_id``, ``city``, ``timezone`` and ``distance_km`` of each row's nearest centre.
 
-    The centre count is checked first: the array travels to every task, so it must stay
-    small whatever the event volume.
+    The events are never shuffled. Up to ``UNROLL_CENTRES`` centres are compiled into
+    plain generated arithmetic: per centre the haversine term sin²(Δφ/2) + cos φ1 cos φ2
+    sin²(Δλ/2), which orders centres exactly as the distance does; the least term picks
+    the centre (first in id order on ties) and only the winner pays for asin and sqrt.
+    Larger centre tables are broadcast as one checked array and scanned with a
+    higher-order function. Equal distances go to the smaller id either way.
     """
     n = centres.count()
     if n > MAX_BROADCAST_CENTRES:
         raise ValueError(f"{n} centres exceed the broadcast bound of {MAX_BROADCAST_CENTRES}")
-    return centres.agg(F.collect_list(F.struct("id", "city", "lat", "lon", "timezone")).alias("_centres"))
-
-
-def with_nearest(events: DataFrame, centres: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Add ``zone_id``, ``city``, ``timezone`` and ``distance_km`` of each row's nearest centre.
-
-    The events are not shuffled: the small centre array is broadcast and the minimum of
-    (distance, id) is taken per row, so equal distances go to the smaller id.
-    """
-    packed = F.broadcast(centres_array(centres))
     ev_lat, ev_lon = F.col(lat), F.col(lon)
+    if n <= UNROLL_CENTRES:
+        rows = sorted(centres.select("id", "city", "lat", "lon", "timezone").where(
+            F.col("lat").isNotNull() & F.col("lon").isNotNull()).collect(), key=lambda r: r["id"])
+        if not rows:
+            return events.select(*events.columns, F.lit(None).cast("int").alias("zone_id"),
+                                 F.lit(None).cast("string").alias("city"), F.lit(None).cast("string").alias("timezone"),
+                                 F.lit(None).cast("double").alias("distance_km"))
+        phi, lmb = F.radians(ev_lat), F.radians(ev_lon)
+        cos_phi = F.cos(phi)
+        terms = []
+        for i, r in enumerate(rows):
+            c_phi, c_lmb = math.radians(r["lat"]), math.radians(r["lon"])
+            s1 = F.sin((F.lit(c_phi) - phi) / 2)
+            s2 = F.sin((F.lit(c_lmb) - lmb) / 2)
+            terms.append((s1 * s1 + cos_phi * F.lit(math.cos(c_phi)) * s2 * s2).alias(f"_sw_a{i}"))
+        staged = events.select("*", *terms)
+        a = [F.col(f"_sw_a{i}") for i in range(len(rows))]
+        best = F.least(*a) if len(a) > 1 else a[0]
+        pick = None
+        for i, r in enumerate(rows):
+            hit = a[i] == F.col("_sw_best")
+            pick = F.when(hit, F.lit(i)) if pick is None else pick.when(hit, F.lit(i))
+        ids = F.array(*[F.lit(r["id"]).cast("int") for r in rows])
+        cities = F.array(*[F.lit(r["city"]) for r in rows])
+        zones = F.array(*[F.lit(r["timezone"]) for r in rows])
+        chosen = staged.withColumn("_sw_best", best).withColumn("_sw_i", pick)
+        return chosen.select(
+            *events.columns, ids[F.col("_sw_i")].alias("zone_id"), cities[F.col("_sw_i")].alias("city"),
+            zones[F.col("_sw_i")].alias("timezone"),
+            (F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.sqrt(F.col("_sw_best")), F.lit(1.0)))).alias("distance_km"))
+    packed = F.broadcast(centres.agg(F.collect_list(F.struct("id", "city", "lat", "lon", "timezone")).alias("_centres")))
     best = F.array_min(F.transform(F.col("_centres"), lambda c: F.struct(
         haversine_km(ev_lat, ev_lon, c["lat"], c["lon"]).alias("d"), c["id"].alias("id"), c["city"].alias("city"),
         c["timezone"].alias("timezone"))))

@@ -13,8 +13,14 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# Generated methods above 8000 bytes of bytecode are never JIT-compiled by HotSpot, so a
+# stage whose generated method is larger runs interpreted; falling back to per-operator
+# code for such stages is faster.
+JIT_METHOD_LIMIT = "8000"
+
 
 def build_session(app_name: str = "sparkwright", master: str | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -31,6 +37,12 @@ def build_session(app_name: str = "sparkwright", master: str | None = None,
     return builder.getOrCreate()
 
 
+def apply_session_defaults(spark: SparkSession) -> None:
+    """Use the JIT-sized codegen method limit unless the session already chose one."""
+    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", "65535") == "65535":
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", JIT_METHOD_LIMIT)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, taken from the session.
 
