@@ -412,3 +412,51 @@ def call_fact_daily_copy_job(spark: SparkSession, source_dir: str, day=None, tar
         tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
         target = f"{warehouse_dir(spark)}/sparkwright/{tag}/call_fact_copy"
     return copy_fact_day(call_fact_job(spark, source_dir), target, day)
+
+
+# DuckDB statements of the same results, used by the tests.
+CALLS_PARSE_SQL = """
+WITH b AS (
+  SELECT id, from_json(raw_data, '["JSON"]') AS arr FROM raw_calls
+  WHERE json_valid(raw_data) AND json_type(raw_data) = 'ARRAY'),
+good AS (SELECT id, arr FROM b WHERE len(list_filter(arr, lambda x: json_type(x) <> 'OBJECT')) = 0),
+e AS (SELECT id, unnest(arr) AS j FROM good),
+t AS (SELECT id, j, TRY_STRPTIME(j->>'datetime', '%Y-%m-%d %H:%M:%S') AS ts FROM e)
+SELECT id AS raw_id, CAST(ts AS DATE) AS call_date, strftime(ts, '%H:%M:%S') AS call_time,
+  j->>'caller_number' AS caller_number, j->>'operator' AS operator, j->>'receiver_number' AS receiver_number,
+  j->>'caller_name' AS caller_name, TRY_CAST(j->>'call_duration' AS INTEGER) AS call_duration,
+  CASE WHEN j->>'call_answered' IN ('true','t','1','yes','on') THEN true
+       WHEN j->>'call_answered' IN ('false','f','0','no','off') THEN false END AS call_answered,
+  CASE WHEN j->>'call_result' IN ('true','t','1','yes','on') THEN true
+       WHEN j->>'call_result' IN ('false','f','0','no','off') THEN false END AS call_result,
+  j->>'ad_channel' AS ad_channel,
+  CASE WHEN j->>'outgoing_call' IN ('true','t','1','yes','on') THEN true
+       WHEN j->>'outgoing_call' IN ('false','f','0','no','off') THEN false END AS outgoing_call,
+  TRY_CAST(j->>'outgoing_call_duration' AS INTEGER) AS outgoing_call_duration
+FROM t
+"""
+
+CALL_DICTIONARIES_SQL = f"""
+WITH c AS ({CALLS_PARSE_SQL}),
+v AS (SELECT DISTINCT 'operator' AS dictionary, operator AS name FROM c WHERE operator IS NOT NULL
+      UNION SELECT DISTINCT 'caller_name', caller_name FROM c WHERE caller_name IS NOT NULL
+      UNION SELECT DISTINCT 'ad_channel', ad_channel FROM c WHERE ad_channel IS NOT NULL)
+SELECT dictionary,
+       CAST(CASE dictionary WHEN 'operator' THEN 0 WHEN 'caller_name' THEN 9 ELSE 19 END
+            + row_number() OVER (PARTITION BY dictionary ORDER BY name) - 1 AS BIGINT) AS id, name
+FROM v
+"""
+
+MISSED_CALLS_AND_CALLBACKS_SQL = f"""
+WITH c AS ({CALLS_PARSE_SQL}),
+latest AS (SELECT max(call_date + CAST(call_time AS TIME)) AS t FROM c WHERE call_date IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(date_trunc('month', t), last_day(t), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM latest),
+m AS (SELECT call_date AS day,
+             count(*) FILTER (WHERE coalesce(call_answered, false) = false AND coalesce(ad_channel, '') <> 'spam') AS missed,
+             count(*) FILTER (WHERE coalesce(call_answered, false) = false AND coalesce(ad_channel, '') <> 'spam'
+                              AND coalesce(outgoing_call, false)) AS callbacks
+      FROM c GROUP BY 1)
+SELECT days.day, coalesce(m.missed, 0) AS missed, coalesce(m.callbacks, 0) AS callbacks
+FROM days LEFT JOIN m USING (day)
+"""
