@@ -310,8 +310,14 @@ def courier_ledger(api_pages: DataFrame, month: str | None = None) -> DataFrame:
         y, m = (int(x) for x in str(month).split("-")[:2])
         deliveries = deliveries.where((F.col("settlement_year") == y) & (F.col("settlement_month") == m))
     keys = ["courier_id", "settlement_year", "settlement_month"]
-    ratings = deliveries.groupBy(*keys).agg(F.avg("rate").alias("rate_avg"))
-    paid = deliveries.join(ratings, keys).withColumn("pay", courier_pay(F.col("rate_avg"), F.col("sum")))
+    ratings = deliveries.groupBy(*keys).agg(F.avg("rate").alias("rate_avg")).select(
+        *[F.col(k).alias(f"_r_{k}") for k in keys], "rate_avg")
+    same_group = None
+    for k in keys:
+        cond = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        same_group = cond if same_group is None else same_group & cond
+    paid = deliveries.join(ratings, same_group).drop(*[f"_r_{k}" for k in keys]).withColumn(
+        "pay", courier_pay(F.col("rate_avg"), F.col("sum")))
     per = paid.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("orders_count"), F.sum("sum").alias("total"), F.first("rate_avg").alias("rate_avg"),
         F.sum("pay").alias("courier_order_sum"), F.sum(F.coalesce("tip_sum", F.lit(0))).alias("tips"))
@@ -424,3 +430,52 @@ def courier_ledger_job(spark: SparkSession, source_dir: str, month: str | None =
 
 def current_order_status_job(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
     return order_status_log(_t(spark, source_dir, "order_docs"), year)
+
+
+# DuckDB statements of the same results, used by the tests.
+DDS_USERS_DIMENSION_SQL = """
+SELECT object_id AS user_id, v->>'name' AS user_name, v->>'login' AS user_login
+FROM (SELECT object_id, arg_max(object_value, (update_ts, object_value)) AS v FROM order_docs
+      WHERE collection = 'users' GROUP BY object_id)
+"""
+
+_KEPT_DELIVERIES_SQL = """
+  WITH p AS (SELECT fetched_at, page_offset, from_json(body, '["JSON"]') AS arr FROM api_pages
+             WHERE endpoint = 'deliveries'),
+  o AS (SELECT fetched_at, page_offset, unnest(arr) AS j, generate_subscripts(arr, 1) AS pos FROM p)
+  SELECT j->>'delivery_id' AS delivery_id, arg_max(j, (fetched_at, page_offset, pos)) AS j FROM o
+  WHERE j->>'delivery_id' IS NOT NULL GROUP BY 1
+"""
+
+DDS_DELIVERIES_DIMENSION_SQL = f"""
+SELECT delivery_id, j->>'order_id' AS order_id, j->>'courier_id' AS courier_id, j->>'address' AS address,
+       TRY_CAST(j->>'delivery_ts' AS TIMESTAMP) AS delivery_ts, TRY_CAST(j->>'rate' AS SMALLINT) AS rate,
+       TRY_CAST(j->>'sum' AS DECIMAL(14,2)) AS "sum", TRY_CAST(j->>'tip_sum' AS DECIMAL(14,2)) AS tip_sum
+FROM ({_KEPT_DELIVERIES_SQL})
+"""
+
+COURIER_LEDGER_SQL = f"""
+WITH d AS (SELECT j->>'courier_id' AS courier_id, TRY_CAST(j->>'order_ts' AS TIMESTAMP) AS order_ts,
+                  TRY_CAST(j->>'rate' AS SMALLINT) AS rate, TRY_CAST(j->>'sum' AS DECIMAL(14,2)) AS s,
+                  TRY_CAST(j->>'tip_sum' AS DECIMAL(14,2)) AS tip FROM ({_KEPT_DELIVERIES_SQL})),
+g AS (SELECT courier_id, year(order_ts) AS y, month(order_ts) AS m, avg(rate) AS ra FROM d GROUP BY ALL),
+x AS (SELECT d.*, g.y, g.m, g.ra,
+        CASE WHEN s IS NULL THEN 0
+             WHEN ra IS NULL OR ra < 4 THEN greatest(s * 0.05, 100)
+             WHEN ra < 4.5 THEN greatest(s * 0.07, 150)
+             WHEN ra < 4.9 THEN greatest(s * 0.08, 175)
+             ELSE greatest(s * 0.10, 200) END AS pay
+      FROM d JOIN g ON d.courier_id IS NOT DISTINCT FROM g.courier_id
+        AND year(d.order_ts) IS NOT DISTINCT FROM g.y AND month(d.order_ts) IS NOT DISTINCT FROM g.m),
+c AS (SELECT j->>'_id' AS courier_id, arg_max(j->>'name', (fetched_at, page_offset, pos)) AS courier_name
+      FROM (SELECT fetched_at, page_offset, unnest(arr) AS j, generate_subscripts(arr, 1) AS pos
+            FROM (SELECT fetched_at, page_offset, from_json(body, '["JSON"]') AS arr FROM api_pages
+                  WHERE endpoint = 'couriers')) WHERE j->>'_id' IS NOT NULL GROUP BY 1)
+SELECT x.courier_id, c.courier_name, CAST(y AS INTEGER) AS settlement_year, CAST(m AS INTEGER) AS settlement_month,
+       count(*) AS orders_count, CAST(sum(s) AS DECIMAL(19,2)) AS orders_total_sum, any_value(ra) AS rate_avg,
+       CAST(sum(s) * 0.25 AS DECIMAL(19,4)) AS order_processing_fee, CAST(sum(pay) AS DECIMAL(19,4)) AS courier_order_sum,
+       CAST(sum(coalesce(tip, 0)) AS DECIMAL(19,2)) AS courier_tips_sum,
+       CAST(sum(pay) + 0.95 * sum(coalesce(tip, 0)) AS DECIMAL(19,4)) AS courier_reward_sum
+FROM x LEFT JOIN c ON x.courier_id = c.courier_id
+GROUP BY x.courier_id, c.courier_name, y, m
+"""
