@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkwright.operators.dedup import latest_per_key
 from sparkwright.sources.streams import topic_stream
 from sparkwright.sources.tables import read_table
 from sparkwright.streaming.runner import run_available, stream_paths, write_batch
@@ -41,7 +42,10 @@ def notifications(records: DataFrame, subscribers: DataFrame, now: Column | None
         (F.col("adv_campaign_datetime_start") <= F.col("trigger_datetime_created"))
         & (F.col("trigger_datetime_created") <= F.col("adv_campaign_datetime_end")))
     keys = ["restaurant_id", "adv_campaign_id"]
-    if dedup_delay:
+    if not records.isStreaming:
+        values = [c for c in active.columns if c not in keys + ["timestamp", "partition", "offset"]]
+        first = latest_per_key(active, keys, ["timestamp", "partition", "offset"], values, earliest=True)
+    elif dedup_delay:
         first = active.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(keys)
     else:
         first = active.dropDuplicates(keys)

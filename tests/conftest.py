@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -7,7 +8,10 @@ from sparkwright.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(app_name="sparkwright-tests", master="local[8]", shuffle_partitions=8)
+    scratch = tempfile.mkdtemp(prefix="sparkwright-tests-")
+    session = build_session(app_name="sparkwright-tests", master="local[8]", shuffle_partitions=8,
+                            extra={"sparkwright.warehouse.dir": os.path.join(scratch, "warehouse"),
+                                   "spark.checkpoint.dir": os.path.join(scratch, "checkpoints")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
