@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkwright.operators.joins import broadcast_if_small
+
 NULL_MARK = "\\N"
 KEY_SEPARATOR = "\u001f"
 
@@ -37,7 +39,7 @@ def replace_periods(existing: DataFrame | None, batch: DataFrame, period_col: st
     """Every period listed in ``periods`` is cleared and refilled from ``batch``, even when empty."""
     if existing is None:
         return batch
-    kept = existing.join(F.broadcast(periods.select(period_col).distinct()), period_col, "left_anti")
+    kept = existing.join(broadcast_if_small(periods.select(period_col).distinct()), period_col, "left_anti")
     return kept.unionByName(batch)
 
 

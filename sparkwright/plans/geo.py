@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.geo import EARTH_RADIUS_KM, city_centres, haversine_km, with_nearest
+from sparkwright.operators.joins import broadcast_if_small
 from sparkwright.session import warehouse_dir
 from sparkwright.sources.tables import read_table
 
@@ -227,7 +228,7 @@ def repartition_lake(events: DataFrame, target: str, days: list | None = None, r
         F.count_if(F.col("lat").isNotNull() & F.col("lon").isNotNull()).alias("located"))
     files = counts.select("date", "event_type",
                           F.greatest(F.ceil(F.col("rows") / F.lit(rows_per_file)), F.lit(1)).alias("_files"))
-    salted = selected.join(F.broadcast(files), selected["date"].eqNullSafe(files["date"])
+    salted = selected.join(broadcast_if_small(files), selected["date"].eqNullSafe(files["date"])
                            & selected["event_type"].eqNullSafe(files["event_type"])).drop(
         files["date"], files["event_type"])
     salt = F.pmod(F.xxhash64(*events.columns), F.col("_files"))

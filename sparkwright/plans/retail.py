@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwright.operators.joins import broadcast_if_small
 from sparkwright.sources.tables import read_table
 
 # Share of the list value counted as the cost of goods sold when profit is derived.
@@ -24,9 +25,9 @@ def sales_lines(lineitem, orders, customer, part, nation, region, cost_share: fl
     """
     dims = (orders.select("o_orderkey", "o_custkey")
             .join(customer.select(F.col("c_custkey").alias("o_custkey"), "c_mktsegment", "c_nationkey"), "o_custkey")
-            .join(F.broadcast(nation.select(F.col("n_nationkey").alias("c_nationkey"), "n_name", "n_regionkey")),
+            .join(broadcast_if_small(nation.select(F.col("n_nationkey").alias("c_nationkey"), "n_name", "n_regionkey")),
                   "c_nationkey")
-            .join(F.broadcast(region.select(F.col("r_regionkey").alias("n_regionkey"), "r_name")), "n_regionkey"))
+            .join(broadcast_if_small(region.select(F.col("r_regionkey").alias("n_regionkey"), "r_name")), "n_regionkey"))
     lines = lineitem.select("l_orderkey", "l_partkey", "l_quantity", "l_extendedprice", "l_discount").join(
         part.select(F.col("p_partkey").alias("l_partkey"), "p_type", "p_brand", "p_retailprice"), "l_partkey")
     net = F.col("l_extendedprice").cast("decimal(18,2)") * (1 - F.col("l_discount").cast("decimal(4,2)"))

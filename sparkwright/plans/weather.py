@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from sparkwright.functions.geo import MAX_BROADCAST_CENTRES, comma_decimal
 from sparkwright.operators.dedup import latest_per_key
+from sparkwright.operators.joins import broadcast_if_small
 from sparkwright.session import warehouse_dir
 from sparkwright.sources.tables import read_table
 
@@ -107,7 +108,7 @@ def point_rows(payloads: DataFrame, cities: DataFrame) -> DataFrame:
     """Point forecasts zipped to one row per (city, timestamp) for the UTC day after the fetch."""
     pts = payloads.where(F.col("provider") == "point").select(
         "id", "fetched_at", "lat", "lon", F.from_json("body", POINT).alias("b"))
-    located = pts.join(F.broadcast(_cities(cities)), (F.col("lat") == F.col("clat")) & (F.col("lon") == F.col("clon")))
+    located = pts.join(broadcast_if_small(_cities(cities)), (F.col("lat") == F.col("clat")) & (F.col("lon") == F.col("clon")))
     arrays = [F.col("b.ts").alias("ts")] + [F.col("b").getField(f"{m}-surface").alias(m) for m in POINT_MEASURES]
     zipped = located.select("id", "fetched_at", "id_city", F.inline(F.arrays_zip(*arrays)))
     rows = zipped.select("id", "fetched_at", "id_city", F.timestamp_millis(F.col("ts")).alias("timestamp"),
@@ -193,7 +194,7 @@ def widen_points(payloads: DataFrame, cities: DataFrame, existing: DataFrame | N
     """
     pts = payloads.where(F.col("provider") == "point").select(
         "id", "fetched_at", "lat", "lon", F.from_json("body", T.MapType(T.StringType(), T.StringType())).alias("m"))
-    located = pts.join(F.broadcast(_cities(cities)), (F.col("lat") == F.col("clat")) & (F.col("lon") == F.col("clon")))
+    located = pts.join(broadcast_if_small(_cities(cities)), (F.col("lat") == F.col("clat")) & (F.col("lon") == F.col("clon")))
     ts = F.from_json(F.col("m")["ts"], T.ArrayType(T.LongType()))
     measures = F.map_filter(F.col("m"), lambda k, v: k.endswith("-surface") & F.ltrim(v).startswith("["))
     long = located.select("id", "fetched_at", "id_city", ts.alias("ts"), F.explode(measures).alias("k", "v")).select(
@@ -213,7 +214,7 @@ def widen_points(payloads: DataFrame, cities: DataFrame, existing: DataFrame | N
 
 def export_records(obs: DataFrame, cities: DataFrame, target: str, fmt: str = "csv") -> DataFrame:
     """Write observations with city names as CSV (header) or JSON lines; return the files re-read."""
-    rows = obs.join(F.broadcast(_cities(cities).select("id_city", "city")), "id_city", "left").select(
+    rows = obs.join(broadcast_if_small(_cities(cities).select("id_city", "city")), "id_city", "left").select(
         F.col("id_city").cast("int"), "city", "time", "temp_c", "humidity", "wind_kph", "wind_direction", "cloud")
     schema = rows.schema
     if fmt == "csv":
