@@ -347,3 +347,29 @@ seq AS (SELECT user_id, ts, message_id, city,
 SELECT user_id, CAST(count(*) AS INTEGER) AS travel_count, list(city ORDER BY ts, message_id) AS travel_array
 FROM seq WHERE prev IS DISTINCT FROM city GROUP BY user_id
 """
+
+
+def duplicate_report(events: DataFrame) -> DataFrame:
+    """Lake rows stored more than once: one row per repeated row with its copy count and surplus.
+
+    The whole row is the grouping key; partial aggregation counts copies map-side, so a
+    heavily repeated row costs one counter per partition before the shuffle.
+    """
+    cols = events.columns
+    counted = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return counted.select(F.col("date"), "event_type", F.col("event.message_id").alias("message_id"),
+                          event_user().alias("user_id"), "copies", (F.col("copies") - 1).alias("surplus"))
+
+
+def lake_duplicate_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return duplicate_report(read_table(spark, source_dir, "geo_events"))
+
+
+LAKE_DUPLICATE_REPORT_SQL = """
+SELECT "date", event_type, event.message_id AS message_id,
+       CASE event_type WHEN 'message' THEN event.message_from WHEN 'reaction' THEN event.reaction_from
+            WHEN 'subscription' THEN event."user" END AS user_id,
+       copies, copies - 1 AS surplus
+FROM (SELECT event, event_type, lat, lon, "date", count(*) AS copies FROM geo_events
+      GROUP BY event, event_type, lat, lon, "date" HAVING count(*) > 1)
+"""

@@ -167,3 +167,54 @@ SELECT iso_year, iso_week, item_id,
   CAST(coalesce(sum(payment_amount) FILTER (WHERE n > 1), 0) AS DECIMAL(24,2)) AS returning_customers_revenue
 FROM r JOIN w USING (iso_year, iso_week, customer_id) GROUP BY ALL
 """
+
+
+def city_share(fact: DataFrame, cities: DataFrame, k: int = 10) -> DataFrame:
+    """Each city's share of net sales, its revenue rank and the combined share of the top ``k``."""
+    per_city = fact.groupBy("city_id").agg(F.sum("payment_amount").alias("revenue"))
+    total = per_city.agg(F.sum("revenue").alias("_total"))
+    ranked = per_city.crossJoin(F.broadcast(total)).withColumn(
+        "share", F.try_divide(F.col("revenue").cast("double"), F.col("_total").cast("double")))
+    top = ranked.orderBy(F.col("revenue").desc(), "city_id").limit(k).agg(F.sum("share").alias("top_share"))
+    rank_all = ranked.select("city_id", "revenue", "share").join(
+        ranked.orderBy(F.col("revenue").desc(), "city_id").limit(k).select("city_id", F.lit(True).alias("in_top")),
+        "city_id", "left")
+    return rank_all.crossJoin(F.broadcast(top)).join(cities, "city_id", "left").select(
+        "city_id", "city_name", F.col("revenue").cast("decimal(24,2)"), "share",
+        F.coalesce(F.col("in_top"), F.lit(False)).alias("in_top"), F.col("top_share").alias(f"top_{k}_share"))
+
+
+def top_items_per_city(fact: DataFrame, items: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` items with the highest net sales in each city (ties by item id).
+
+    Sales are first reduced to (city, item), so the per-city ranking window holds one row
+    per item sold in the city, never the city's raw sales.
+    """
+    from pyspark.sql import Window
+    per = fact.groupBy("city_id", "item_id").agg(F.sum("payment_amount").alias("revenue"),
+                                                 F.sum("quantity").alias("quantity"))
+    w = Window.partitionBy("city_id").orderBy(F.col("revenue").desc(), "item_id")
+    ranked = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.join(items, "item_id", "left").select(
+        "city_id", F.col("rank").cast("int"), "item_id", "item_name", F.col("revenue").cast("decimal(24,2)"),
+        "quantity")
+
+
+def sales_city_share_job(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    log = _log(spark, source_dir)
+    return city_share(sales_rows(log), city_dimension(log), k)
+
+
+def top_items_per_city_job(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    log = _log(spark, source_dir)
+    return top_items_per_city(sales_rows(log), item_dimension(log), k)
+
+
+TOP_ITEMS_PER_CITY_SQL = f"""
+WITH f AS ({SALES_FACT_SQL}),
+items AS (SELECT item_id, arg_max(item_name, (date_time, uniq_id)) AS item_name FROM ({_DEDUPED_LOG}) GROUP BY 1),
+per AS (SELECT city_id, item_id, sum(payment_amount) AS revenue, sum(quantity) AS quantity FROM f GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY city_id ORDER BY revenue DESC, item_id) AS rank FROM per)
+SELECT city_id, CAST(rank AS INTEGER) AS rank, item_id, item_name, CAST(revenue AS DECIMAL(24,2)) AS revenue, quantity
+FROM r LEFT JOIN items USING (item_id) WHERE rank <= 5
+"""
