@@ -197,8 +197,8 @@ def bonus_sales(outbox: DataFrame) -> DataFrame:
                          F.posexplode("e.product_payments").alias("pos", "p"))
 
 
-def product_sales_fact(outbox: DataFrame, order_docs: DataFrame) -> DataFrame:
-    """Sale rows per (order, product): the event with the greatest id wins; unresolved pairs drop."""
+def resolved_sales(outbox: DataFrame, order_docs: DataFrame) -> DataFrame:
+    """Sale rows per (order, product), the event with the greatest id winning, products on a menu."""
     dec = "decimal(19,5)"
     sales = bonus_sales(outbox).select(
         "id", "pos", "order_key", F.col("p.product_id").alias("product_id"),
@@ -210,9 +210,14 @@ def product_sales_fact(outbox: DataFrame, order_docs: DataFrame) -> DataFrame:
                             ["order_key", "product_id"], ["id", "pos"],
                             ["count", "price", "total_sum", "bonus_payment", "bonus_grant"])
     products = menu_observations(order_docs).select("product_id").distinct()
-    return (latest.join(orders_fact(order_docs).select("order_key"), "order_key", "left_semi")
-            .join(products, "product_id", "left_semi")
-            .select("order_key", "product_id", "count", "price", "total_sum", "bonus_payment", "bonus_grant"))
+    return latest.join(products, "product_id", "left_semi").select(
+        "order_key", "product_id", "count", "price", "total_sum", "bonus_payment", "bonus_grant")
+
+
+def product_sales_fact(outbox: DataFrame, order_docs: DataFrame) -> DataFrame:
+    """Sale rows per (order, product): the event with the greatest id wins; unresolved pairs drop."""
+    return resolved_sales(outbox, order_docs).join(orders_fact(order_docs).select("order_key"), "order_key",
+                                                   "left_semi")
 
 
 def delivery_backfill(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -268,8 +273,8 @@ def settlement_report(order_docs: DataFrame, outbox: DataFrame, day=None) -> Dat
     orders = orders_fact(order_docs).where(F.col("order_status") == "CLOSED")
     if day is not None:
         orders = orders.where(F.to_date("order_ts") == F.lit(str(day)).cast("date"))
-    sales = product_sales_fact(outbox, order_docs).join(orders.select("order_key", "restaurant_id", "order_ts"),
-                                                        "order_key")
+    sales = resolved_sales(outbox, order_docs).join(orders.select("order_key", "restaurant_id", "order_ts"),
+                                                    "order_key")
     versions = restaurant_versions(order_docs)
     named = sales.join(versions, (sales["restaurant_id"] == versions["restaurant_id"])
                        & (versions["active_from"] <= sales["order_ts"]) & (sales["order_ts"] < versions["active_to"]),
@@ -479,3 +484,45 @@ SELECT x.courier_id, c.courier_name, CAST(y AS INTEGER) AS settlement_year, CAST
 FROM x LEFT JOIN c ON x.courier_id = c.courier_id
 GROUP BY x.courier_id, c.courier_name, y, m
 """
+
+_RESTAURANT_VERSIONS_SQL = """
+  WITH r AS (SELECT DISTINCT object_id, object_value, update_ts FROM order_docs WHERE collection = 'restaurants'),
+  l AS (SELECT object_id, object_value->>'name' AS name, update_ts,
+               lag(object_value->>'name') OVER (PARTITION BY object_id ORDER BY update_ts, object_value) AS prev,
+               row_number() OVER (PARTITION BY object_id ORDER BY update_ts, object_value) AS rn FROM r),
+  k AS (SELECT * FROM l WHERE rn = 1 OR prev IS DISTINCT FROM name)
+  SELECT object_id AS restaurant_id, name AS restaurant_name, update_ts AS active_from,
+         coalesce(lead(update_ts) OVER (PARTITION BY object_id ORDER BY update_ts, rn),
+                  TIMESTAMP '2099-12-31 00:00:00') AS active_to FROM k
+"""
+
+SETTLEMENT_REPORT_SQL = f"""
+WITH v AS ({_RESTAURANT_VERSIONS_SQL}),
+cur AS (SELECT object_id, arg_max(object_value, (update_ts, object_value)) AS o FROM order_docs
+        WHERE collection = 'orders' GROUP BY object_id),
+o AS (SELECT object_id AS order_key, o->'user'->>'id' AS user_id, o->'restaurant'->>'id' AS restaurant_id,
+             date_trunc('second', TRY_CAST(o->>'date' AS TIMESTAMP)) AS order_ts, o->>'final_status' AS status FROM cur),
+f AS (SELECT * FROM o WHERE user_id IN (SELECT object_id FROM order_docs WHERE collection = 'users')
+      AND EXISTS (SELECT 1 FROM v WHERE v.restaurant_id = o.restaurant_id AND v.active_from <= o.order_ts
+                  AND o.order_ts < v.active_to) AND status = 'CLOSED'),
+menu AS (SELECT DISTINCT unnest(from_json(object_value, '{{"menu": [{{"_id": "VARCHAR"}}]}}').menu)._id AS product_id
+         FROM order_docs WHERE collection = 'restaurants'),
+ev AS (SELECT id, event_value->>'order_id' AS order_key, from_json(event_value->'product_payments', '["JSON"]') AS arr
+       FROM bonus_outbox WHERE event_type = 'bonus_transaction'),
+el AS (SELECT id, order_key, unnest(arr) AS p, generate_subscripts(arr, 1) AS pos FROM ev),
+s AS (SELECT order_key, p->>'product_id' AS product_id, arg_max(p, (id, pos)) AS p FROM el
+      WHERE order_key IS NOT NULL AND p->>'product_id' IS NOT NULL GROUP BY 1, 2),
+sales AS (SELECT s.order_key, TRY_CAST(p->>'product_cost' AS DECIMAL(19,5)) AS total_sum,
+                 TRY_CAST(p->>'bonus_payment' AS DECIMAL(19,5)) AS bp, TRY_CAST(p->>'bonus_grant' AS DECIMAL(19,5)) AS bg,
+                 f.restaurant_id, f.order_ts
+          FROM s JOIN f ON s.order_key = f.order_key WHERE s.product_id IN (SELECT product_id FROM menu)),
+named AS (SELECT sales.*, v.restaurant_name FROM sales LEFT JOIN v ON v.restaurant_id = sales.restaurant_id
+          AND v.active_from <= sales.order_ts AND sales.order_ts < v.active_to)
+SELECT restaurant_id, arg_max(restaurant_name, (order_ts, order_key)) AS restaurant_name,
+       CAST(order_ts AS DATE) AS settlement_date, count(DISTINCT order_key) AS orders_count,
+       CAST(sum(total_sum) AS DECIMAL(19,5)) AS orders_total_sum, CAST(sum(bp) AS DECIMAL(19,5)) AS orders_bonus_payment_sum,
+       CAST(sum(bg) AS DECIMAL(19,5)) AS orders_bonus_granted_sum,
+       CAST(sum(total_sum) * 0.25 AS DECIMAL(19,5)) AS order_processing_fee,
+       CAST(sum(total_sum) - sum(total_sum) * 0.25 - sum(bp) AS DECIMAL(19,5)) AS restaurant_reward_sum
+FROM named GROUP BY restaurant_id, CAST(order_ts AS DATE)
+"""

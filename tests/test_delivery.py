@@ -55,3 +55,11 @@ def test_outbox_cursor(spark, sf001):
 def test_constraint_check_lists_every_rule(spark, odd_dir):
     rules = delivery.delivery_constraint_check_job(spark, odd_dir).collect()
     assert sorted(r.rule for r in rules) == sorted(delivery.CONSTRAINT_RULES)
+
+
+def test_settlement_report(spark, sf001):
+    assert assert_matches(delivery.settlement_report_job(spark, sf001), sf001, delivery.SETTLEMENT_REPORT_SQL)
+
+
+def test_settlement_report_on_odd_rows(spark, odd_dir):
+    assert_matches(delivery.settlement_report_job(spark, odd_dir), odd_dir, delivery.SETTLEMENT_REPORT_SQL)
