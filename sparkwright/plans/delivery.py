@@ -526,3 +526,22 @@ SELECT restaurant_id, arg_max(restaurant_name, (order_ts, order_key)) AS restaur
        CAST(sum(total_sum) - sum(total_sum) * 0.25 - sum(bp) AS DECIMAL(19,5)) AS restaurant_reward_sum
 FROM named GROUP BY restaurant_id, CAST(order_ts AS DATE)
 """
+
+DDS_RESTAURANT_VERSIONS_SQL = f"""
+SELECT restaurant_id, restaurant_name, active_from, active_to FROM ({_RESTAURANT_VERSIONS_SQL})
+"""
+
+CURRENT_ORDER_STATUS_SQL = """
+WITH vers AS (SELECT DISTINCT object_id, object_value FROM order_docs WHERE collection = 'orders'),
+latest AS (SELECT object_id, arg_max(object_value, (update_ts, object_value)) AS lv FROM order_docs
+           WHERE collection = 'orders' GROUP BY object_id),
+e AS (SELECT v.object_id, v.object_value = l.lv AS is_latest,
+             unnest(from_json(v.object_value->'statuses', '[{"status": "VARCHAR", "dttm": "VARCHAR"}]')) AS s,
+             generate_subscripts(from_json(v.object_value->'statuses', '["JSON"]'), 1) - 1 AS pos
+      FROM vers v JOIN latest l USING (object_id)),
+g AS (SELECT object_id, s.status AS status, s.dttm AS dttm,
+             coalesce(max(CASE WHEN is_latest THEN pos END), -1) AS pos FROM e GROUP BY ALL)
+SELECT object_id AS order_id, arg_max(status, (TRY_CAST(dttm AS TIMESTAMP), pos)) AS status,
+       max(TRY_CAST(dttm AS TIMESTAMP)) AS status_ts
+FROM g GROUP BY object_id
+"""

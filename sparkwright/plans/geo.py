@@ -373,3 +373,27 @@ SELECT "date", event_type, event.message_id AS message_id,
 FROM (SELECT event, event_type, lat, lon, "date", count(*) AS copies FROM geo_events
       GROUP BY event, event_type, lat, lon, "date" HAVING count(*) > 1)
 """
+
+_LOCATED_MESSAGES_SQL = f"""
+  WITH m AS (SELECT DISTINCT * FROM geo_events WHERE event_type = 'message' AND event.message_from IS NOT NULL
+             AND event.message_ts IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL),
+  e AS (SELECT row_number() OVER () AS rid, event.message_from AS user_id, event.message_id AS message_id,
+               TRY_CAST(event.message_ts AS TIMESTAMP) AS ts, lat, lon FROM m),
+  c AS ({_CITIES_SQL}),
+  best AS (SELECT rid, arg_min(zone_id, ({_hav_sql('lat', 'lon', 'clat', 'clon')}, zone_id)) AS zone_id
+           FROM e CROSS JOIN c GROUP BY rid)
+  SELECT e.*, best.zone_id, c.city FROM e JOIN best USING (rid) JOIN c USING (zone_id) WHERE ts IS NOT NULL
+"""
+
+USER_HOME_CITY_SQL = f"""
+WITH msg AS ({_LOCATED_MESSAGES_SQL}),
+days AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS day FROM msg),
+runs AS (SELECT user_id, day, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS run
+         FROM days),
+cd AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS day, zone_id, city FROM msg),
+per AS (SELECT user_id, run, zone_id, city, count(*) AS home_days FROM cd JOIN runs USING (user_id, day)
+        GROUP BY ALL HAVING count(*) >= 27),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY home_days DESC, run DESC, city, zone_id) AS rn
+           FROM per)
+SELECT user_id, zone_id AS home_zone_id, city AS home_city, home_days FROM ranked WHERE rn = 1
+"""
