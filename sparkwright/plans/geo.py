@@ -397,3 +397,32 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY home_days
            FROM per)
 SELECT user_id, zone_id AS home_zone_id, city AS home_city, home_days FROM ranked WHERE rn = 1
 """
+
+ZONE_ACTIVITY_MART_SQL = f"""
+WITH e AS (SELECT row_number() OVER () AS rid, * FROM (SELECT DISTINCT * FROM geo_events
+           WHERE lat IS NOT NULL AND lon IS NOT NULL)),
+c AS ({_CITIES_SQL}),
+best AS (SELECT rid, arg_min(zone_id, ({_hav_sql('lat', 'lon', 'clat', 'clon')}, zone_id)) AS zone_id
+         FROM e CROSS JOIN c GROUP BY rid),
+p AS (SELECT e.event_type, e.event.message_from AS sender, e.event.message_id AS message_id,
+             TRY_CAST(e.event.message_ts AS TIMESTAMP) AS ts, best.zone_id,
+             CAST(date_trunc('week', e."date") AS DATE) AS week, CAST(date_trunc('month', e."date") AS DATE) AS month
+      FROM e JOIN best USING (rid)),
+reg AS (SELECT arg_min(zone_id, (ts, message_id)) AS zone_id, arg_min(week, (ts, message_id)) AS week,
+               arg_min(month, (ts, message_id)) AS month, 'user' AS event_type
+        FROM p WHERE event_type = 'message' AND sender IS NOT NULL AND ts IS NOT NULL GROUP BY sender),
+t AS (SELECT zone_id, week, month, event_type FROM p UNION ALL SELECT zone_id, week, month, event_type FROM reg),
+w AS (SELECT week, zone_id, count(*) FILTER (WHERE event_type = 'message') AS week_message,
+             count(*) FILTER (WHERE event_type = 'reaction') AS week_reaction,
+             count(*) FILTER (WHERE event_type = 'subscription') AS week_subscription,
+             count(*) FILTER (WHERE event_type = 'user') AS week_user FROM t GROUP BY ALL),
+mo AS (SELECT month, zone_id, count(*) FILTER (WHERE event_type = 'message') AS month_message,
+              count(*) FILTER (WHERE event_type = 'reaction') AS month_reaction,
+              count(*) FILTER (WHERE event_type = 'subscription') AS month_subscription,
+              count(*) FILTER (WHERE event_type = 'user') AS month_user FROM t GROUP BY ALL),
+g AS (SELECT DISTINCT month, week, zone_id FROM p)
+SELECT g.month, g.week, g.zone_id, coalesce(week_message, 0), coalesce(week_reaction, 0),
+       coalesce(week_subscription, 0), coalesce(week_user, 0), coalesce(month_message, 0),
+       coalesce(month_reaction, 0), coalesce(month_subscription, 0), coalesce(month_user, 0)
+FROM g LEFT JOIN w USING (week, zone_id) LEFT JOIN mo USING (month, zone_id)
+"""

@@ -272,3 +272,39 @@ def weather_records_export_job(spark: SparkSession, source_dir: str, fmt: str =
         tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
         target = f"{warehouse_dir(spark)}/sparkwright/{tag}/weather_records_{fmt}"
     return export_records(observations(payloads, cities), cities, target, fmt)
+
+
+# DuckDB statements of the same results, used by the tests.
+WEATHER_OBSERVATIONS_SQL = """
+WITH c AS (SELECT id AS id_city, lower(trim(city)) AS k FROM geo_cities),
+p AS (SELECT id, fetched_at, body->'location'->>'name' AS name,
+             to_timestamp(CAST(body->'current'->>'last_updated_epoch' AS BIGINT))::TIMESTAMPTZ AS t,
+             TRY_CAST(body->'current'->>'temp_c' AS DOUBLE) AS temp_c,
+             TRY_CAST(body->'current'->>'humidity' AS DOUBLE) AS humidity,
+             TRY_CAST(body->'current'->>'wind_kph' AS DOUBLE) AS wind_kph,
+             TRY_CAST(body->'current'->>'wind_degree' AS DOUBLE) AS wind_direction,
+             TRY_CAST(body->'current'->>'cloud' AS DOUBLE) AS cloud
+      FROM weather_payloads WHERE provider = 'current'),
+n AS (SELECT DISTINCT name FROM p),
+s AS (SELECT name, id_city,
+             CASE WHEN greatest(length(lower(trim(name))), length(k)) = 0 THEN 1.0
+                  ELSE 1.0 - levenshtein(lower(trim(name)), k) / greatest(length(lower(trim(name))), length(k)) END AS sim
+      FROM n CROSS JOIN c),
+b AS (SELECT name, arg_max(id_city, (sim, -id_city)) AS id_city, max(sim) AS sim FROM s GROUP BY name)
+SELECT b.id_city, timezone('UTC', t) AS time, arg_max(temp_c, (fetched_at, id)), arg_max(humidity, (fetched_at, id)),
+       arg_max(wind_kph, (fetched_at, id)), arg_max(wind_direction, (fetched_at, id)), arg_max(cloud, (fetched_at, id))
+FROM p JOIN b USING (name) WHERE b.sim >= 0.6 AND t IS NOT NULL GROUP BY b.id_city, timezone('UTC', t)
+"""
+
+HOURLY_FORECAST_ROWS_SQL = """
+WITH d AS (SELECT id, fetched_at, city_id, unnest(from_json(body->'forecast'->'forecastday', '["JSON"]')) AS day
+           FROM weather_payloads WHERE provider = 'hourly'),
+h AS (SELECT id, fetched_at, city_id, unnest(from_json(day->'hour', '["JSON"]')) AS h FROM d),
+r AS (SELECT id, fetched_at, city_id, TRY_STRPTIME(h->>'time', '%Y-%m-%d %H:%M') AS time,
+             TRY_CAST(h->>'temp_c' AS DOUBLE) AS temp_c, TRY_CAST(h->>'wind_kph' AS DOUBLE) AS wind_kph,
+             TRY_CAST(h->>'cloud' AS DOUBLE) AS cloud, TRY_CAST(h->>'humidity' AS DOUBLE) AS humidity,
+             TRY_CAST(h->>'wind_degree' AS DOUBLE) AS wind_degree FROM h)
+SELECT city_id, time, arg_max(temp_c, (fetched_at, id)), arg_max(wind_kph, (fetched_at, id)),
+       arg_max(cloud, (fetched_at, id)), arg_max(humidity, (fetched_at, id)), arg_max(wind_degree, (fetched_at, id))
+FROM r WHERE time IS NOT NULL GROUP BY city_id, time
+"""

@@ -22,3 +22,27 @@ def test_user_home_city_shorter_runs(spark, sf001):
 
 def test_telecom_usage_billing(spark, sf001):
     assert assert_matches(telecom.telecom_usage_billing_job(spark, sf001), sf001, telecom.TELECOM_USAGE_BILLING_SQL)
+
+
+def test_zone_activity_mart(spark, sf001):
+    assert assert_matches(geo.zone_activity_mart_job(spark, sf001), sf001, geo.ZONE_ACTIVITY_MART_SQL)
+
+
+def test_weather_observations(spark, sf001):
+    from sparkwright.plans import weather
+    assert assert_matches(weather.weather_observations_job(spark, sf001), sf001, weather.WEATHER_OBSERVATIONS_SQL)
+
+
+def test_hourly_forecast_rows(spark, sf001):
+    from sparkwright.plans import weather
+    assert assert_matches(weather.hourly_forecast_rows_job(spark, sf001), sf001, weather.HOURLY_FORECAST_ROWS_SQL)
+
+
+def test_shipping_transfers(spark, sf001):
+    from sparkwright.plans import shipping
+    assert assert_matches(shipping.shipping_transfers_job(spark, sf001), sf001, shipping.SHIPPING_TRANSFERS_SQL)
+
+
+def test_shipping_datamart(spark, sf001):
+    from sparkwright.plans import shipping
+    assert assert_matches(shipping.shipping_datamart_job(spark, sf001), sf001, shipping.SHIPPING_DATAMART_SQL)
