@@ -308,3 +308,38 @@ SELECT city_id, time, arg_max(temp_c, (fetched_at, id)), arg_max(wind_kph, (fetc
        arg_max(cloud, (fetched_at, id)), arg_max(humidity, (fetched_at, id)), arg_max(wind_degree, (fetched_at, id))
 FROM r WHERE time IS NOT NULL GROUP BY city_id, time
 """
+
+_POINT_JSON = ", ".join([f'"{m}-surface": "DOUBLE[]"' for m in POINT_MEASURES])
+
+POINT_FORECAST_ROWS_SQL = f"""
+WITH c AS (SELECT id AS id_city, CAST(replace(trim(lat), ',', '.') AS DOUBLE) AS clat,
+                  CAST(replace(trim(lng), ',', '.') AS DOUBLE) AS clon FROM geo_cities),
+p AS (SELECT w.id, w.fetched_at, c.id_city, from_json(w.body, '{{"ts": "BIGINT[]", {_POINT_JSON}}}') AS b
+      FROM weather_payloads w JOIN c ON w.lat = c.clat AND w.lon = c.clon WHERE w.provider = 'point'),
+z AS (SELECT id, fetched_at, id_city, unnest(b.ts) AS ts,
+             {", ".join(f'unnest(b."{m}-surface") AS "{m}"' for m in POINT_MEASURES)} FROM p),
+r AS (SELECT *, timezone('UTC', to_timestamp(ts / 1000.0)) AS t FROM z)
+SELECT id_city, t AS "timestamp", {", ".join(f'arg_max("{m}", (fetched_at, id)) AS "{m}"' for m in POINT_MEASURES)}
+FROM r WHERE CAST(t AS DATE) = CAST(fetched_at AS DATE) + 1 GROUP BY id_city, t
+"""
+
+WIND_DAILY_SQL = f"""
+WITH p AS ({POINT_FORECAST_ROWS_SQL})
+SELECT id_city, CAST("timestamp" AS DATE) AS date,
+       min(round(sqrt(wind_u * wind_u + wind_v * wind_v), 1)) AS min_wind,
+       max(round(sqrt(wind_u * wind_u + wind_v * wind_v), 1)) AS max_wind,
+       max(CASE WHEN strftime("timestamp", '%H:%M:%S') = '12:00:00' AND wind_u <> 0
+                THEN CAST(90 - round(degrees(atan(wind_v / wind_u))) AS INTEGER) END) AS noon_direction
+FROM p GROUP BY 1, 2
+"""
+
+FORECAST_DAILY_SQL = f"""
+WITH p AS ({POINT_FORECAST_ROWS_SQL}),
+d AS (SELECT id_city, CAST("timestamp" AS DATE) AS date, CAST(round(temp - 273.15) AS INTEGER) AS t,
+             CAST(round(dewpoint - 273.15) AS INTEGER) AS dw, gust, rh, pressure, ptype,
+             past3hprecip + past3hsnowprecip + past3hconvprecip AS pr, lclouds + mclouds + hclouds AS cl FROM p),
+a AS (SELECT id_city, date, min(t) AS min_temp_c, max(t) AS max_temp_c, min(dw) AS min_dew_c, max(dw) AS max_dew_c,
+             max(gust) AS max_gust, round(avg(rh), 2) AS avg_rh, round(avg(pressure), 2) AS avg_pressure,
+             sum(pr) AS precip, max(ptype) AS max_ptype, round(avg(cl), 2) AS avg_clouds FROM d GROUP BY 1, 2)
+SELECT a.*, w.min_wind, w.max_wind, w.noon_direction FROM a LEFT JOIN ({WIND_DAILY_SQL}) w USING (id_city, date)
+"""

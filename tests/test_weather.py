@@ -58,3 +58,18 @@ def test_export_round_trip(spark, sf001, tmp_path):
         back = weather.export_records(obs, cities, str(tmp_path / fmt), fmt)
         assert back.count() == obs.count()
         assert back.drop("city").exceptAll(obs.select(*[c for c in back.columns if c != "city"])).count() == 0
+
+
+def test_point_forecast_rows_sql(spark, sf001):
+    from tests.oracle import assert_matches
+    assert assert_matches(weather.point_forecast_rows_job(spark, sf001), sf001, weather.POINT_FORECAST_ROWS_SQL)
+
+
+def test_wind_daily_sql(spark, sf001):
+    from tests.oracle import assert_matches
+    assert assert_matches(weather.wind_daily_job(spark, sf001), sf001, weather.WIND_DAILY_SQL)
+
+
+def test_forecast_daily_sql(spark, sf001):
+    from tests.oracle import assert_matches
+    assert assert_matches(weather.forecast_daily_job(spark, sf001), sf001, weather.FORECAST_DAILY_SQL)
