@@ -545,3 +545,67 @@ SELECT object_id AS order_id, arg_max(status, (TRY_CAST(dttm AS TIMESTAMP), pos)
        max(TRY_CAST(dttm AS TIMESTAMP)) AS status_ts
 FROM g GROUP BY object_id
 """
+
+_ORDERS_FACT_SQL = f"""
+  WITH v AS ({_RESTAURANT_VERSIONS_SQL}),
+  cur AS (SELECT object_id, arg_max(object_value, (update_ts, object_value)) AS o FROM order_docs
+          WHERE collection = 'orders' GROUP BY object_id),
+  o AS (SELECT object_id AS order_key, o->'user'->>'id' AS user_id, o->'restaurant'->>'id' AS restaurant_id,
+               date_trunc('second', TRY_CAST(o->>'date' AS TIMESTAMP)) AS order_ts, o->>'final_status' AS order_status
+        FROM cur)
+  SELECT * FROM o WHERE user_id IN (SELECT object_id FROM order_docs WHERE collection = 'users')
+    AND EXISTS (SELECT 1 FROM v WHERE v.restaurant_id = o.restaurant_id AND v.active_from <= o.order_ts
+                AND o.order_ts < v.active_to)
+"""
+
+DDS_ORDERS_FACT_SQL = f"SELECT * FROM ({_ORDERS_FACT_SQL})"
+
+DDS_PRODUCT_SALES_FACT_SQL = f"""
+WITH f AS ({_ORDERS_FACT_SQL}),
+menu AS (SELECT DISTINCT unnest(from_json(object_value, '{{"menu": [{{"_id": "VARCHAR"}}]}}').menu)._id AS product_id
+         FROM order_docs WHERE collection = 'restaurants'),
+ev AS (SELECT id, event_value->>'order_id' AS order_key, from_json(event_value->'product_payments', '["JSON"]') AS arr
+       FROM bonus_outbox WHERE event_type = 'bonus_transaction'),
+el AS (SELECT id, order_key, unnest(arr) AS p, generate_subscripts(arr, 1) AS pos FROM ev),
+s AS (SELECT order_key, p->>'product_id' AS product_id, arg_max(p, (id, pos)) AS p FROM el
+      WHERE order_key IS NOT NULL AND p->>'product_id' IS NOT NULL GROUP BY 1, 2)
+SELECT order_key, product_id, TRY_CAST(p->>'quantity' AS INTEGER) AS count, TRY_CAST(p->>'price' AS DECIMAL(19,5)) AS price,
+       TRY_CAST(p->>'product_cost' AS DECIMAL(19,5)) AS total_sum, TRY_CAST(p->>'bonus_payment' AS DECIMAL(19,5)) AS bonus_payment,
+       TRY_CAST(p->>'bonus_grant' AS DECIMAL(19,5)) AS bonus_grant
+FROM s WHERE order_key IN (SELECT order_key FROM f) AND product_id IN (SELECT product_id FROM menu)
+"""
+
+DDS_PRODUCT_VERSIONS_SQL = """
+WITH r AS (SELECT DISTINCT object_id, object_value, update_ts FROM order_docs WHERE collection = 'restaurants'),
+m AS (SELECT object_id AS restaurant_id, update_ts,
+             unnest(from_json(object_value->'menu', '[{"_id": "VARCHAR", "name": "VARCHAR", "price": "VARCHAR", "category": "VARCHAR"}]')) AS i,
+             generate_subscripts(from_json(object_value->'menu', '["JSON"]'), 1) AS pos FROM r),
+o AS (SELECT i._id AS product_id, restaurant_id, i.name AS product_name, TRY_CAST(i.price AS DECIMAL(14,2)) AS product_price,
+             i.category AS category, update_ts AS active_from, pos FROM m),
+l AS (SELECT *, row_number() OVER w AS rn, lag(product_name) OVER w AS p_name, lag(product_price) OVER w AS p_price,
+             lag(category) OVER w AS p_cat, lag(restaurant_id) OVER w AS p_rest FROM o
+      WINDOW w AS (PARTITION BY product_id ORDER BY active_from, restaurant_id, pos)),
+k AS (SELECT * FROM l WHERE rn = 1 OR p_name IS DISTINCT FROM product_name OR p_price IS DISTINCT FROM product_price
+      OR p_cat IS DISTINCT FROM category OR p_rest IS DISTINCT FROM restaurant_id)
+SELECT product_id, restaurant_id, product_name, product_price, category, active_from,
+       coalesce(lead(active_from) OVER (PARTITION BY product_id ORDER BY active_from, restaurant_id, pos),
+                TIMESTAMP '2099-12-31 00:00:00') AS active_to FROM k
+"""
+
+DDS_COURIERS_DIMENSION_SQL = """
+SELECT j->>'_id' AS courier_id, arg_max(j->>'name', (fetched_at, page_offset, pos)) AS courier_name
+FROM (SELECT fetched_at, page_offset, unnest(arr) AS j, generate_subscripts(arr, 1) AS pos
+      FROM (SELECT fetched_at, page_offset, from_json(body, '["JSON"]') AS arr FROM api_pages WHERE endpoint = 'couriers'))
+WHERE j->>'_id' IS NOT NULL GROUP BY 1
+"""
+
+ORDERS_DELIVERY_BACKFILL_SQL = f"""
+WITH f AS ({_ORDERS_FACT_SQL}),
+d AS ({DDS_DELIVERIES_DIMENSION_SQL}),
+b AS (SELECT order_id, arg_max(courier_id, delivery_id) AS courier_id, arg_max(delivery_ts, delivery_id) AS delivery_ts,
+             arg_max("sum", delivery_id) AS "sum", arg_max(tip_sum, delivery_id) AS tip_sum, arg_max(rate, delivery_id) AS rate
+      FROM d WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT f.order_key, f.user_id, f.restaurant_id, f.order_ts, f.order_status, b.courier_id, b.delivery_ts, b."sum",
+       b.tip_sum, b.rate
+FROM f LEFT JOIN b ON f.order_key = b.order_id
+"""

@@ -63,3 +63,25 @@ def test_settlement_report(spark, sf001):
 
 def test_settlement_report_on_odd_rows(spark, odd_dir):
     assert_matches(delivery.settlement_report_job(spark, odd_dir), odd_dir, delivery.SETTLEMENT_REPORT_SQL)
+
+
+def test_orders_fact(spark, sf001):
+    assert assert_matches(delivery.dds_orders_fact_job(spark, sf001), sf001, delivery.DDS_ORDERS_FACT_SQL)
+
+
+def test_product_sales_fact(spark, sf001):
+    assert assert_matches(delivery.dds_product_sales_fact_job(spark, sf001), sf001, delivery.DDS_PRODUCT_SALES_FACT_SQL)
+
+
+def test_product_versions(spark, sf001):
+    assert assert_matches(delivery.dds_product_versions_job(spark, sf001), sf001, delivery.DDS_PRODUCT_VERSIONS_SQL)
+
+
+def test_couriers_dimension(spark, sf001):
+    assert assert_matches(delivery.dds_couriers_dimension_job(spark, sf001), sf001,
+                          delivery.DDS_COURIERS_DIMENSION_SQL)
+
+
+def test_orders_delivery_backfill(spark, sf001):
+    assert assert_matches(delivery.orders_delivery_backfill_job(spark, sf001), sf001,
+                          delivery.ORDERS_DELIVERY_BACKFILL_SQL)
