@@ -460,3 +460,63 @@ m AS (SELECT call_date AS day,
 SELECT days.day, coalesce(m.missed, 0) AS missed, coalesce(m.callbacks, 0) AS callbacks
 FROM days LEFT JOIN m USING (day)
 """
+
+CALL_FACT_SQL = f"""
+WITH c AS ({CALLS_PARSE_SQL}), d AS ({CALL_DICTIONARIES_SQL})
+SELECT raw_id, CAST(strftime(call_date, '%Y%m%d') AS INTEGER) AS date_id,
+       CAST(replace(call_time, ':', '') AS INTEGER) AS time_id, caller_number, receiver_number,
+       o.id AS operator_id, n.id AS caller_name_id, a.id AS ad_channel_id, ad_channel AS ad_channel_name,
+       coalesce(call_duration, 0) AS call_duration, CASE WHEN call_answered THEN 1 ELSE 0 END AS call_answered,
+       CASE WHEN call_result THEN 1 ELSE 0 END AS call_result, CASE WHEN outgoing_call THEN 1 ELSE 0 END AS outgoing_call,
+       coalesce(outgoing_call_duration, 0) AS outgoing_call_duration
+FROM c LEFT JOIN d o ON o.dictionary = 'operator' AND o.name = c.operator
+LEFT JOIN d n ON n.dictionary = 'caller_name' AND n.name = c.caller_name
+LEFT JOIN d a ON a.dictionary = 'ad_channel' AND a.name = c.ad_channel
+"""
+
+DATE_DIMENSION_SQL = f"""
+WITH c AS ({CALLS_PARSE_SQL}),
+d AS (SELECT CAST(unnest(generate_series(min(call_date), max(call_date), INTERVAL 1 DAY)) AS DATE) AS date FROM c)
+SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_id, date, year(date) AS year, quarter(date) AS quarter,
+       month(date) AS month, monthname(date) AS month_name, day(date) AS day, isodow(date) AS day_of_week,
+       dayname(date) AS day_name, weekofyear(date) AS week_of_year, isodow(date) >= 6 AS is_weekend
+FROM d
+"""
+
+_FACT_TIMES_SQL = f"""
+  SELECT *, strptime(CAST(date_id AS VARCHAR) || lpad(CAST(time_id AS VARCHAR), 6, '0'), '%Y%m%d%H%M%S') AS ts
+  FROM ({CALL_FACT_SQL})
+"""
+
+CALLS_MONTHLY_COUNTS_SQL = f"""
+WITH f AS ({_FACT_TIMES_SQL}), a AS (SELECT year(max(ts)) AS y FROM f)
+SELECT year(ts) AS year, month(ts) AS month, monthname(ts) AS month_name, count(*) AS calls
+FROM f, a WHERE year(ts) = a.y GROUP BY ALL
+"""
+
+CALLS_YEAR_OVER_YEAR_SQL = f"""
+WITH f AS ({_FACT_TIMES_SQL}), a AS (SELECT year(max(ts)) AS y FROM f),
+m AS (SELECT month(ts) AS month, count(*) FILTER (WHERE year(ts) = a.y) AS cur,
+             count(*) FILTER (WHERE year(ts) = a.y - 1) AS prev
+      FROM f, a WHERE year(ts) IN (a.y, a.y - 1) GROUP BY 1)
+SELECT month, cur AS current_count, prev AS previous_count,
+       CASE WHEN prev = 0 THEN 100.0 ELSE round(100.0 * (cur - prev) / prev, 2) END AS change_pct FROM m
+"""
+
+DAILY_BOOKINGS_COMPARISON_SQL = f"""
+WITH f AS ({_FACT_TIMES_SQL}), a AS (SELECT date_trunc('month', max(ts)) AS cur FROM f),
+b AS (SELECT CAST(ts AS DATE) AS d FROM f WHERE call_answered = 1 AND call_result = 1),
+cur AS (SELECT d AS day, count(*) AS n FROM b, a WHERE date_trunc('month', d) = a.cur GROUP BY 1),
+prev AS (SELECT day(d) AS dom, count(*) AS n FROM b, a WHERE date_trunc('month', d) = a.cur - INTERVAL 1 MONTH GROUP BY 1)
+SELECT cur.day, cur.n AS current_count, coalesce(prev.n, 0) AS previous_count
+FROM cur LEFT JOIN prev ON day(cur.day) = prev.dom
+"""
+
+CALLS_PERIOD_COMPARISON_SQL = f"""
+WITH f AS ({_FACT_TIMES_SQL}), a AS (SELECT date_trunc('hour', max(ts)) AS s FROM f),
+c AS (SELECT a.s, count(*) FILTER (WHERE ts >= a.s AND ts < a.s + INTERVAL 1 HOUR) AS cur,
+             count(*) FILTER (WHERE ts >= a.s - INTERVAL 1 DAY AND ts < a.s - INTERVAL 1 DAY + INTERVAL 1 HOUR) AS prev
+      FROM f, a GROUP BY a.s)
+SELECT s AS period_start, cur AS current_count, prev AS previous_count,
+       CASE WHEN prev = 0 THEN NULL ELSE round(100.0 * (cur - prev) / prev, 2) END AS change_pct FROM c
+"""

@@ -62,3 +62,19 @@ def test_mark_processed(spark):
     got = {r.id: (r.processing_status, r.error_message is not None) for r in
            calls.mark_processed(raw, "2023-01-05").collect()}
     assert got == {1: ("processed", False), 2: ("new", False), 3: ("error", True)}
+
+
+def test_call_fact_sql(spark, sf001):
+    assert assert_matches(calls.call_fact_job(spark, sf001), sf001, calls.CALL_FACT_SQL)
+
+
+def test_date_dimension_sql(spark, sf001):
+    assert assert_matches(calls.date_dimension_job(spark, sf001), sf001, calls.DATE_DIMENSION_SQL)
+
+
+def test_period_marts_sql(spark, sf001):
+    assert assert_matches(calls.calls_monthly_counts_job(spark, sf001), sf001, calls.CALLS_MONTHLY_COUNTS_SQL)
+    assert assert_matches(calls.calls_year_over_year_job(spark, sf001), sf001, calls.CALLS_YEAR_OVER_YEAR_SQL)
+    assert assert_matches(calls.daily_bookings_comparison_job(spark, sf001), sf001,
+                          calls.DAILY_BOOKINGS_COMPARISON_SQL)
+    assert assert_matches(calls.calls_period_comparison_job(spark, sf001), sf001, calls.CALLS_PERIOD_COMPARISON_SQL)
