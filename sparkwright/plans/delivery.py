@@ -609,3 +609,18 @@ SELECT f.order_key, f.user_id, f.restaurant_id, f.order_ts, f.order_status, b.co
        b.tip_sum, b.rate
 FROM f LEFT JOIN b ON f.order_key = b.order_id
 """
+
+ORDER_DOCS_INCREMENTAL_LOAD_SQL = """
+SELECT object_id, arg_max(object_value, (update_ts, object_value)) AS object_value, max(update_ts) AS update_ts
+FROM order_docs WHERE collection = 'orders' GROUP BY object_id
+"""
+
+API_PAGES_STAGING_SQL = """
+WITH o AS (SELECT fetched_at, unnest(from_json(body, '["JSON"]')) AS j FROM api_pages WHERE endpoint = 'deliveries'),
+d AS (SELECT j, min(fetched_at) AS first_fetched_at FROM o GROUP BY j)
+SELECT j->>'delivery_id' AS delivery_id, j->>'order_id' AS order_id, j->>'courier_id' AS courier_id,
+       j->>'address' AS address, TRY_CAST(j->>'order_ts' AS TIMESTAMP) AS order_ts,
+       TRY_CAST(j->>'delivery_ts' AS TIMESTAMP) AS delivery_ts, TRY_CAST(j->>'rate' AS SMALLINT) AS rate,
+       TRY_CAST(j->>'sum' AS DECIMAL(14,2)) AS "sum", TRY_CAST(j->>'tip_sum' AS DECIMAL(14,2)) AS tip_sum, first_fetched_at
+FROM d
+"""

@@ -57,3 +57,25 @@ def load_rates(landed: DataFrame, currencies: list[str] | None = None, codes: di
 
 def fx_rates_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_rates(read_table(spark, source_dir, "landed_csv"))
+
+
+# DuckDB statement of the load with its default parameters, used by the tests.
+FX_RATES_LOAD_SQL = """
+WITH s AS (SELECT 'single' AS source, line_no, string_split(line, ';') AS f FROM landed_csv
+           WHERE file = 'fx/rates_single.csv' AND line_no > 1),
+b AS (SELECT 'buy_sell' AS source, line_no, string_split(line, ',') AS f FROM landed_csv
+      WHERE file = 'fx/rates_buy_sell.csv' AND line_no > 1),
+r AS (SELECT source, line_no, TRY_CAST(f[1] AS DATE) AS date, trim(f[3]) AS code, TRY_CAST(trim(f[4]) AS INTEGER) AS num,
+             TRY_CAST(replace(trim(f[5]), ',', '.') AS DOUBLE) AS rate, CAST(NULL AS DOUBLE) AS buy,
+             CAST(NULL AS DOUBLE) AS sell, 1 AS parity FROM s
+      UNION ALL
+      SELECT source, line_no, TRY_CAST(f[1] AS DATE), trim(f[2]), TRY_CAST(trim(f[3]) AS INTEGER), TRY_CAST(f[6] AS DOUBLE),
+             TRY_CAST(f[5] AS DOUBLE), TRY_CAST(f[7] AS DOUBLE), TRY_CAST(f[4] AS INTEGER) FROM b),
+c AS (SELECT source, line_no, date, code,
+             coalesce(CASE code WHEN 'USD' THEN 840 WHEN 'EUR' THEN 978 WHEN 'CNY' THEN 156 WHEN 'JPY' THEN 392
+                                WHEN 'GBP' THEN 826 WHEN 'KZT' THEN 398 END, num) AS num, rate, buy, sell, parity FROM r)
+SELECT source, date, code, arg_min(num, line_no) AS num, arg_min(rate, line_no) AS rate, arg_min(buy, line_no) AS buy,
+       arg_min(sell, line_no) AS sell, arg_min(parity, line_no) AS parity
+FROM c WHERE date IS NOT NULL AND code IS NOT NULL AND num IS NOT NULL AND rate IS NOT NULL
+GROUP BY source, date, code
+"""

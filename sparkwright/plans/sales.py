@@ -218,3 +218,11 @@ r AS (SELECT *, row_number() OVER (PARTITION BY city_id ORDER BY revenue DESC, i
 SELECT city_id, CAST(rank AS INTEGER) AS rank, item_id, item_name, CAST(revenue AS DECIMAL(24,2)) AS revenue, quantity
 FROM r LEFT JOIN items USING (item_id) WHERE rank <= 5
 """
+
+SALES_CITY_DIMENSION_SQL = f"""
+SELECT city_id, arg_max(city_name, (date_time, uniq_id)) AS city_name FROM ({_DEDUPED_LOG}) GROUP BY city_id
+"""
+
+SALES_ITEM_DIMENSION_SQL = f"""
+SELECT item_id, arg_max(item_name, (date_time, uniq_id)) AS item_name FROM ({_DEDUPED_LOG}) GROUP BY item_id
+"""

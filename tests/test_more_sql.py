@@ -46,3 +46,25 @@ def test_shipping_transfers(spark, sf001):
 def test_shipping_datamart(spark, sf001):
     from sparkwright.plans import shipping
     assert assert_matches(shipping.shipping_datamart_job(spark, sf001), sf001, shipping.SHIPPING_DATAMART_SQL)
+
+
+def test_sales_dimensions(spark, sf001):
+    from sparkwright.plans import sales
+    assert assert_matches(sales.sales_city_dimension_job(spark, sf001), sf001, sales.SALES_CITY_DIMENSION_SQL)
+    assert assert_matches(sales.sales_item_dimension_job(spark, sf001), sf001, sales.SALES_ITEM_DIMENSION_SQL)
+
+
+def test_shipping_info(spark, sf001):
+    from sparkwright.plans import shipping
+    assert assert_matches(shipping.shipping_info_job(spark, sf001), sf001, shipping.SHIPPING_INFO_SQL)
+
+
+def test_staging(spark, sf001):
+    assert assert_matches(delivery.order_docs_incremental_load_job(spark, sf001), sf001,
+                          delivery.ORDER_DOCS_INCREMENTAL_LOAD_SQL)
+    assert assert_matches(delivery.api_pages_staging_job(spark, sf001), sf001, delivery.API_PAGES_STAGING_SQL)
+
+
+def test_fx_rates_load(spark, sf001):
+    from sparkwright.plans import fx
+    assert assert_matches(fx.fx_rates_load_job(spark, sf001), sf001, fx.FX_RATES_LOAD_SQL)
