@@ -76,3 +76,13 @@ def load_satellite(existing: DataFrame | None, batch: DataFrame, keys: list[str]
     if existing is None:
         return kept
     return existing.unionByName(kept, allowMissingColumns=True)
+
+
+def replace_partition(batch: DataFrame, table_path: str, column: str, value) -> None:
+    """Replace one ``column=value`` partition folder of a table with ``batch``, even when empty.
+
+    The folder is overwritten by path, so an empty batch still clears the period, which
+    dynamic partition overwrite would leave untouched. Other partitions are not read or
+    written.
+    """
+    batch.drop(column).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{column}={value}")

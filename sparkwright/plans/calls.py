@@ -389,7 +389,8 @@ COPY_COLUMNS = ["raw_id", "date_id", "time_id", "operator_id", "ad_channel_id",
 def copy_fact_day(fact: DataFrame, target: str, day=None, batch_rows: int = 1000) -> DataFrame:
     """Copy one day of the fact into ``target`` (partitioned by date_id), replacing that day.
 
-    Dynamic partition overwrite clears exactly the copied day; files hold at most
+    The day's partition folder is overwritten by path, so the day is cleared even when
+    the copy is empty and other days are never touched; files hold at most
     ``batch_rows`` rows each. Returns the day read back from the target, with the day
     filter pushed to the partition listing.
     """
@@ -398,8 +399,8 @@ def copy_fact_day(fact: DataFrame, target: str, day=None, batch_rows: int = 1000
     else:
         day_id = int(str(day).replace("-", ""))
     rows = fact.where(F.col("date_id") == F.lit(day_id)).select(*COPY_COLUMNS)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", batch_rows).partitionBy("date_id").parquet(target))
+    (rows.drop("date_id").write.mode("overwrite").option("maxRecordsPerFile", batch_rows)
+     .parquet(f"{target.rstrip('/')}/date_id={day_id}"))
     copied = fact.sparkSession.read.parquet(target).where(F.col("date_id") == F.lit(day_id))
     return copied.select(*COPY_COLUMNS)
 

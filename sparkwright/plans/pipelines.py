@@ -13,7 +13,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwright.operators.loads import replace_partition
 from sparkwright.plans import calls, delivery, geo, sales, shipping, social, weather
+from sparkwright.sources.lake import read_event_lake
 from sparkwright.sources.tables import read_table
 from sparkwright.streaming import orders
 from sparkwright.streaming.runner import job_tag
@@ -31,12 +33,15 @@ def run_steps(spark: SparkSession, root: str, steps: list[Step],
     """Write each step's table in order and return (step, rows) of the written tables.
 
     ``checks`` run on a written table before any later step starts, so a failed gate
-    stops the refresh before the tables that depend on it are published.
+    stops the refresh before the tables that depend on it are published. A step that
+    writes its own table (replacing one partition, say) returns None.
     """
     counts: dict[str, int] = {}
     for name, build in steps:
         path = f"{root}/{name}"
-        build().write.mode("overwrite").parquet(path)
+        table = build()
+        if table is not None:
+            table.write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path)
         counts[name] = counts.get(name, 0) + written.count()
         if checks and name in checks:
@@ -136,12 +141,22 @@ def sales_star_refresh_job(spark: SparkSession, source_dir: str, day=None) -> Da
         ("sales_city_dimension", lambda: sales.city_dimension(log)),
         ("sales_item_dimension", lambda: sales.item_dimension(log)),
         ("sales_customer_dimension", lambda: sales.customer_dimension(log)),
-        ("sales_fact", lambda: sales.sales_rows(log, day)),
+        ("sales_fact", lambda: _write_sales_fact(log, f"{root}/sales_fact", day)),
         ("customer_retention", lambda: sales.customer_retention(spark.read.parquet(f"{root}/sales_fact"))),
     ]
     return run_steps(spark, root, steps)
 
 
+def _write_sales_fact(log: DataFrame, path: str, day) -> None:
+    """All history partitioned by date_id, or only the given day's partition replaced."""
+    if day is None:
+        sales.sales_rows(log).write.mode("overwrite").partitionBy("date_id").parquet(path)
+    else:
+        day_id = int(str(day).replace("-", ""))
+        replace_partition(sales.sales_rows(log, day), path, "date_id", day_id)
+    return None
+
+
 def shipping_migration_job(spark: SparkSession, source_dir: str) -> DataFrame:
     log = read_table(spark, source_dir, "shipping_log")
     root = pipeline_root(spark, "shipping_migration", source_dir)
@@ -160,16 +175,25 @@ def shipping_migration_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def geo_lake_marts_job(spark: SparkSession, source_dir: str, day=None, as_of=None, min_days: int = 27,
                        radius_km: float = 1.0) -> DataFrame:
+    """Re-lay the selected day (default: every day) into the lake, then build the marts from the whole lake."""
     events = read_table(spark, source_dir, "geo_events")
     cities = read_table(spark, source_dir, "geo_cities")
     root = pipeline_root(spark, "geo_lake_marts", source_dir)
     days = [day] if day is not None else None
     lake = geo.lake_target(spark, source_dir, "geo_events_by_date")
+    listed: list[DataFrame] = []
+
+    def whole_lake() -> DataFrame:
+        """The lake after the re-lay step, listed once for all three marts."""
+        if not listed:
+            listed.append(read_event_lake(spark, lake))
+        return listed[0]
+
     steps: list[Step] = [
         ("event_lake_repartition", lambda: geo.repartition_lake(events, lake, days)),
-        ("user_geo_mart", lambda: geo.user_geo_mart(events, cities, min_days)),
-        ("zone_activity_mart", lambda: geo.zone_activity(events, cities)),
-        ("friend_recommendations", lambda: geo.friend_recommendations(events, cities, as_of, radius_km)),
+        ("user_geo_mart", lambda: geo.user_geo_mart(whole_lake(), cities, min_days)),
+        ("zone_activity_mart", lambda: geo.zone_activity(whole_lake(), cities)),
+        ("friend_recommendations", lambda: geo.friend_recommendations(whole_lake(), cities, as_of, radius_km)),
     ]
     return run_steps(spark, root, steps)
 
