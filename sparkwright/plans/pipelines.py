@@ -222,10 +222,21 @@ def weather_refresh_job(spark: SparkSession, source_dir: str, day=None) -> DataF
         ("hourly_forecast_rows", lambda: weather.hourly_rows(payloads)),
         ("point_forecast_rows", lambda: weather.point_rows(payloads, cities)),
         ("weather_daily", lambda: weather.weather_daily(t("weather_observations"), day)),
+        ("weather_daily_history", lambda: _append_daily_history(t("weather_daily"), f"{root}/weather_daily_history",
+                                                                day)),
         ("wind_daily", lambda: weather.wind_daily(t("point_forecast_rows"))),
         ("forecast_daily", lambda: weather.forecast_daily(t("point_forecast_rows"))),
     ]
-    return run_steps(spark, root, steps)
+    return run_steps(spark, root, steps).where(F.col("step") != "weather_daily_history")
+
+
+def _append_daily_history(current: DataFrame, path: str, day) -> None:
+    """Add the refreshed days to the history table, replacing those days if already present."""
+    if day is None:
+        current.write.mode("overwrite").partitionBy("date").parquet(path)
+    else:
+        replace_partition(current.where(F.col("date") == F.lit(str(day)).cast("date")), path, "date", day)
+    return None
 
 
 def order_stream_chain_job(spark: SparkSession, source_dir: str) -> DataFrame:
