@@ -62,6 +62,9 @@ def call_center_daily_refresh_job(spark: SparkSession, source_dir: str, day=None
         ("calls_quarantine", lambda: calls.quarantine_batches(raw, day)),
         ("calls_mark_processed", lambda: calls.mark_processed(raw, day)),
         ("call_dictionaries", lambda: calls.call_dictionaries(spark.read.parquet(f"{root}/calls_parse"))),
+        ("dimension_date", lambda: calls.date_dimension(spark.read.parquet(f"{root}/calls_parse").agg(
+            F.min("call_date").alias("start"), F.max("call_date").alias("end")))),
+        ("dimension_time", lambda: calls.time_dimension(spark)),
         ("call_fact", lambda: calls.call_fact(spark.read.parquet(f"{root}/calls_parse"),
                                               spark.read.parquet(f"{root}/call_dictionaries"))),
     ]
@@ -83,7 +86,7 @@ def call_center_daily_refresh_job(spark: SparkSession, source_dir: str, day=None
     ]
     steps = _unique_paths(steps)
     out = run_steps(spark, root, steps, {"call_fact": _require_rows})
-    return _merge_suffixes(out)
+    return _merge_suffixes(out).where(~F.col("step").startswith("dimension_"))
 
 
 def _unique_paths(steps: list[Step]) -> list[Step]:
