@@ -86,7 +86,8 @@ def call_center_daily_refresh_job(spark: SparkSession, source_dir: str, day=None
     ]
     steps = _unique_paths(steps)
     out = run_steps(spark, root, steps, {"call_fact": _require_rows})
-    return _merge_suffixes(out).where(~F.col("step").startswith("dimension_"))
+    side_tables = ~F.col("step").startswith("dimension_") & (F.col("step") != "calls_quarantine")
+    return _merge_suffixes(out).where(side_tables)
 
 
 def _unique_paths(steps: list[Step]) -> list[Step]:
