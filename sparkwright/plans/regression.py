@@ -16,6 +16,8 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkwright.operators.quantiles import exact_quantile_values
+
 DEFAULT_MODELS = {
     "median": None,
     "linear": lambda: LinearRegression(featuresCol="features", labelCol="label", regParam=0.01),
@@ -56,7 +58,7 @@ def compare_regressors(df: DataFrame, label: str, numeric: list[str], categorica
         for name, make in models.items():
             start = time.perf_counter()
             if make is None:
-                med = train_ready.agg(F.median("label")).first()[0]
+                med = exact_quantile_values(train_ready, "label", [0.5], "_m").first()[0][0]
                 fit_s = time.perf_counter() - start
                 start = time.perf_counter()
                 scored = ready.withColumn("prediction", F.lit(med).cast("double"))

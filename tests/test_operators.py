@@ -55,3 +55,16 @@ def test_upsert_last_write_wins(spark):
     new = spark.createDataFrame([(2, "c", 2), (2, "d", 3), (3, "e", 1)], "k int, v string, ts int")
     got = sorted(tuple(r) for r in upsert(old, new, ["k"], ["ts"]).collect())
     assert got == [(1, "a", 1), (2, "d", 3), (3, "e", 1)]
+
+
+def test_exact_quantiles_match_percentile(spark):
+    from sparkwright.operators.quantiles import exact_quantiles
+    df = spark.range(0, 2000).select(
+        F.when(F.col("id") % 4 == 0, F.lit(None)).otherwise((F.col("id") % 3).cast("string")).alias("g"),
+        F.when(F.col("id") % 11 == 0, F.lit(None)).otherwise((F.col("id") * 37 % 1001) / 7.0).alias("v"))
+    qs = [0.0, 0.25, 0.5, 0.9, 0.99, 1.0]
+    mine = {r.g: r.q for r in exact_quantiles(df.repartition(6), ["g"], "v", qs, "q").collect()}
+    ref = {r.g: r.q for r in df.groupBy("g").agg(F.percentile("v", qs).alias("q")).collect()}
+    assert mine.keys() == ref.keys()
+    for g in ref:
+        assert all(abs(a - b) < 1e-9 for a, b in zip(mine[g], ref[g]))
