@@ -251,7 +251,7 @@ def order_stream_chain_job(spark: SparkSession, source_dir: str) -> DataFrame:
         ("order_stream_enrich", enriched),
         ("order_vault_hubs", lambda: orders.vault_hubs(enriched())),
         ("order_vault_links", lambda: orders.vault_links(enriched())),
-        ("user_product_counters", lambda: orders.product_counters(enriched())),
-        ("user_category_counters", lambda: orders.category_counters(enriched())),
+        ("user_product_counters", lambda: orders.user_product_counters_job(spark, source_dir)),
+        ("user_category_counters", lambda: orders.user_category_counters_job(spark, source_dir)),
     ]
     return run_steps(spark, root, steps)

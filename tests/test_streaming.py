@@ -68,3 +68,25 @@ def test_insert_new_first_write_wins(spark):
     a = spark.createDataFrame([(1, "a")], "k int, v string")
     b = spark.createDataFrame([(1, "b"), (2, "c")], "k int, v string")
     assert sorted(tuple(r) for r in insert_new(a, b, ["k"]).collect()) == [(1, "a"), (2, "c")]
+
+
+def test_streamed_counters_equal_batch_counters(spark, sf001):
+    kept = orders.user_product_counters_job(spark, sf001)
+    enriched = orders.order_stream_enrich_job(spark, sf001)
+    assert kept.count() > 0 and _same(kept, orders.product_counters(enriched))
+    assert _same(orders.user_category_counters_job(spark, sf001), orders.category_counters(enriched))
+
+
+def test_counters_over_several_micro_batches(spark, sf001, tmp_path):
+    # the landed topic split into files, one micro-batch per file
+    records = read_table(spark, sf001, "topic_records").where(F.col("topic") == "order_events")
+    folder = str(tmp_path / "topic")
+    records.repartition(4, "offset").write.parquet(f"{folder}/topic_records.parquet")
+    for name in ("order_docs", "subscribers"):
+        read_table(spark, sf001, name).write.parquet(f"{folder}/{name}.parquet")
+    sink = orders.run_enrich(spark, folder, max_files_per_trigger=1)
+    kept = orders.read_counters(spark, sink, "product_counters").select(
+        "user_id", "product_id", F.col("latest.name").alias("product_name"), "order_cnt")
+    assert _same(kept, orders.product_counters(orders.read_enriched(spark, sink)))
+    batches = spark.read.parquet(f"{sink}/enriched").select("batch_id").distinct().count()
+    assert batches > 1
