@@ -15,9 +15,14 @@ def job_tag(*parts: str) -> str:
 
 
 def stream_paths(spark: SparkSession, name: str, *tag_parts: str) -> tuple[str, str]:
-    """(checkpoint location, sink root) of one streaming job; stable across restarts."""
-    tag = job_tag(name, *tag_parts)
-    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}/{tag}", f"{warehouse_dir(spark)}/sparkwright/{tag}/{name}"
+    """(checkpoint location, sink root) of one streaming job; stable across restarts.
+
+    The sink is named after the checkpoint folder too, so a stream that starts from a
+    fresh checkpoint never mixes its batch folders with those of an earlier stream.
+    """
+    root = checkpoint_dir(spark).rstrip("/")
+    tag = job_tag(name, root, *tag_parts)
+    return f"{root}/streams/{name}/{tag}", f"{warehouse_dir(spark)}/sparkwright/{tag}/{name}"
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int, fmt: str = "parquet") -> None:
