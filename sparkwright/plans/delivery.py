@@ -269,16 +269,24 @@ def constraint_check(order_docs: DataFrame, api_pages: DataFrame, outbox: DataFr
 
 def settlement_report(order_docs: DataFrame, outbox: DataFrame, day=None) -> DataFrame:
     """Per restaurant and day over CLOSED orders: counts, sums, 25% fee and reward, exact decimals."""
+    return settlement_from_tables(orders_fact(order_docs), resolved_sales(outbox, order_docs),
+                                  restaurant_versions(order_docs), day)
+
+
+def settlement_from_tables(orders: DataFrame, sales: DataFrame, versions: DataFrame, day=None) -> DataFrame:
+    """Settlement rows from the detail layer: order fact, product sales and restaurant versions.
+
+    Sales join the CLOSED orders (which also keeps only resolved orders); the restaurant
+    name is the version active at the order time.
+    """
     dec = "decimal(19,5)"
-    orders = orders_fact(order_docs).where(F.col("order_status") == "CLOSED")
+    closed = orders.where(F.col("order_status") == "CLOSED")
     if day is not None:
-        orders = orders.where(F.to_date("order_ts") == F.lit(str(day)).cast("date"))
-    sales = resolved_sales(outbox, order_docs).join(orders.select("order_key", "restaurant_id", "order_ts"),
-                                                    "order_key")
-    versions = restaurant_versions(order_docs)
-    named = sales.join(versions, (sales["restaurant_id"] == versions["restaurant_id"])
-                       & (versions["active_from"] <= sales["order_ts"]) & (sales["order_ts"] < versions["active_to"]),
-                       "left").drop(versions["restaurant_id"])
+        closed = closed.where(F.to_date("order_ts") == F.lit(str(day)).cast("date"))
+    rows = sales.join(closed.select("order_key", "restaurant_id", "order_ts"), "order_key")
+    named = rows.join(versions, (rows["restaurant_id"] == versions["restaurant_id"])
+                      & (versions["active_from"] <= rows["order_ts"]) & (rows["order_ts"] < versions["active_to"]),
+                      "left").drop(versions["restaurant_id"])
     per_day = named.groupBy("restaurant_id", F.to_date("order_ts").alias("settlement_date")).agg(
         F.max_by("restaurant_name", F.struct("order_ts", "order_key")).alias("restaurant_name"),
         F.count_distinct("order_key").alias("orders_count"),

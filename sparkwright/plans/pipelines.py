@@ -127,11 +127,14 @@ def delivery_warehouse_refresh_job(spark: SparkSession, source_dir: str, day=Non
         ("dds_product_versions", lambda: delivery.product_versions(docs)),
         ("dds_timestamps_dimension", lambda: delivery.timestamps_dimension(docs, pages)),
         ("dds_orders_fact", lambda: delivery.orders_fact(docs)),
-        ("dds_product_sales_fact", lambda: delivery.product_sales_fact(outbox, docs)),
+        ("dds_product_sales_fact", lambda: delivery.resolved_sales(outbox, docs).join(
+            spark.read.parquet(f"{root}/dds_orders_fact").select("order_key"), "order_key", "left_semi")),
         ("orders_delivery_backfill", lambda: delivery.delivery_backfill(
             spark.read.parquet(f"{root}/dds_orders_fact"), spark.read.parquet(f"{root}/dds_deliveries_dimension"))),
         ("delivery_constraint_check", lambda: delivery.constraint_check(docs, pages, outbox)),
-        ("settlement_report", lambda: delivery.settlement_report(docs, outbox, day)),
+        ("settlement_report", lambda: delivery.settlement_from_tables(
+            spark.read.parquet(f"{root}/dds_orders_fact"), spark.read.parquet(f"{root}/dds_product_sales_fact"),
+            spark.read.parquet(f"{root}/dds_restaurant_versions"), day)),
         ("courier_ledger", lambda: delivery.courier_ledger(pages, month)),
     ]
     out = run_steps(spark, root, _unique_paths(steps))
@@ -208,10 +211,12 @@ def social_vault_refresh_job(spark: SparkSession, source_dir: str, load_dt=None)
     steps: list[Step] = [("social_csv_load", lambda: social.rejects(landed))]
     for name in social.SOCIAL_FILES:
         steps.append((f"staging_{name}", lambda n=name: social.staged(landed, n)))
+    tables = lambda: {name: spark.read.parquet(f"{root}/staging_{name}") for name in social.SOCIAL_FILES}
     steps += [
-        ("social_vault_hubs", lambda: social.hubs(landed, load_dt)),
-        ("social_vault_links", lambda: social.links(landed, spark.read.parquet(f"{root}/social_vault_hubs"))),
-        ("group_conversion", lambda: social.group_conversion(landed)),
+        ("social_vault_hubs", lambda: social.hubs(landed, load_dt, tables=tables())),
+        ("social_vault_links", lambda: social.links(landed, spark.read.parquet(f"{root}/social_vault_hubs"),
+                                                    tables=tables())),
+        ("group_conversion", lambda: social.group_conversion(landed, tables=tables())),
     ]
     return run_steps(spark, root, steps).where(~F.col("step").startswith("staging_"))
 
