@@ -8,6 +8,8 @@ so the edit-distance work grows with distinct names, not with payloads.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -213,19 +215,23 @@ def widen_points(payloads: DataFrame, cities: DataFrame, existing: DataFrame | N
 
 
 def export_records(obs: DataFrame, cities: DataFrame, target: str, fmt: str = "csv") -> DataFrame:
-    """Write observations with city names as CSV (header) or JSON lines; return the files re-read."""
+    """Write observations with city names as CSV (header) or JSON lines; return the files re-read.
+
+    Each export goes to a new ``export=<id>`` folder under ``target``; existing files are
+    never replaced, and the returned rows are exactly the files of this export.
+    """
+    if fmt not in ("csv", "json"):
+        raise ValueError(f"unknown export format {fmt!r}")
     rows = obs.join(broadcast_if_small(_cities(cities).select("id_city", "city")), "id_city", "left").select(
         F.col("id_city").cast("int"), "city", "time", "temp_c", "humidity", "wind_kph", "wind_direction", "cloud")
     schema = rows.schema
+    folder = f"{target.rstrip('/')}/export={uuid.uuid4().hex}"
+    reader = rows.sparkSession.read.schema(schema)
     if fmt == "csv":
-        rows.write.mode("overwrite").option("header", True).csv(target)
-        back = rows.sparkSession.read.schema(schema).option("header", True).csv(target)
-    elif fmt == "json":
-        rows.write.mode("overwrite").json(target)
-        back = rows.sparkSession.read.schema(schema).json(target)
-    else:
-        raise ValueError(f"unknown export format {fmt!r}")
-    return back
+        rows.write.mode("errorifexists").option("header", True).csv(folder)
+        return reader.option("header", True).csv(folder)
+    rows.write.mode("errorifexists").json(folder)
+    return reader.json(folder)
 
 
 # --- jobs over a source folder -------------------------------------------------------------
