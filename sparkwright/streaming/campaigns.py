@@ -98,3 +98,28 @@ def campaign_notifications_job(spark: SparkSession, source_dir: str, now: int |
     if now is None:
         now = latest_record_epoch(spark, source_dir)
     return run_notifications(spark, source_dir, now)
+
+
+# DuckDB statement of the notifications of a replay evaluated at the newest campaign record.
+CAMPAIGN_NOTIFICATIONS_SQL = """
+WITH n AS (SELECT CAST(floor(max(epoch("timestamp"))) AS BIGINT) AS now FROM topic_records WHERE topic = 'adv_campaigns'),
+c AS (SELECT "timestamp", "partition", "offset", value FROM topic_records
+      WHERE topic = 'adv_campaigns' AND json_valid(value) AND json_type(value) = 'OBJECT'),
+p AS (SELECT "timestamp", "partition", "offset", value->>'restaurant_id' AS restaurant_id,
+             value->>'adv_campaign_id' AS adv_campaign_id, value->>'adv_campaign_content' AS adv_campaign_content,
+             value->>'adv_campaign_owner' AS adv_campaign_owner,
+             value->>'adv_campaign_owner_contact' AS adv_campaign_owner_contact,
+             TRY_CAST(value->>'adv_campaign_datetime_start' AS BIGINT) AS adv_campaign_datetime_start,
+             TRY_CAST(value->>'adv_campaign_datetime_end' AS BIGINT) AS adv_campaign_datetime_end,
+             TRY_CAST(value->>'datetime_created' AS BIGINT) AS datetime_created FROM c),
+a AS (SELECT p.*, n.now FROM p, n WHERE restaurant_id IS NOT NULL AND adv_campaign_id IS NOT NULL
+      AND adv_campaign_datetime_start <= n.now AND n.now <= adv_campaign_datetime_end),
+f AS (SELECT restaurant_id, adv_campaign_id,
+             arg_min((adv_campaign_content, adv_campaign_owner, adv_campaign_owner_contact, adv_campaign_datetime_start,
+                      adv_campaign_datetime_end, datetime_created, now), ("timestamp", "partition", "offset")) AS v
+      FROM a GROUP BY 1, 2)
+SELECT f.restaurant_id, f.adv_campaign_id, v[1] AS adv_campaign_content, v[2] AS adv_campaign_owner,
+       v[3] AS adv_campaign_owner_contact, v[4] AS adv_campaign_datetime_start, v[5] AS adv_campaign_datetime_end,
+       v[6] AS datetime_created, s.client_id, v[7] AS trigger_datetime_created
+FROM f JOIN (SELECT DISTINCT restaurant_id, client_id FROM subscribers) s USING (restaurant_id)
+"""

@@ -90,3 +90,9 @@ def test_counters_over_several_micro_batches(spark, sf001, tmp_path):
     assert _same(kept, orders.product_counters(orders.read_enriched(spark, sink)))
     batches = spark.read.parquet(f"{sink}/enriched").select("batch_id").distinct().count()
     assert batches > 1
+
+
+def test_campaign_notifications_sql(spark, sf001):
+    from tests.oracle import assert_matches
+    assert assert_matches(campaigns.campaign_notifications_job(spark, sf001), sf001,
+                          campaigns.CAMPAIGN_NOTIFICATIONS_SQL)
