@@ -104,7 +104,7 @@ def campaign_notifications_job(spark: SparkSession, source_dir: str, now: int |
 CAMPAIGN_NOTIFICATIONS_SQL = """
 WITH n AS (SELECT CAST(floor(max(epoch("timestamp"))) AS BIGINT) AS now FROM topic_records WHERE topic = 'adv_campaigns'),
 c AS (SELECT "timestamp", "partition", "offset", value FROM topic_records
-      WHERE topic = 'adv_campaigns' AND json_valid(value) AND json_type(value) = 'OBJECT'),
+      WHERE topic = 'adv_campaigns' AND CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END),
 p AS (SELECT "timestamp", "partition", "offset", value->>'restaurant_id' AS restaurant_id,
              value->>'adv_campaign_id' AS adv_campaign_id, value->>'adv_campaign_content' AS adv_campaign_content,
              value->>'adv_campaign_owner' AS adv_campaign_owner,

@@ -96,3 +96,10 @@ def test_campaign_notifications_sql(spark, sf001):
     from tests.oracle import assert_matches
     assert assert_matches(campaigns.campaign_notifications_job(spark, sf001), sf001,
                           campaigns.CAMPAIGN_NOTIFICATIONS_SQL)
+
+
+def test_quarantine_sql(spark, sf001, odd_dir):
+    from tests.oracle import assert_matches
+    assert assert_matches(orders.stream_record_quarantine_job(spark, sf001), sf001, orders.STREAM_RECORD_QUARANTINE_SQL)
+    assert_matches(orders.quarantine(read_table(spark, odd_dir, "topic_records")), odd_dir,
+                   orders.STREAM_RECORD_QUARANTINE_SQL)
