@@ -426,3 +426,20 @@ SELECT g.month, g.week, g.zone_id, coalesce(week_message, 0), coalesce(week_reac
        coalesce(month_reaction, 0), coalesce(month_subscription, 0), coalesce(month_user, 0)
 FROM g LEFT JOIN w USING (week, zone_id) LEFT JOIN mo USING (month, zone_id)
 """
+
+EVENT_LAKE_REPARTITION_SQL = """
+SELECT "date", event_type, count(*) AS "rows", count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL) AS located
+FROM geo_events GROUP BY ALL
+"""
+
+USER_GEO_MART_SQL = f"""
+WITH msg AS ({_LOCATED_MESSAGES_SQL}),
+c AS ({_CITIES_SQL}),
+last AS (SELECT user_id, arg_max(ts, (ts, message_id)) AS ts, arg_max(zone_id, (ts, message_id)) AS zone_id
+         FROM msg GROUP BY user_id),
+home AS ({USER_HOME_CITY_SQL}),
+travel AS ({USER_TRAVEL_HISTORY_SQL})
+SELECT last.user_id, c.city AS act_city, timezone(c.timezone, timezone('UTC', last.ts)) AS local_time,
+       home.home_city, travel.travel_count, travel.travel_array
+FROM last JOIN c USING (zone_id) LEFT JOIN home USING (user_id) LEFT JOIN travel USING (user_id)
+"""

@@ -24,3 +24,11 @@ def test_friend_recommendations_wider_radius(spark, sf001):
 
 def test_user_travel_history(spark, sf001):
     assert assert_matches(geo.user_travel_history_job(spark, sf001), sf001, geo.USER_TRAVEL_HISTORY_SQL)
+
+
+def test_user_geo_mart(spark, sf001):
+    assert assert_matches(geo.user_geo_mart_job(spark, sf001), sf001, geo.USER_GEO_MART_SQL)
+
+
+def test_event_lake_repartition_counts(spark, sf001):
+    assert assert_matches(geo.event_lake_repartition_job(spark, sf001), sf001, geo.EVENT_LAKE_REPARTITION_SQL)
