@@ -521,3 +521,17 @@ c AS (SELECT a.s, count(*) FILTER (WHERE ts >= a.s AND ts < a.s + INTERVAL 1 HOU
 SELECT s AS period_start, cur AS current_count, prev AS previous_count,
        CASE WHEN prev = 0 THEN NULL ELSE round(100.0 * (cur - prev) / prev, 2) END AS change_pct FROM c
 """
+
+CALLS_MARK_PROCESSED_SQL = """
+WITH d AS (SELECT max(CAST(load_timestamp AS DATE)) AS day FROM raw_calls),
+b AS (SELECT id, raw_data, processing_status, error_message,
+             CASE WHEN json_valid(raw_data) AND json_type(raw_data) = 'ARRAY'
+                  THEN len(list_filter(from_json(raw_data, '["JSON"]'), lambda x: json_type(x) <> 'OBJECT')) = 0
+                  ELSE false END AS good FROM raw_calls),
+h AS (SELECT id, bool_or(CAST(TRY_STRPTIME(j->>'datetime', '%Y-%m-%d %H:%M:%S') AS DATE) = d.day) AS has_day
+      FROM (SELECT id, unnest(from_json(raw_data, '["JSON"]')) AS j FROM b WHERE good), d GROUP BY id)
+SELECT b.id, CASE WHEN NOT b.good THEN 'error' WHEN coalesce(h.has_day, false) THEN 'processed'
+                  ELSE b.processing_status END AS processing_status,
+       CASE WHEN NOT b.good THEN 'raw_data is not a JSON array of call objects' ELSE b.error_message END AS error_message
+FROM b LEFT JOIN h USING (id)
+"""

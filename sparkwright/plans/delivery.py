@@ -632,3 +632,13 @@ SELECT j->>'delivery_id' AS delivery_id, j->>'order_id' AS order_id, j->>'courie
        TRY_CAST(j->>'sum' AS DECIMAL(14,2)) AS "sum", TRY_CAST(j->>'tip_sum' AS DECIMAL(14,2)) AS tip_sum, first_fetched_at
 FROM d
 """
+
+DDS_TIMESTAMPS_DIMENSION_SQL = f"""
+WITH cur AS (SELECT object_id, arg_max(object_value, (update_ts, object_value)) AS o FROM order_docs
+             WHERE collection = 'orders' GROUP BY object_id),
+t AS (SELECT date_trunc('second', TRY_CAST(o->>'date' AS TIMESTAMP)) AS ts FROM cur
+      WHERE o->>'final_status' IN ('CLOSED', 'CANCELLED')
+      UNION SELECT date_trunc('second', delivery_ts) FROM ({DDS_DELIVERIES_DIMENSION_SQL}))
+SELECT DISTINCT ts, year(ts) AS year, month(ts) AS month, day(ts) AS day, CAST(ts AS DATE) AS date,
+       strftime(ts, '%H:%M:%S') AS time FROM t WHERE ts IS NOT NULL
+"""

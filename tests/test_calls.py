@@ -78,3 +78,7 @@ def test_period_marts_sql(spark, sf001):
     assert assert_matches(calls.daily_bookings_comparison_job(spark, sf001), sf001,
                           calls.DAILY_BOOKINGS_COMPARISON_SQL)
     assert assert_matches(calls.calls_period_comparison_job(spark, sf001), sf001, calls.CALLS_PERIOD_COMPARISON_SQL)
+
+
+def test_mark_processed_sql(spark, sf001):
+    assert assert_matches(calls.calls_mark_processed_job(spark, sf001), sf001, calls.CALLS_MARK_PROCESSED_SQL)

@@ -85,3 +85,8 @@ def test_couriers_dimension(spark, sf001):
 def test_orders_delivery_backfill(spark, sf001):
     assert assert_matches(delivery.orders_delivery_backfill_job(spark, sf001), sf001,
                           delivery.ORDERS_DELIVERY_BACKFILL_SQL)
+
+
+def test_timestamps_dimension(spark, sf001):
+    assert assert_matches(delivery.dds_timestamps_dimension_job(spark, sf001), sf001,
+                          delivery.DDS_TIMESTAMPS_DIMENSION_SQL)
