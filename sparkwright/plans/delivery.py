@@ -642,3 +642,29 @@ t AS (SELECT date_trunc('second', TRY_CAST(o->>'date' AS TIMESTAMP)) AS ts FROM
 SELECT DISTINCT ts, year(ts) AS year, month(ts) AS month, day(ts) AS day, CAST(ts AS DATE) AS date,
        strftime(ts, '%H:%M:%S') AS time FROM t WHERE ts IS NOT NULL
 """
+
+DELIVERY_CONSTRAINT_CHECK_SQL = f"""
+WITH cur AS (SELECT object_id, arg_max(object_value, (update_ts, object_value)) AS o FROM order_docs
+             WHERE collection = 'orders' GROUP BY object_id),
+ids AS (SELECT DISTINCT collection, object_id FROM order_docs),
+d AS ({DDS_DELIVERIES_DIMENSION_SQL}),
+p AS (SELECT unnest(from_json(event_value->'product_payments', '["JSON"]')) AS e FROM bonus_outbox
+      WHERE event_type = 'bonus_transaction' AND json_valid(event_value)),
+counts AS (
+  SELECT 'order_user_missing' AS rule, count(*) AS n FROM cur
+   WHERE json_extract_string(o, '$.user.id') IS NULL
+      OR json_extract_string(o, '$.user.id') NOT IN (SELECT object_id FROM ids WHERE collection = 'users')
+  UNION ALL SELECT 'order_restaurant_missing', count(*) FROM cur
+   WHERE json_extract_string(o, '$.restaurant.id') IS NULL
+      OR json_extract_string(o, '$.restaurant.id') NOT IN (SELECT object_id FROM ids WHERE collection = 'restaurants')
+  UNION ALL SELECT 'delivery_order_missing', count(*) FROM d
+   WHERE order_id IS NULL OR order_id NOT IN (SELECT object_id FROM ids WHERE collection = 'orders')
+  UNION ALL SELECT 'delivery_rate_range', count(*) FROM d WHERE rate IS NULL OR rate < 1 OR rate > 5
+  UNION ALL SELECT 'delivery_sum_invalid', count(*) FROM d WHERE "sum" IS NULL OR "sum" < 0
+  UNION ALL SELECT 'sale_amount_mismatch', count(*) FROM p
+   WHERE TRY_CAST(json_extract_string(e, '$.product_cost') AS DECIMAL(19,5)) IS DISTINCT FROM
+         TRY_CAST(json_extract_string(e, '$.price') AS DECIMAL(19,5))
+         * TRY_CAST(json_extract_string(e, '$.quantity') AS INTEGER)
+  UNION ALL SELECT 'outbox_unparsed', count(*) FROM bonus_outbox WHERE NOT json_valid(event_value))
+SELECT rule, n AS violations FROM counts
+"""

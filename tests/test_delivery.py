@@ -90,3 +90,10 @@ def test_orders_delivery_backfill(spark, sf001):
 def test_timestamps_dimension(spark, sf001):
     assert assert_matches(delivery.dds_timestamps_dimension_job(spark, sf001), sf001,
                           delivery.DDS_TIMESTAMPS_DIMENSION_SQL)
+
+
+def test_constraint_check_sql(spark, sf001, odd_dir):
+    assert assert_matches(delivery.delivery_constraint_check_job(spark, sf001), sf001,
+                          delivery.DELIVERY_CONSTRAINT_CHECK_SQL)
+    assert_matches(delivery.delivery_constraint_check_job(spark, odd_dir), odd_dir,
+                   delivery.DELIVERY_CONSTRAINT_CHECK_SQL)
