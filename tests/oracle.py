@@ -19,6 +19,8 @@ def duck(source_dir, sql):
 
 
 def _norm(value):
+    if hasattr(value, "asDict"):
+        value = value.asDict(recursive=True)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"

@@ -103,3 +103,14 @@ def test_quarantine_sql(spark, sf001, odd_dir):
     assert assert_matches(orders.stream_record_quarantine_job(spark, sf001), sf001, orders.STREAM_RECORD_QUARANTINE_SQL)
     assert_matches(orders.quarantine(read_table(spark, odd_dir, "topic_records")), odd_dir,
                    orders.STREAM_RECORD_QUARANTINE_SQL)
+
+
+def test_order_stream_enrich_sql(spark, sf001):
+    from tests.oracle import assert_matches
+    assert assert_matches(orders.order_stream_enrich_job(spark, sf001), sf001, orders.ORDER_STREAM_ENRICH_SQL)
+
+
+def test_counters_sql(spark, sf001):
+    from tests.oracle import assert_matches
+    assert assert_matches(orders.user_product_counters_job(spark, sf001), sf001, orders.USER_PRODUCT_COUNTERS_SQL)
+    assert assert_matches(orders.user_category_counters_job(spark, sf001), sf001, orders.USER_CATEGORY_COUNTERS_SQL)
