@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from sparkwright.functions.text import flag_as_int, parse_flag
 from sparkwright.functions.time import date_key, day_name, month_name, timestamp_from_keys, week_start_sunday
 from sparkwright.operators.ranking import dense_ids
+from sparkwright.session import job_folder
 from sparkwright.sources.tables import read_table
 
 CALL_FIELDS = ["datetime", "caller_number", "operator", "receiver_number", "caller_name", "call_duration",
@@ -407,11 +408,8 @@ def copy_fact_day(fact: DataFrame, target: str, day=None, batch_rows: int = 1000
 
 def call_fact_daily_copy_job(spark: SparkSession, source_dir: str, day=None, target: str | None = None
                              ) -> DataFrame:
-    import hashlib
-    from sparkwright.session import warehouse_dir
     if target is None:
-        tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-        target = f"{warehouse_dir(spark)}/sparkwright/{tag}/call_fact_copy"
+        target = job_folder(spark, source_dir, "call_fact_copy")
     return copy_fact_day(call_fact_job(spark, source_dir), target, day)
 
 

@@ -9,14 +9,12 @@ Friend candidates are found by an equi-join on 3-D grid cells one radius wide.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.geo import EARTH_RADIUS_KM, city_centres, haversine_km, with_nearest
 from sparkwright.operators.joins import broadcast_if_small
-from sparkwright.session import warehouse_dir
+from sparkwright.session import job_folder
 from sparkwright.sources.tables import read_table
 
 
@@ -276,8 +274,7 @@ def friend_recommendations_job(spark: SparkSession, source_dir: str, as_of=None,
 
 
 def lake_target(spark: SparkSession, source_dir: str, name: str) -> str:
-    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{warehouse_dir(spark)}/sparkwright/{tag}/{name}"
+    return job_folder(spark, source_dir, name)
 
 
 def event_lake_repartition_job(spark: SparkSession, source_dir: str, days: list | None = None) -> DataFrame:

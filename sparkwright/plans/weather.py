@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from sparkwright.functions.geo import MAX_BROADCAST_CENTRES, comma_decimal
 from sparkwright.operators.dedup import latest_per_key
 from sparkwright.operators.joins import broadcast_if_small
-from sparkwright.session import warehouse_dir
+from sparkwright.session import job_folder
 from sparkwright.sources.tables import read_table
 
 D = T.DoubleType()
@@ -272,11 +272,9 @@ def point_forecast_widen_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weather_records_export_job(spark: SparkSession, source_dir: str, fmt: str = "csv",
                                target: str | None = None) -> DataFrame:
-    import hashlib
     payloads, cities = _inputs(spark, source_dir)
     if target is None:
-        tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-        target = f"{warehouse_dir(spark)}/sparkwright/{tag}/weather_records_{fmt}"
+        target = job_folder(spark, source_dir, f"weather_records_{fmt}")
     return export_records(observations(payloads, cities), cities, target, fmt)
 
 

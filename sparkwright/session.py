@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,3 +75,9 @@ def warehouse_dir(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
+
+
+def job_folder(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Default output folder of a job over ``source_dir``: the warehouse, tagged by the source."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{warehouse_dir(spark)}/sparkwright/{tag}/{name}"
