@@ -32,7 +32,8 @@ VOCABULARY = 4096
 SURPRISE = 3.0
 STEPS = 400
 STEP_SIZE = 0.1
-RIDGE = 1e-3
+# Weight of the Gaussian prior on the weights, in documents.
+RIDGE = 0.3
 THRESHOLD = 0.7
 
 _ENDS = np.zeros(256, dtype=bool)
@@ -107,9 +108,10 @@ def _fit(bag: np.ndarray, member: np.ndarray, sentence_bag: np.ndarray, labels:
         toxic = np.clip(-np.expm1(survive), 1e-9, 1.0)
         # d log-likelihood / dz: p (1 - P) / P for toxic bags, -p for clean ones.
         slope = p * np.where(labels[sentence_bag] == 1, (1 - toxic[sentence_bag]) / toxic[sentence_bag], -1.0)
-        gradient = np.r_[np.bincount(member, slope[bag], size), slope.sum()] / len(labels) - RIDGE * np.r_[parameters[:-1], 0]
+        gradient = np.r_[np.bincount(member, slope[bag], size), slope.sum()] - RIDGE * parameters
+        gradient /= len(labels)
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.999 * spread + 0.001 * gradient ** 2
-        parameters += STEP_SIZE * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-9)
+        parameters += STEP_SIZE * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8)
     return parameters[:-1], float(parameters[-1])
 
 
