@@ -206,14 +206,13 @@ def simhash_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one row of each near-duplicate group: that of its least doc_id.
 
-    When that id itself occurs in several rows, one of them stays.
+    When that id itself occurs in several rows, one of them stays. Rows without doc_id cannot
+    be looked up in the groups and stay.
     """
     groups = near_duplicate_groups(docs)
-    keep = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
-    keep = cut_lineage(keep)
-    kept = docs.join(keep.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
-    repeated = keep.where("rows > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    return (kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
-            .unionByName(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])))
+    keep = cut_lineage(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows")))
+    kept = docs.join(keep.where("rows = 1"), "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    repeated = keep.where("rows > 1")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return kept.select(docs.columns)

@@ -70,7 +70,7 @@ def test_groups_over_odd_rows(spark):
     assert got == [(-1, 3), (3, 3), (5, 3), (7, 7), (7, 7), (8, 8), (9, 8)]
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [3, 7, 8]
+    assert sorted(r.doc_id or -1 for r in kept.collect()) == [-1, 3, 7, 8]
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
