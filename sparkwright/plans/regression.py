@@ -13,10 +13,11 @@ import time
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.operators.quantiles import exact_quantile_values
+from sparkwright.sources.tables import read_table
 
 DEFAULT_MODELS = {
     "median": None,
@@ -74,3 +75,27 @@ def compare_regressors(df: DataFrame, label: str, numeric: list[str], categorica
         ready.unpersist()
     return spark.createDataFrame(results, "model string, split string, rmse double, fit_seconds double, "
                                           "predict_seconds double")
+
+
+CAR_NUMERIC = ["registration_year", "power", "kilometer"]
+CAR_CATEGORIES = ["vehicle_type", "gearbox", "fuel_type", "brand", "not_repaired"]
+REGISTRATION_YEARS = (1920, 2019)
+
+
+def car_sales(listings: DataFrame) -> DataFrame:
+    """Listings fit for price models, with a 60/20/20 ``split``.
+
+    Listings without a price or with an impossible registration year leave, a power of 0 is
+    missing, and listings that repeat another under a new id stay once. The split hashes the
+    content, so it is the same in every run.
+    """
+    columns = [c for c in listings.columns if c != "listing_id"]
+    usable = listings.where((F.col("price") > 0) & F.col("registration_year").between(*REGISTRATION_YEARS)).select(columns).distinct()
+    part = F.pmod(F.xxhash64(*columns), F.lit(10))
+    return (usable.withColumn("split", F.when(part < 6, "train").when(part < 8, "valid").otherwise("test"))
+            .withColumn("power", F.nullif("power", F.lit(0))))
+
+
+def car_price_regressors_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """RMSE of the price models per split over the used-car listings, with fit and predict times."""
+    return compare_regressors(car_sales(read_table(spark, source_dir, "car_listings")), "price", CAR_NUMERIC, CAR_CATEGORIES)

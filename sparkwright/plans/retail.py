@@ -1,41 +1,15 @@
-"""Retail profitability over the order star: sales, profit and quantity by product
-category, sub-category, customer segment, region and city in one grouping-sets pass,
-with the ten best and ten worst cities by profit."""
+"""Retail profitability: sales, profit and quantity by product category, sub-category,
+customer segment, region and city in one grouping-sets pass, with the ten best and ten
+worst cities by profit."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.operators.joins import broadcast_if_small
-from sparkwright.sources.tables import read_table
+from sparkwright.sources.extracts import RETAIL_SALES, read_extract
 
-# Share of the list value counted as the cost of goods sold when profit is derived.
-DEFAULT_COST_SHARE = 0.8
-
-DIMENSIONS = {"category": "p_type", "sub_category": "p_brand", "segment": "c_mktsegment", "region": "r_name",
-              "city": "n_name"}
-
-
-def sales_lines(lineitem, orders, customer, part, nation, region, cost_share: float = DEFAULT_COST_SHARE) -> DataFrame:
-    """Order lines with net sales, derived profit and the five reporting dimensions.
-
-    Profit is net sales minus ``cost_share`` of the line's list value (quantity times
-    the part's retail price), since the order tables carry no cost column.
-    """
-    dims = (orders.select("o_orderkey", "o_custkey")
-            .join(customer.select(F.col("c_custkey").alias("o_custkey"), "c_mktsegment", "c_nationkey"), "o_custkey")
-            .join(broadcast_if_small(nation.select(F.col("n_nationkey").alias("c_nationkey"), "n_name", "n_regionkey")),
-                  "c_nationkey")
-            .join(broadcast_if_small(region.select(F.col("r_regionkey").alias("n_regionkey"), "r_name")), "n_regionkey"))
-    lines = lineitem.select("l_orderkey", "l_partkey", "l_quantity", "l_extendedprice", "l_discount").join(
-        part.select(F.col("p_partkey").alias("l_partkey"), "p_type", "p_brand", "p_retailprice"), "l_partkey")
-    net = F.col("l_extendedprice").cast("decimal(18,2)") * (1 - F.col("l_discount").cast("decimal(4,2)"))
-    cost = F.col("l_quantity").cast("decimal(18,2)") * F.col("p_retailprice").cast("decimal(18,2)") * F.lit(
-        cost_share).cast("decimal(4,2)")
-    return lines.join(dims, F.col("l_orderkey") == F.col("o_orderkey")).select(
-        *DIMENSIONS.values(), net.alias("sales"), (net - cost).alias("profit"),
-        F.col("l_quantity").cast("decimal(18,2)").alias("quantity"))
+DIMENSIONS = {"category": "category", "sub_category": "sub_category", "segment": "segment", "region": "region", "city": "city"}
 
 
 def profitability(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -63,5 +37,5 @@ def profitability(lines: DataFrame, k: int = 10) -> DataFrame:
 
 
 def retail_profitability_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = {n: read_table(spark, source_dir, n) for n in ["lineitem", "orders", "customer", "part", "nation", "region"]}
-    return profitability(sales_lines(t["lineitem"], t["orders"], t["customer"], t["part"], t["nation"], t["region"]))
+    """Profitability of the landed order lines; lines landed twice with equal content count once."""
+    return profitability(read_extract(spark, source_dir, "retail/", RETAIL_SALES).distinct())
