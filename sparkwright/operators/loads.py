@@ -5,21 +5,28 @@ change-only satellites. Each returns the next table contents as a DataFrame; wri
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkwright.operators.joins import broadcast_if_small
-
 NULL_MARK = "\\N"
 KEY_SEPARATOR = "\u001f"
 
 
+def without_keys(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` whose key does not occur in ``other``; NULL keys equal each other."""
+    taken = other.select(*[F.col(k).alias(f"_taken_{k}") for k in keys]).distinct()
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_taken_{k}")) for k in keys])
+    return rows.join(taken, same, "left_anti")
+
+
 def insert_new(existing: DataFrame | None, batch: DataFrame, keys: list[str]) -> DataFrame:
     """First write wins: batch rows whose key is absent from ``existing`` (one per key) are appended."""
     first = batch.dropDuplicates(keys)
     if existing is None:
         return first
-    return existing.unionByName(first.join(existing.select(*keys), keys, "left_anti"))
+    return existing.unionByName(without_keys(first, existing, keys))
 
 
 def upsert(existing: DataFrame | None, batch: DataFrame, keys: list[str], order_by: list[str] | None = None
@@ -32,15 +39,14 @@ def upsert(existing: DataFrame | None, batch: DataFrame, keys: list[str], order_
             *[F.col(f"_p._v_{c}").alias(c) for c in batch.columns])
     if existing is None:
         return latest
-    return existing.join(latest.select(*keys), keys, "left_anti").unionByName(latest)
+    return without_keys(existing, latest, keys).unionByName(latest)
 
 
-def replace_periods(existing: DataFrame | None, batch: DataFrame, period_col: str, periods: DataFrame) -> DataFrame:
+def replace_periods(existing: DataFrame | None, batch: DataFrame, period: list[str], periods: DataFrame) -> DataFrame:
     """Every period listed in ``periods`` is cleared and refilled from ``batch``, even when empty."""
     if existing is None:
         return batch
-    kept = existing.join(broadcast_if_small(periods.select(period_col).distinct()), period_col, "left_anti")
-    return kept.unionByName(batch)
+    return without_keys(existing, periods, period).unionByName(batch)
 
 
 def business_key(*cols: Column | str) -> Column:
@@ -55,27 +61,16 @@ def hash_diff(*cols: str) -> Column:
     return F.sha2(business_key(*cols), 256)
 
 
-def load_satellite(existing: DataFrame | None, batch: DataFrame, keys: list[str], order_by: list[str],
-                   keep_events: bool = False) -> DataFrame:
-    """Append batch rows whose ``hashdiff`` differs from the row before them for the same key.
+def load_satellite(existing: DataFrame | None, batch: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
+    """Stored versions plus the batch rows whose ``hashdiff`` differs from the row before them.
 
-    The stored latest row of each key seeds the comparison, so replaying a batch adds
-    nothing. Event satellites (``keep_events``) keep every distinct row instead. The
-    window is per key and holds that key's versions only.
+    Rows of a key are ordered by ``order_by``, which the satellite keeps, so a value that
+    returns (A, B, A) gives three versions, late rows find their place and a replayed batch
+    adds nothing. The window holds the versions of one key.
     """
-    if keep_events:
-        return insert_new(existing, batch, keys + order_by)
-    cols = batch.columns
-    rows = batch.withColumn("_batch", F.lit(1))
-    if existing is not None:
-        prior = existing.withColumn("_batch", F.lit(0))
-        rows = prior.unionByName(rows, allowMissingColumns=True)
-    w = Window.partitionBy(*keys).orderBy("_batch", *order_by)
-    flagged = rows.withColumn("_prev", F.lag("hashdiff").over(w))
-    kept = flagged.where((F.col("_batch") == 1) & ~F.col("_prev").eqNullSafe(F.col("hashdiff"))).select(*cols)
-    if existing is None:
-        return kept
-    return existing.unionByName(kept, allowMissingColumns=True)
+    rows = batch if existing is None else existing.unionByName(without_keys(batch, existing, keys + order_by))
+    before = F.lag("hashdiff").over(Window.partitionBy(*keys).orderBy(*order_by, "hashdiff"))
+    return rows.withColumn("_before", before).where(~F.col("_before").eqNullSafe(F.col("hashdiff"))).drop("_before")
 
 
 def replace_partition(batch: DataFrame, table_path: str, column: str, value) -> None:

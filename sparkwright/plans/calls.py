@@ -14,7 +14,9 @@ from pyspark.sql import types as T
 
 from sparkwright.functions.text import flag_as_int, parse_flag
 from sparkwright.functions.time import date_key, day_name, month_name, timestamp_from_keys, week_start_sunday
+from sparkwright.operators.joins import broadcast_if_small
 from sparkwright.operators.ranking import dense_ids
+from sparkwright.operators.stored import publish
 from sparkwright.session import job_folder
 from sparkwright.sources.tables import read_table
 
@@ -158,27 +160,13 @@ def time_dimension(spark: SparkSession, key_style: str = "hhmmss") -> DataFrame:
     )
 
 
-def call_fact(calls: DataFrame, dictionaries: DataFrame) -> DataFrame:
-    """Fact rows: date and time keys, dictionary ids, 0 for missing durations, 1/0 flags."""
-
-    def ids(name):
-        return dictionaries.where(F.col("dictionary") == name).select(
-            F.col("name").alias(name), F.col("id").alias(f"{name}_id"))
-
-    joined = (
-        calls.join(ids("operator"), "operator", "left")
-        .join(ids("caller_name"), "caller_name", "left")
-        .join(ids("ad_channel"), "ad_channel", "left")
-    )
-    return joined.select(
+def call_measures(calls: DataFrame) -> DataFrame:
+    """Calls with date and time keys, 0 for missing durations and 1/0 flags: the fact without dictionary ids."""
+    return calls.select(
         "raw_id",
         date_key(F.col("call_date")).alias("date_id"),
         F.regexp_replace(F.col("call_time"), ":", "").cast("int").alias("time_id"),
-        "caller_number",
-        "receiver_number",
-        "operator_id",
-        "caller_name_id",
-        "ad_channel_id",
+        "caller_number", "receiver_number", "operator", "caller_name",
         F.col("ad_channel").alias("ad_channel_name"),
         F.coalesce(F.col("call_duration"), F.lit(0)).alias("call_duration"),
         flag_as_int(F.col("call_answered")).alias("call_answered"),
@@ -188,6 +176,21 @@ def call_fact(calls: DataFrame, dictionaries: DataFrame) -> DataFrame:
     )
 
 
+def call_fact(calls: DataFrame, dictionaries: DataFrame) -> DataFrame:
+    """Fact rows: the call measures with the ids of operator, caller name and ad channel."""
+
+    def ids(dictionary: str, column: str) -> DataFrame:
+        return broadcast_if_small(dictionaries.where(F.col("dictionary") == dictionary).select(
+            F.col("name").alias(column), F.col("id").alias(f"{dictionary}_id")))
+
+    return (call_measures(calls)
+            .join(ids("operator", "operator"), "operator", "left")
+            .join(ids("caller_name", "caller_name"), "caller_name", "left")
+            .join(ids("ad_channel", "ad_channel_name"), "ad_channel_name", "left")
+            .select("raw_id", "date_id", "time_id", "caller_number", "receiver_number", "operator_id", "caller_name_id", "ad_channel_id",
+                    "ad_channel_name", "call_duration", "call_answered", "call_result", "outgoing_call", "outgoing_call_duration"))
+
+
 def _fact_with_time(fact: DataFrame) -> DataFrame:
     return fact.withColumn("call_ts", timestamp_from_keys(F.col("date_id"), F.col("time_id")))
 
@@ -203,42 +206,38 @@ def _pct_change(current: Column, previous: Column) -> Column:
     return F.round(F.try_divide((current - previous) * 100.0, previous.cast("double")), 2)
 
 
+# Grain of each period mart and the shift back to the period it is compared with.
 PERIOD_MARTS = [("hour", "1 day"), ("hour", "7 days"), ("day", "7 days"), ("week", "7 days"), ("month", "1 month")]
 
 
-def period_comparison(fact: DataFrame, as_of=None, grain: str = "hour", offset: str = "1 day") -> DataFrame:
-    """Calls in the grain interval holding ``as_of`` against the interval ``offset`` earlier."""
-    now = F.col("as_of")
-    if grain == "week":
-        start = week_start_sunday(F.to_date(now)).cast("timestamp_ntz")
-    else:
-        start = F.date_trunc(grain, now).cast("timestamp_ntz")
-    step = F.expr(f"INTERVAL 1 {grain.upper()}") if grain != "week" else F.expr("INTERVAL 7 DAYS")
-    if offset.strip().endswith("month") or offset.strip().endswith("months"):
-        months = int(offset.split()[0])
-        prev = F.add_months(start, -months).cast("timestamp_ntz")
-        prev_end = F.add_months(start + step, -months).cast("timestamp_ntz") if grain == "month" else prev + step
-    else:
-        shift = F.expr(f"INTERVAL {offset}")
-        prev = start - shift
-        prev_end = prev + step
-    bounds = _as_of_frame(fact, as_of).select(
-        start.alias("period_start"), (start + step).alias("period_end"),
-        prev.alias("prev_start"), prev_end.alias("prev_end"))
-    calls = _fact_with_time(fact).select("call_ts").crossJoin(F.broadcast(bounds))
-    ts = F.col("call_ts")
-    current = F.count_if((ts >= F.col("period_start")) & (ts < F.col("period_end")))
-    previous = F.count_if((ts >= F.col("prev_start")) & (ts < F.col("prev_end")))
-    counts = calls.groupBy("period_start").agg(current.alias("current_count"), previous.alias("previous_count"))
-    empty_safe = bounds.select("period_start").join(counts, "period_start", "left")
-    cur = F.coalesce(F.col("current_count"), F.lit(0)).cast("bigint")
-    prv = F.coalesce(F.col("previous_count"), F.lit(0)).cast("bigint")
-    return empty_safe.select(
-        F.col("period_start").cast("timestamp").alias("period_start"),
-        cur.alias("current_count"),
-        prv.alias("previous_count"),
-        _pct_change(cur, prv).alias("change_pct"),
-    )
+def _period_start(grain: str, time: Column) -> Column:
+    """Start of the interval holding ``time``; weeks start on Sunday."""
+    start = week_start_sunday(F.to_date(time)) if grain == "week" else F.date_trunc(grain, time)
+    return start.cast("timestamp_ntz")
+
+
+def period_comparison(fact: DataFrame, as_of=None, marts: list[tuple[str, str]] = PERIOD_MARTS) -> DataFrame:
+    """Calls in the period holding ``as_of`` against the period ``shift`` earlier: one row per mart.
+
+    All marts are counted in one pass over the fact and always have a row.
+    """
+    periods = []
+    for grain, shift in marts:
+        start = _period_start(grain, F.col("as_of"))
+        back, length = F.expr(f"INTERVAL {shift}"), F.expr(f"INTERVAL 1 {grain}")
+        periods.append(F.struct(F.lit(grain).alias("grain"), F.lit(shift).alias("shift"), start.alias("start"), (start + length).alias("end"),
+                                (start - back).alias("previous_start"), (start - back + length).alias("previous_end")))
+    bounds = _as_of_frame(fact, as_of).select(*[p.alias(f"p{i}") for i, p in enumerate(periods)])
+    time = F.col("call_ts")
+    counts = []
+    for i in range(len(marts)):
+        counts += [F.count_if((time >= F.col(f"p{i}.start")) & (time < F.col(f"p{i}.end"))).alias(f"current{i}"),
+                   F.count_if((time >= F.col(f"p{i}.previous_start")) & (time < F.col(f"p{i}.previous_end"))).alias(f"previous{i}")]
+    counted = _fact_with_time(fact).select("call_ts").crossJoin(F.broadcast(bounds)).agg(*counts)
+    rows = F.array(*[F.struct(f"p{i}.grain", f"p{i}.shift", F.col(f"p{i}.start").cast("timestamp").alias("period_start"),
+                              F.col(f"current{i}").alias("current_count"), F.col(f"previous{i}").alias("previous_count"),
+                              _pct_change(F.col(f"current{i}"), F.col(f"previous{i}")).alias("change_pct")) for i in range(len(marts))])
+    return bounds.crossJoin(F.broadcast(counted)).select(F.inline(rows))
 
 
 def monthly_counts(fact: DataFrame, as_of=None) -> DataFrame:
@@ -359,25 +358,29 @@ def call_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return call_fact(calls, call_dictionaries(calls))
 
 
-def calls_period_comparison_job(spark: SparkSession, source_dir: str, as_of=None, grain: str = "hour",
-                                offset: str = "1 day") -> DataFrame:
-    return period_comparison(call_fact_job(spark, source_dir), as_of, grain, offset)
+def _measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return call_measures(parse_calls(_raw(spark, source_dir)))
+
+
+def calls_period_comparison_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """The five period marts, published as one stored table."""
+    return publish(period_comparison(_measures(spark, source_dir), as_of), job_folder(spark, source_dir, "calls_period_comparison"))
 
 
 def calls_monthly_counts_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return monthly_counts(call_fact_job(spark, source_dir), as_of)
+    return monthly_counts(_measures(spark, source_dir), as_of)
 
 
 def calls_year_over_year_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return year_over_year(call_fact_job(spark, source_dir), as_of)
+    return year_over_year(_measures(spark, source_dir), as_of)
 
 
 def missed_calls_and_callbacks_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return missed_and_callbacks(call_fact_job(spark, source_dir), as_of)
+    return missed_and_callbacks(_measures(spark, source_dir), as_of)
 
 
 def daily_bookings_comparison_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return daily_bookings_comparison(call_fact_job(spark, source_dir), as_of)
+    return daily_bookings_comparison(_measures(spark, source_dir), as_of)
 
 
 def approx_call_duration_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -512,11 +515,17 @@ FROM cur LEFT JOIN prev ON day(cur.day) = prev.dom
 """
 
 CALLS_PERIOD_COMPARISON_SQL = f"""
-WITH f AS ({_FACT_TIMES_SQL}), a AS (SELECT date_trunc('hour', max(ts)) AS s FROM f),
-c AS (SELECT a.s, count(*) FILTER (WHERE ts >= a.s AND ts < a.s + INTERVAL 1 HOUR) AS cur,
-             count(*) FILTER (WHERE ts >= a.s - INTERVAL 1 DAY AND ts < a.s - INTERVAL 1 DAY + INTERVAL 1 HOUR) AS prev
-      FROM f, a GROUP BY a.s)
-SELECT s AS period_start, cur AS current_count, prev AS previous_count,
+WITH f AS ({_FACT_TIMES_SQL}), a AS (SELECT max(ts) AS t FROM f),
+m(grain, shift, s, len, back) AS (
+  SELECT 'hour', '1 day', date_trunc('hour', t), INTERVAL 1 HOUR, INTERVAL 1 DAY FROM a
+  UNION ALL SELECT 'hour', '7 days', date_trunc('hour', t), INTERVAL 1 HOUR, INTERVAL 7 DAY FROM a
+  UNION ALL SELECT 'day', '7 days', date_trunc('day', t), INTERVAL 1 DAY, INTERVAL 7 DAY FROM a
+  UNION ALL SELECT 'week', '7 days', date_trunc('week', t + INTERVAL 1 DAY) - INTERVAL 1 DAY, INTERVAL 7 DAY, INTERVAL 7 DAY FROM a
+  UNION ALL SELECT 'month', '1 month', date_trunc('month', t), INTERVAL 1 MONTH, INTERVAL 1 MONTH FROM a),
+c AS (SELECT grain, shift, s, count(*) FILTER (WHERE ts >= s AND ts < s + len) AS cur,
+             count(*) FILTER (WHERE ts >= s - back AND ts < s - back + len) AS prev
+      FROM f, m GROUP BY ALL)
+SELECT grain, shift, CAST(s AS TIMESTAMP) AS period_start, cur AS current_count, prev AS previous_count,
        CASE WHEN prev = 0 THEN NULL ELSE round(100.0 * (cur - prev) / prev, 2) END AS change_pct FROM c
 """
 

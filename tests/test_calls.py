@@ -45,10 +45,13 @@ def test_period_comparison_counts(spark):
     # made-up fact rows for the test: two calls this hour, one the same hour a day earlier
     rows = [(1, 20230105, 101500), (2, 20230105, 105959), (3, 20230104, 100000), (4, 20230104, 110000)]
     fact = spark.createDataFrame(rows, "raw_id long, date_id int, time_id int")
-    out = calls.period_comparison(fact, "2023-01-05 10:30:00", "hour", "1 day").collect()[0]
-    assert (out.current_count, out.previous_count, out.change_pct) == (2, 1, 100.0)
-    week = calls.period_comparison(fact, "2023-01-05 10:30:00", "week", "7 days").collect()[0]
-    assert str(week.period_start) == "2023-01-01 00:00:00"
+    got = {(r.grain, r["shift"]): r for r in calls.period_comparison(fact, "2023-01-05 10:30:00").collect()}
+    assert len(got) == 5
+    hour = got["hour", "1 day"]
+    assert (hour.current_count, hour.previous_count, hour.change_pct) == (2, 1, 100.0)
+    assert str(got["week", "7 days"].period_start) == "2023-01-01 00:00:00" and got["month", "1 month"].current_count == 4
+    empty = calls.period_comparison(fact.limit(0)).collect()
+    assert len(empty) == 5 and all(r.current_count == r.previous_count == 0 for r in empty)
 
 
 def test_mark_processed(spark):
