@@ -28,7 +28,8 @@ CALL_ARRAY = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in
 DICTIONARY_STARTS = {"operator": 0, "caller_name": 9, "ad_channel": 19}
 
 
-def _on_day(ts: Column, day) -> Column:
+def loaded_on(ts: Column, day) -> Column:
+    """Whether ``ts`` lies on ``day``; always true without one."""
     if day is None:
         return F.lit(True)
     start = F.lit(str(day)).cast("date")
@@ -44,7 +45,7 @@ def _with_parsed(raw: DataFrame) -> DataFrame:
 
 def parse_calls(raw: DataFrame, day=None) -> DataFrame:
     """Typed call rows of raw batches loaded on ``day`` (all days when None)."""
-    batches = _with_parsed(raw.where(_on_day(F.col("load_timestamp"), day)))
+    batches = _with_parsed(raw.where(loaded_on(F.col("load_timestamp"), day)))
     calls = batches.where("_good").select(F.col("id").alias("raw_id"), F.inline("_calls"))
     ts = F.try_to_timestamp(F.col("datetime"), F.lit("yyyy-MM-dd HH:mm:ss"))
     return calls.select(
@@ -63,7 +64,7 @@ def parse_calls(raw: DataFrame, day=None) -> DataFrame:
 
 def quarantine_batches(raw: DataFrame, day=None) -> DataFrame:
     """Raw batches of ``day`` whose payload is not a JSON array of objects."""
-    batches = _with_parsed(raw.where(_on_day(F.col("load_timestamp"), day)))
+    batches = _with_parsed(raw.where(loaded_on(F.col("load_timestamp"), day)))
     return batches.where(~F.col("_good")).drop("_calls", "_good")
 
 

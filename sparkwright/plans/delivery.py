@@ -47,13 +47,6 @@ def incremental_documents(order_docs: DataFrame, collection: str, since: tuple |
     return staged.select("object_id", "object_value", F.col("update_ts").cast("timestamp")), cursor
 
 
-def upsert(target: DataFrame | None, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Target rows replaced by batch rows of the same key; other rows kept (last write wins)."""
-    if target is None:
-        return batch
-    return target.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-
-
 def outbox_batch(outbox: DataFrame, last_id: int | None = None, limit: int | None = None):
     """Outbox rows with id above ``last_id`` in id order (the ``limit`` smallest), and the next cursor."""
     rows = outbox if last_id is None else outbox.where(F.col("id") > F.lit(last_id))
@@ -267,6 +260,52 @@ def constraint_check(order_docs: DataFrame, api_pages: DataFrame, outbox: DataFr
         "rule", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("violations"))
 
 
+def source_reconciliation(order_docs: DataFrame, outbox: DataFrame, api_pages: DataFrame) -> DataFrame:
+    """Closed orders per day as the order system, the loyalty outbox and the delivery API know them.
+
+    Every order id counts once per source. Its day is that of the closed order, else of the
+    bonus event, else of the delivery; a day is ``ok`` when all its ids are in all three
+    sources with equal amounts. Ids without any day are left out.
+    """
+    money = "decimal(24,2)"
+    no_money = F.lit(None).cast(money)
+
+    def entry(source: str, key: Column, day: Column, cost: Column = no_money, payment: Column = no_money) -> list[Column]:
+        return [key.alias("order_id"), F.lit(source).alias("source"), F.to_date(day).alias("day"), cost.cast(money).alias("cost"),
+                payment.cast(money).alias("payment")]
+
+    doc = F.col("doc")
+    staged, _ = incremental_documents(order_docs, "orders")
+    orders = parse(staged, ORDER_DOC).where(doc["final_status"] == "CLOSED").select(*entry(
+        "orders", F.col("object_id"), text_ts(doc["date"]), doc["cost"].try_cast(money), doc["payment"].try_cast(money)))
+    events = outbox.where(F.col("event_type") == "bonus_transaction").select("id", F.from_json("event_value", BONUS_TRANSACTION).alias("e"))
+    events = latest_per_key(events.select("id", "e.*").where(F.col("order_id").isNotNull()), ["order_id"], ["id"], ["order_date", "product_payments"])
+    spent = F.aggregate(F.coalesce("product_payments", F.array()), F.lit(0).cast(money),
+                        lambda total, p: (total + F.coalesce(p["product_cost"].try_cast(money), F.lit(0))).cast(money))
+    bonus = events.select(*entry("bonus", F.col("order_id"), text_ts(F.col("order_date")), spent))
+    delivered = latest_per_key(deliveries_dimension(api_pages, with_order_ts=True).where(F.col("order_id").isNotNull()), ["order_id"], ["delivery_id"],
+                               ["order_ts", "sum"])
+    delivery = delivered.select(*entry("delivery", F.col("order_id"), F.col("order_ts"), payment=F.col("sum")))
+
+    def of(source: str, column: str) -> Column:
+        return F.max(F.when(F.col("source") == source, F.col(column)))
+
+    def amount(source: str, column: str) -> Column:
+        return F.coalesce(of(source, column), F.lit(0).cast(money))
+
+    ids = orders.unionByName(bonus).unionByName(delivery).groupBy("order_id").agg(
+        F.coalesce(of("orders", "day"), of("bonus", "day"), of("delivery", "day")).alias("day"),
+        *[F.count_if(F.col("source") == s).alias(f"in_{s}") for s in ("orders", "bonus", "delivery")],
+        amount("orders", "cost").alias("order_cost"), amount("bonus", "cost").alias("bonus_cost"),
+        amount("orders", "payment").alias("order_payment"), amount("delivery", "payment").alias("delivery_sum"))
+    missing = F.col("in_orders") + F.col("in_bonus") + F.col("in_delivery") < 3
+    equal = (F.col("order_cost") == F.col("bonus_cost")) & (F.col("order_payment") == F.col("delivery_sum"))
+    return ids.where(F.col("day").isNotNull()).groupBy("day").agg(
+        F.sum("in_orders").alias("orders"), F.sum("in_bonus").alias("bonus_orders"), F.sum("in_delivery").alias("deliveries"),
+        F.count_if(missing).alias("unmatched"), *[F.sum(c).cast(money).alias(c) for c in ("order_cost", "bonus_cost", "order_payment", "delivery_sum")],
+        (F.count_if(missing | ~equal) == 0).alias("ok"))
+
+
 def settlement_report(order_docs: DataFrame, outbox: DataFrame, day=None) -> DataFrame:
     """Per restaurant and day over CLOSED orders: counts, sums, 25% fee and reward, exact decimals."""
     return settlement_from_tables(orders_fact(order_docs), resolved_sales(outbox, order_docs),
@@ -385,6 +424,10 @@ def bonus_outbox_extract_job(spark: SparkSession, source_dir: str, last_id: int
     return outbox_batch(_t(spark, source_dir, "bonus_outbox"), last_id, limit)[0]
 
 
+def delivery_source_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return source_reconciliation(*[_t(spark, source_dir, name) for name in ("order_docs", "bonus_outbox", "api_pages")])
+
+
 def api_pages_staging_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_delivery_pages(_t(spark, source_dir, "api_pages"))
 

@@ -9,6 +9,7 @@ so the edit-distance work grows with distinct names, not with payloads.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from pyspark.sql import types as T
 from sparkwright.functions.geo import MAX_BROADCAST_CENTRES, comma_decimal
 from sparkwright.operators.dedup import latest_per_key
 from sparkwright.operators.joins import broadcast_if_small
+from sparkwright.operators.loads import upsert
+from sparkwright.operators.stored import publish, read_stored
 from sparkwright.session import job_folder
 from sparkwright.sources.tables import read_table
 
@@ -48,6 +51,19 @@ CLOUD_BANDS = [(0, "Clear"), (25, "Partly Cloudy"), (75, "Cloudy"), (100, "Overc
 
 KELVIN = 273.15
 
+OBSERVATION_KEYS = ["id_city", "time"]
+DAILY_KEYS = ["id_city", "date"]
+
+# Measure tables and their columns, from current observations and from point forecasts.
+OBSERVATION_TABLES = {"weather_temp": ["temp_c"], "weather_hum": ["humidity"], "weather_wind": ["wind_kph"],
+                      "weather_winddir": ["wind_direction"], "weather_cloud": ["cloud"]}
+FORECAST_TABLES = {
+    "forecast_temp": ["temp"], "forecast_dewpoint": ["dewpoint"],
+    "forecast_precip": ["past3hprecip", "past3hsnowprecip", "past3hconvprecip"], "forecast_wind": ["wind_u", "wind_v"],
+    "forecast_gust": ["gust"], "forecast_ptype": ["ptype"], "forecast_clouds": ["lclouds", "mclouds", "hclouds"],
+    "forecast_rh": ["rh"], "forecast_pressure": ["pressure"],
+}
+
 
 def _cities(cities: DataFrame) -> DataFrame:
     return cities.select(F.col("id").cast("int").alias("id_city"), "city", comma_decimal(F.col("lat")).alias("clat"),
@@ -188,6 +204,29 @@ def forecast_daily(points: DataFrame) -> DataFrame:
         "max_ptype", _half_away(F.col("cl"), 2).alias("avg_clouds"), "min_wind", "max_wind", "noon_direction")
 
 
+def split_measures(observed: DataFrame, points: DataFrame, folder: str) -> DataFrame:
+    """Upsert readings into one stored table per kind of measure under ``folder``; returns all their contents.
+
+    ``observed`` has id_city, time and the observed measures, ``points`` id_city, timestamp and
+    the forecast ones. Readings are staged first and the staging tables emptied only after every
+    measure table is published, so a load that dies is completed by the next one.
+    """
+    spark = observed.sparkSession
+    contents = []
+    stages = [("staged_observations", observed, OBSERVATION_TABLES), ("staged_forecasts", points.withColumnRenamed("timestamp", "time"), FORECAST_TABLES)]
+    for staging, readings, tables in stages:
+        staged = publish(upsert(read_stored(spark, f"{folder}/{staging}"), readings, OBSERVATION_KEYS), f"{folder}/{staging}")
+        for name, measures in tables.items():
+            rows = staged.select(F.col("id_city").cast("int").alias("id_city"), F.col("time").cast("timestamp").alias("time"),
+                                 *[F.col(m).cast("double").alias(m) for m in measures])
+            stored = publish(upsert(read_stored(spark, f"{folder}/{name}"), rows, OBSERVATION_KEYS), f"{folder}/{name}")
+            values = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures]))
+            contents.append(stored.select(F.lit(name).alias("table_name"), "id_city", "time", values))
+    for staging, readings, _ in stages:
+        publish(readings.limit(0), f"{folder}/{staging}")
+    return reduce(DataFrame.unionByName, contents)
+
+
 def widen_points(payloads: DataFrame, cities: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Point rows with one column per measure array the payloads carry, appended to ``existing``.
 
@@ -254,6 +293,11 @@ def point_forecast_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return point_rows(*_inputs(spark, source_dir)).select("id_city", "timestamp", *POINT_MEASURES)
 
 
+def weather_measure_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    payloads, cities = _inputs(spark, source_dir)
+    return split_measures(observations(payloads, cities), point_rows(payloads, cities), job_folder(spark, source_dir, "weather_measures"))
+
+
 def weather_daily_job(spark: SparkSession, source_dir: str, day=None) -> DataFrame:
     return weather_daily(observations(*_inputs(spark, source_dir)), day)
 
