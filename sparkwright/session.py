@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +15,10 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Larger generated methods are never JIT-compiled by HotSpot; per-operator code is faster then.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# Generated methods above 8000 bytes of bytecode are never JIT-compiled by HotSpot, so a
-# stage whose generated method is larger runs interpreted; falling back to per-operator
-# code for such stages is faster.
-JIT_METHOD_LIMIT = "8000"
-
-
 def build_session(app_name: str = "sparkwright", master: str | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with UTC time, AQE and skew-join handling on."""
@@ -38,12 +34,6 @@ def build_session(app_name: str = "sparkwright", master: str | None = None,
     return builder.getOrCreate()
 
 
-def apply_session_defaults(spark: SparkSession) -> None:
-    """Use the JIT-sized codegen method limit unless the session already chose one."""
-    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", "65535") == "65535":
-        spark.conf.set("spark.sql.codegen.hugeMethodLimit", JIT_METHOD_LIMIT)
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, taken from the session.
 
@@ -63,6 +53,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def stream_root(spark: SparkSession) -> str:
+    """Folder of stream checkpoints: the configured shared folder, the same in every session.
+
+    Spark's own checkpoint folder has a new name in each session, so a stream kept there
+    could not resume. A local session without the setting starts anew each time.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return (configured or checkpoint_dir(spark)).rstrip("/")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder so later stages read fixed data."""
     checkpoint_dir(df.sparkSession)
@@ -74,7 +74,10 @@ def warehouse_dir(spark: SparkSession) -> str:
     root = spark.conf.get("sparkwright.warehouse.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    root = root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") and root.startswith("file:") and not spark.conf.get("sparkwright.warehouse.dir", None):
+        warnings.warn(f"tables are written to {root}; set sparkwright.warehouse.dir if executors do not share it", stacklevel=2)
+    return root
 
 
 def job_folder(spark: SparkSession, source_dir: str, name: str) -> str:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkwright.session import apply_session_defaults
-
 
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -13,5 +11,4 @@ def table_path(source_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of ``source_dir``; column pruning and filters reach the scan."""
-    apply_session_defaults(spark)
     return spark.read.parquet(table_path(source_dir, name))

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from sparkwright.operators.dedup import latest_per_key
 from sparkwright.sources.streams import topic_stream
 from sparkwright.sources.tables import read_table
-from sparkwright.streaming.runner import run_available, stream_paths, write_batch
+from sparkwright.streaming.runner import run_available, stream_paths, write_batch, written_before
 
 CAMPAIGN_TOPIC = "adv_campaigns"
 CAMPAIGN = T.StructType([T.StructField(f, T.StringType()) for f in [
@@ -29,55 +29,55 @@ def campaigns(records: DataFrame) -> DataFrame:
         "timestamp", "partition", "offset", "c.*")
 
 
-def notifications(records: DataFrame, subscribers: DataFrame, now: Column | None = None,
-                  dedup_delay: str | None = None) -> DataFrame:
-    """Active campaigns (start <= now <= end), first per campaign, one row per distinct subscriber.
+KEYS = ["restaurant_id", "adv_campaign_id"]
 
-    ``now`` defaults to each micro-batch's time in epoch seconds. With ``dedup_delay``
-    the first-record state expires after that watermark delay; without it the state
-    keeps one key per campaign.
-    """
+
+def active_campaigns(records: DataFrame, now: Column | None = None) -> DataFrame:
+    """Campaign records with start <= now <= end; ``now`` defaults to the micro-batch's time in epoch seconds."""
     now = now if now is not None else F.unix_timestamp(F.current_timestamp())
-    active = campaigns(records).withColumn("trigger_datetime_created", now.cast("bigint")).where(
-        (F.col("adv_campaign_datetime_start") <= F.col("trigger_datetime_created"))
-        & (F.col("trigger_datetime_created") <= F.col("adv_campaign_datetime_end")))
-    keys = ["restaurant_id", "adv_campaign_id"]
-    if not records.isStreaming:
-        values = [c for c in active.columns if c not in keys + ["timestamp", "partition", "offset"]]
-        first = latest_per_key(active, keys, ["timestamp", "partition", "offset"], values, earliest=True)
-    elif dedup_delay:
-        first = active.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(keys)
-    else:
-        first = active.dropDuplicates(keys)
-    clients = subscribers.select("restaurant_id", "client_id").distinct()
-    return first.join(clients, "restaurant_id").select(*OUTPUT_FIELDS)
+    return campaigns(records).withColumn("trigger_datetime_created", now.cast("bigint")).where(
+        F.col("trigger_datetime_created").between(F.col("adv_campaign_datetime_start"), F.col("adv_campaign_datetime_end")))
+
 
+def notifications(active: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """One row per campaign (its first record) and distinct subscriber of its restaurant."""
+    values = [c for c in active.columns if c not in [*KEYS, "timestamp", "partition", "offset"]]
+    first = latest_per_key(active, KEYS, ["timestamp", "partition", "offset"], values, earliest=True)
+    return first.join(subscribers.select("restaurant_id", "client_id").distinct(), "restaurant_id").select(*OUTPUT_FIELDS)
 
-def fan_out(batch: DataFrame, batch_id: int, table: str, topic_dir: str, kafka: dict | None = None) -> None:
-    """Write one micro-batch to the table (NULL feedback) and as JSON records to the output topic."""
-    batch.persist()
-    write_batch(batch.withColumn("feedback", F.lit(None).cast("string")), table, batch_id)
-    payload = batch.select(F.col("client_id").alias("key"), F.to_json(F.struct(*OUTPUT_FIELDS)).alias("value"))
+
+def fan_out(active: DataFrame, batch_id: int, subscribers: DataFrame, sink: str, kafka: dict | None = None) -> None:
+    """Notify subscribers of a micro-batch's new campaigns: a table (NULL feedback) and an output topic.
+
+    Campaigns that earlier batches announced are left out. Their keys are written last, so a
+    batch that dies on the way is done again as a whole.
+    """
+    spark = active.sparkSession
+    announced = written_before(spark, f"{sink}/announced", batch_id, "restaurant_id string, adv_campaign_id string")
+    fresh = active.join(announced, KEYS, "left_anti").persist()
+    rows = notifications(fresh, subscribers).persist()
+    write_batch(rows.withColumn("feedback", F.lit(None).cast("string")), f"{sink}/table", batch_id)
+    payload = rows.select(F.col("client_id").alias("key"), F.to_json(F.struct(*OUTPUT_FIELDS)).alias("value"))
     if kafka:
         payload.write.format("kafka").options(**kafka).save()
     else:
-        write_batch(payload, topic_dir, batch_id, fmt="json")
-    batch.unpersist()
+        write_batch(payload, f"{sink}/topic", batch_id, fmt="json")
+    write_batch(fresh.select(*KEYS).distinct(), f"{sink}/announced", batch_id)
+    rows.unpersist()
+    fresh.unpersist()
 
 
 def run_notifications(spark: SparkSession, source_dir: str, now: int | None = None,
                       kafka_in: dict | None = None, kafka_out: dict | None = None) -> DataFrame:
     """Run the notification stream over everything available and return the table it wrote."""
     checkpoint, sink = stream_paths(spark, "campaign_notifications", source_dir, str(now))
-    records = topic_stream(spark, source_dir, kafka=kafka_in)
     subscribers = read_table(spark, source_dir, "subscribers")
-    now_col = F.lit(now).cast("bigint") if now is not None else None
-    stream = notifications(records, subscribers, now_col)
+    stream = active_campaigns(topic_stream(spark, source_dir, kafka=kafka_in), F.lit(now).cast("bigint") if now is not None else None)
     query = (stream.writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, bid: fan_out(df, bid, f"{sink}/table", f"{sink}/topic", kafka_out))
+             .foreachBatch(lambda df, bid: fan_out(df, bid, subscribers, sink, kafka_out))
              .trigger(availableNow=True).start())
     run_available(query)
-    schema = T.StructType(stream.schema.fields + [T.StructField("feedback", T.StringType())])
+    schema = notifications(active_campaigns(read_table(spark, source_dir, "topic_records")), subscribers).schema
     try:
         return spark.read.schema(schema).parquet(f"{sink}/table").select(*OUTPUT_FIELDS)
     except Exception as exc:

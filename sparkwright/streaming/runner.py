@@ -5,9 +5,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkwright.session import checkpoint_dir, warehouse_dir
+from sparkwright.session import stream_root, warehouse_dir
 
 
 def job_tag(*parts: str) -> str:
@@ -20,7 +21,7 @@ def stream_paths(spark: SparkSession, name: str, *tag_parts: str) -> tuple[str,
     The sink is named after the checkpoint folder too, so a stream that starts from a
     fresh checkpoint never mixes its batch folders with those of an earlier stream.
     """
-    root = checkpoint_dir(spark).rstrip("/")
+    root = stream_root(spark)
     tag = job_tag(name, root, *tag_parts)
     return f"{root}/streams/{name}/{tag}", f"{warehouse_dir(spark)}/sparkwright/{tag}/{name}"
 
@@ -37,6 +38,24 @@ def read_sink(spark: SparkSession, sink: str, schema=None, fmt: str = "parquet")
     return reader.load(sink).drop("batch_id")
 
 
+def written_before(spark: SparkSession, sink: str, batch_id: int, schema: str) -> DataFrame:
+    """Rows that earlier micro-batches wrote to ``sink``; empty at the start.
+
+    A replayed batch therefore sees what it saw the first time.
+    """
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(sink).where(F.col("batch_id") < batch_id).drop("batch_id")
+
+
+def previous_version(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """The version of a keyed table that the batch before ``batch_id`` wrote; None at the start.
+
+    A missing version is an error: going on without it would lose everything counted so far.
+    """
+    return spark.read.parquet(f"{table}/version={batch_id - 1}") if batch_id else None
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait until the query has processed everything available, then raise its error if any."""
     query.awaitTermination()

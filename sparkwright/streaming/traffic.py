@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.sources.streams import topic_stream
-from sparkwright.streaming.runner import run_available, stream_paths, write_batch
+from sparkwright.streaming.runner import previous_version, run_available, stream_paths, write_batch
 
 SESSION_FIELDS = "CUSTOMER_ID string, PRIVATE_IP string, START_REAL_PORT int, END_REAL_PORT int, " \
                  "START_DATETIME timestamp, END_DATETIME timestamp"
@@ -30,7 +30,8 @@ def sessions(records: DataFrame) -> DataFrame:
 
 def flows(records: DataFrame) -> DataFrame:
     rows = records.where(F.col("topic") == "netflow").select(F.from_csv("value", FLOW_FIELDS, CSV_OPTIONS).alias("f"))
-    return rows.select("f.*").where(F.col("SOURCE_ADDRESS").isNotNull() & F.col("NETFLOW_DATETIME").isNotNull())
+    return rows.select("f.*").where(F.forall(F.array(*[F.col(c).isNotNull() for c in ("SOURCE_ADDRESS", "NETFLOW_DATETIME", "SOURCE_PORT", "IN_BYTES")]),
+                                             lambda present: present))
 
 
 def traffic_per_minute(records: DataFrame, bounded: bool = False, watermark: str | None = WATERMARK) -> DataFrame:
@@ -66,13 +67,7 @@ def _sink_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
     spark = batch.sparkSession
     batch.persist()
     write_batch(batch, f"{sink}/minutes", batch_id)
-    previous = None
-    if batch_id > 0:
-        try:
-            previous = spark.read.parquet(f"{sink}/latest/version={batch_id - 1}")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
+    previous = previous_version(spark, f"{sink}/latest", batch_id)
     merged = batch.select("customer_id", "window_start", "in_bytes")
     if previous is not None:
         merged = previous.unionByName(merged)

@@ -1,3 +1,7 @@
+import os
+import subprocess
+import sys
+
 from pyspark.sql import functions as F
 
 from sparkwright.operators.loads import insert_new
@@ -10,11 +14,11 @@ def _same(a, b):
     return sorted(str(r) for r in a.select(*cols).collect()) == sorted(str(r) for r in b.select(*cols).collect())
 
 
-def test_campaign_stream_equals_batch_and_resumes(spark, sf001):
+def test_campaign_stream_equals_batch(spark, sf001):
     now = campaigns.latest_record_epoch(spark, sf001)
     streamed = campaigns.run_notifications(spark, sf001, now)
-    batch = campaigns.notifications(read_table(spark, sf001, "topic_records"), read_table(spark, sf001, "subscribers"),
-                                    F.lit(now))
+    batch = campaigns.notifications(campaigns.active_campaigns(read_table(spark, sf001, "topic_records"), F.lit(now)),
+                                    read_table(spark, sf001, "subscribers"))
     assert streamed.count() > 0 and _same(streamed, batch)
     again = campaigns.run_notifications(spark, sf001, now)
     assert again.count() == streamed.count()
@@ -24,7 +28,7 @@ def test_order_enrich_stream_equals_batch(spark, sf001):
     sink = orders.run_enrich(spark, sf001)
     streamed = orders.read_enriched(spark, sink)
     users, restaurants = orders.lookups(read_table(spark, sf001, "order_docs"))
-    messages = orders.first_messages(orders.order_messages(read_table(spark, sf001, "topic_records")), False)
+    messages = orders.first_messages(orders.order_messages(read_table(spark, sf001, "topic_records")))
     batch, rejected = orders.enrich(messages, users, restaurants)
     assert streamed.count() > 0 and _same(streamed, batch)
     assert rejected.count() > 0
@@ -114,3 +118,37 @@ def test_counters_sql(spark, sf001):
     from tests.oracle import assert_matches
     assert assert_matches(orders.user_product_counters_job(spark, sf001), sf001, orders.USER_PRODUCT_COUNTERS_SQL)
     assert assert_matches(orders.user_category_counters_job(spark, sf001), sf001, orders.USER_CATEGORY_COUNTERS_SQL)
+
+
+RESUME = """
+import sys
+from sparkwright.session import build_session
+from sparkwright.streaming import campaigns, orders
+source, shared = sys.argv[1:]
+spark = build_session(master="local[2]", shuffle_partitions=2, extra={
+    "spark.checkpoint.dir": shared + "/checkpoints", "spark.sql.warehouse.dir": shared + "/warehouse"})
+rows = campaigns.run_notifications(spark, source, 1683200000)
+sink = orders.run_enrich(spark, source)
+table = spark.read.parquet(sink + "/enriched")
+print("RESULT", rows.count(), rows.distinct().count(), table.count(), table.select("object_id").distinct().count())
+"""
+
+
+def test_streams_resume_in_a_new_session(spark, sf0001, tmp_path):
+    source = str(tmp_path / "source")
+    for name in ("order_docs", "subscribers"):
+        read_table(spark, sf0001, name).write.parquet(f"{source}/{name}.parquet")
+    records = read_table(spark, sf0001, "topic_records")
+    middle = records.agg(F.expr("median(unix_timestamp(timestamp))")).first()[0]
+    late = F.unix_timestamp("timestamp") >= middle
+    counts = []
+    for part in (records.where(~late), records.where(late)):
+        part.coalesce(1).write.mode("append").parquet(f"{source}/topic_records.parquet")
+        run = subprocess.run([sys.executable, "-c", RESUME, source, str(tmp_path / "shared")], capture_output=True, text=True, check=True,
+                             cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+        counts.append([int(n) for n in run.stdout.rpartition("RESULT")[2].split()])
+    active = campaigns.active_campaigns(records, F.lit(1683200000))
+    expected = campaigns.notifications(active, read_table(spark, sf0001, "subscribers")).count()
+    users, restaurants = orders.lookups(read_table(spark, sf0001, "order_docs"))
+    enriched = orders.enrich(orders.first_messages(orders.order_messages(records)), users, restaurants)[0].count()
+    assert counts[0][2] < enriched and counts[1] == [expected, expected, enriched, enriched]
