@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkwright.operators.joins import packed_blocks
+
 EARTH_RADIUS_KM = 6371.0
 
-# Largest centre table that is shipped to every task as one array value.
-MAX_BROADCAST_CENTRES = 100_000
 # Largest centre table compiled into one generated expression.
 UNROLL_CENTRES = 256
 
@@ -34,55 +32,41 @@ def city_centres(cities: DataFrame) -> DataFrame:
                          comma_decimal(F.col("lng")).alias("lon"), "timezone")
 
 
+def _chord(phi: Column, lmb: Column, c_phi: Column, c_lmb: Column, c_cos: Column) -> Column:
+    """The haversine term sin²(Δφ/2) + cos φ1 cos φ2 sin²(Δλ/2), which orders points as their distance does."""
+    s1, s2 = F.sin((c_phi - phi) / 2), F.sin((c_lmb - lmb) / 2)
+    return s1 * s1 + F.cos(phi) * c_cos * s2 * s2
+
+
 def with_nearest(events: DataFrame, centres: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Add ``zone_id``, ``city``, ``timezone`` and ``distance_km`` of each row's nearest centre.
 
-    The events are never shuffled. Up to ``UNROLL_CENTRES`` centres are compiled into
-    plain generated arithmetic: per centre the haversine term sin²(Δφ/2) + cos φ1 cos φ2
-    sin²(Δλ/2), which orders centres exactly as the distance does; the least term picks
-    the centre (first in id order on ties) and only the winner pays for asin and sqrt.
-    Larger centre tables are broadcast as one checked array and scanned with a
-    higher-order function. Equal distances go to the smaller id either way.
+    The events are never shuffled. Up to ``UNROLL_CENTRES`` centres are compiled into plain
+    generated arithmetic; more are scanned as broadcast arrays, one bounded block after
+    another. Both compare the same term, equal ones go to the smaller id, and only the winner
+    pays for asin and sqrt.
     """
-    n = centres.count()
-    if n > MAX_BROADCAST_CENTRES:
-        raise ValueError(f"{n} centres exceed the broadcast bound of {MAX_BROADCAST_CENTRES}")
-    ev_lat, ev_lon = F.col(lat), F.col(lon)
-    if n <= UNROLL_CENTRES:
-        rows = sorted(centres.select("id", "city", "lat", "lon", "timezone").where(
-            F.col("lat").isNotNull() & F.col("lon").isNotNull()).collect(), key=lambda r: r["id"])
-        if not rows:
-            return events.select(*events.columns, F.lit(None).cast("int").alias("zone_id"),
-                                 F.lit(None).cast("string").alias("city"), F.lit(None).cast("string").alias("timezone"),
-                                 F.lit(None).cast("double").alias("distance_km"))
-        phi, lmb = F.radians(ev_lat), F.radians(ev_lon)
-        cos_phi = F.cos(phi)
-        terms = []
-        for i, r in enumerate(rows):
-            c_phi, c_lmb = math.radians(r["lat"]), math.radians(r["lon"])
-            s1 = F.sin((F.lit(c_phi) - phi) / 2)
-            s2 = F.sin((F.lit(c_lmb) - lmb) / 2)
-            terms.append((s1 * s1 + cos_phi * F.lit(math.cos(c_phi)) * s2 * s2).alias(f"_sw_a{i}"))
-        staged = events.select("*", *terms)
-        a = [F.col(f"_sw_a{i}") for i in range(len(rows))]
-        best = F.least(*a) if len(a) > 1 else a[0]
-        pick = None
-        for i, r in enumerate(rows):
-            hit = a[i] == F.col("_sw_best")
-            pick = F.when(hit, F.lit(i)) if pick is None else pick.when(hit, F.lit(i))
-        ids = F.array(*[F.lit(r["id"]).cast("int") for r in rows])
-        cities = F.array(*[F.lit(r["city"]) for r in rows])
-        zones = F.array(*[F.lit(r["timezone"]) for r in rows])
-        chosen = staged.withColumn("_sw_best", best).withColumn("_sw_i", pick)
-        return chosen.select(
-            *events.columns, ids[F.col("_sw_i")].alias("zone_id"), cities[F.col("_sw_i")].alias("city"),
-            zones[F.col("_sw_i")].alias("timezone"),
-            (F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.sqrt(F.col("_sw_best")), F.lit(1.0)))).alias("distance_km"))
-    packed = F.broadcast(centres.agg(F.collect_list(F.struct("id", "city", "lat", "lon", "timezone")).alias("_centres")))
-    best = F.array_min(F.transform(F.col("_centres"), lambda c: F.struct(
-        haversine_km(ev_lat, ev_lon, c["lat"], c["lon"]).alias("d"), c["id"].alias("id"), c["city"].alias("city"),
-        c["timezone"].alias("timezone"))))
-    return events.crossJoin(packed).withColumn("_best", best).select(
-        *events.columns,
-        F.col("_best.id").alias("zone_id"), F.col("_best.city").alias("city"),
-        F.col("_best.timezone").alias("timezone"), F.col("_best.d").alias("distance_km"))
+    places = centres.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        "id", "city", "timezone", F.radians("lat").alias("phi"), F.radians("lon").alias("lmb"), F.cos(F.radians("lat")).alias("cos"))
+    phi, lmb = F.radians(lat), F.radians(lon)
+    few = places.orderBy("id").limit(UNROLL_CENTRES + 1).collect()
+    if not few:
+        best = F.lit(None).cast("struct<term: double, id: int, city: string, timezone: string>")
+        found = events.withColumn("_best", best)
+    elif len(few) <= UNROLL_CENTRES:
+        terms = [_chord(phi, lmb, *[F.lit(r[c]) for c in ("phi", "lmb", "cos")]).alias(f"_term{i}") for i, r in enumerate(few)]
+        least = F.least(*[F.col(f"_term{i}") for i in range(len(few))]) if len(few) > 1 else F.col("_term0")
+        pick = F.coalesce(*[F.when(F.col(f"_term{i}") == F.col("_least"), F.lit(i)) for i in range(len(few))])
+        named = [F.element_at(F.lit([r[c] for r in few]), F.col("_pick") + 1).alias(c) for c in ("id", "city", "timezone")]
+        staged = events.select("*", *terms).withColumn("_least", least).withColumn("_pick", pick)
+        found = staged.select(*events.columns, F.struct(F.col("_least").alias("term"), *named).alias("_best"))
+    else:
+        found = events.withColumn("_best", F.lit(None).cast("struct<term: double, id: int, city: string, timezone: string>"))
+        for block in packed_blocks(places, F.struct(*places.columns)):
+            nearest = F.array_min(F.transform("items", lambda c: F.struct(
+                _chord(phi, lmb, c["phi"], c["lmb"], c["cos"]).alias("term"), c["id"].alias("id"), c["city"].alias("city"),
+                c["timezone"].alias("timezone"))))
+            found = found.crossJoin(block).withColumn("_best", F.array_min(F.array_compact(F.array("_best", nearest)))).drop("items")
+    distance = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.sqrt(F.col("_best.term")), F.lit(1.0)))
+    return found.select(*events.columns, F.col("_best.id").cast("int").alias("zone_id"), F.col("_best.city").alias("city"),
+                        F.col("_best.timezone").alias("timezone"), distance.alias("distance_km"))

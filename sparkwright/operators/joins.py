@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows a lookup table may have and still be shipped whole to every task.
@@ -19,3 +19,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def packed_blocks(table: DataFrame, item: Column, rows_per_block: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """One-row frames whose ``items`` array together holds ``item`` of every row of ``table``.
+
+    Each array has about ``rows_per_block`` elements at most, so comparing every row of another
+    table with all items costs one bounded broadcast per block, however large the table is.
+    """
+    blocks = max(1, -(-table.count() // rows_per_block))
+    part = F.pmod(F.xxhash64(*table.columns), F.lit(blocks))
+    return [F.broadcast(table.where(part == i).agg(F.collect_list(item).alias("items"))) for i in range(blocks)]

@@ -338,41 +338,32 @@ def settlement_from_tables(orders: DataFrame, sales: DataFrame, versions: DataFr
         (F.col("t") - fee - F.col("bp")).cast(dec).alias("restaurant_reward_sum"))
 
 
-def courier_pay(rate_avg: Column, order_sum: Column, tiers=COURIER_TIERS) -> Column:
-    """Pay for one delivery by the courier's mean rating tier; NULL sum pays 0."""
-    def tier_pay(share, floor):
-        return F.greatest(order_sum * F.lit(share).cast("decimal(4,2)"), F.lit(floor).cast("decimal(19,4)"))
-    expr = None
-    for ceiling, share, floor in tiers:
-        if ceiling is None:
-            expr = expr.otherwise(tier_pay(share, floor))
-        elif expr is None:
-            expr = F.when(rate_avg.isNull() | (rate_avg < ceiling), tier_pay(share, floor))
-        else:
-            expr = expr.when(rate_avg < ceiling, tier_pay(share, floor))
-    return F.when(order_sum.isNull(), F.lit(0)).otherwise(expr).cast("decimal(19,4)")
-
-
-def courier_ledger(api_pages: DataFrame, month: str | None = None) -> DataFrame:
-    """Per courier and order month: counts, sums, mean rating, fee, tiered pay, tips and reward."""
+def courier_pay(order_sum: Column, share: float, floor: int) -> Column:
+    """Pay for one delivery in a tier: a share of the order sum, at least ``floor``; a NULL sum pays 0."""
+    pay = F.greatest(order_sum * F.lit(share).cast("decimal(4,2)"), F.lit(floor).cast("decimal(19,4)"))
+    return F.when(order_sum.isNull(), F.lit(0)).otherwise(pay).cast("decimal(19,4)")
+
+
+def courier_ledger(api_pages: DataFrame, month: str | None = None, tiers=COURIER_TIERS) -> DataFrame:
+    """Per courier and order month: counts, sums, mean rating, fee, tiered pay, tips and reward.
+
+    The tier depends on the month's mean rating, so pay is summed for every tier in one pass
+    and the right sum picked afterwards; without a rating it is the first tier's.
+    """
     deliveries = deliveries_dimension(api_pages, with_order_ts=True).select(
         "courier_id", F.year("order_ts").alias("settlement_year"), F.month("order_ts").alias("settlement_month"),
         "rate", "sum", "tip_sum")
     if month is not None:
         y, m = (int(x) for x in str(month).split("-")[:2])
         deliveries = deliveries.where((F.col("settlement_year") == y) & (F.col("settlement_month") == m))
-    keys = ["courier_id", "settlement_year", "settlement_month"]
-    ratings = deliveries.groupBy(*keys).agg(F.avg("rate").alias("rate_avg")).select(
-        *[F.col(k).alias(f"_r_{k}") for k in keys], "rate_avg")
-    same_group = None
-    for k in keys:
-        cond = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        same_group = cond if same_group is None else same_group & cond
-    paid = deliveries.join(ratings, same_group).drop(*[f"_r_{k}" for k in keys]).withColumn(
-        "pay", courier_pay(F.col("rate_avg"), F.col("sum")))
-    per = paid.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("orders_count"), F.sum("sum").alias("total"), F.first("rate_avg").alias("rate_avg"),
-        F.sum("pay").alias("courier_order_sum"), F.sum(F.coalesce("tip_sum", F.lit(0))).alias("tips"))
+    per = deliveries.groupBy("courier_id", "settlement_year", "settlement_month").agg(
+        F.count(F.lit(1)).alias("orders_count"), F.sum("sum").alias("total"), F.avg("rate").alias("rate_avg"),
+        *[F.sum(courier_pay(F.col("sum"), share, floor)).alias(f"pay{i}") for i, (_, share, floor) in enumerate(tiers)],
+        F.sum(F.coalesce("tip_sum", F.lit(0))).alias("tips"))
+    earned = F.when(F.col("rate_avg").isNull(), F.col("pay0"))
+    for i, (ceiling, _, _) in enumerate(tiers):
+        earned = earned.otherwise(F.col(f"pay{i}")) if ceiling is None else earned.when(F.col("rate_avg") < ceiling, F.col(f"pay{i}"))
+    per = per.withColumn("courier_order_sum", earned)
     names = couriers_dimension(api_pages)
     return per.join(names, "courier_id", "left").select(
         "courier_id", "courier_name", F.col("settlement_year").cast("int"), F.col("settlement_month").cast("int"),

@@ -9,11 +9,15 @@ Friend candidates are found by an equi-join on 3-D grid cells one radius wide.
 
 from __future__ import annotations
 
+from itertools import product
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.geo import EARTH_RADIUS_KM, city_centres, haversine_km, with_nearest
 from sparkwright.operators.joins import broadcast_if_small
+from sparkwright.operators.loads import without_keys
 from sparkwright.session import job_folder
 from sparkwright.sources.tables import read_table
 
@@ -39,10 +43,14 @@ def nearest_city_events(events: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def located_messages(events: DataFrame, cities: DataFrame) -> DataFrame:
-    """Distinct located messages with sender, UTC time, id and nearest city."""
+    """Located messages with sender, UTC time, id and nearest city.
+
+    Repeated rows stay: no mart built on these rows counts them, and finding them would
+    shuffle the message texts.
+    """
     msgs = events.where((F.col("event_type") == "message") & F.col("event.message_from").isNotNull()
                         & F.col("event.message_ts").isNotNull() & F.col("lat").isNotNull()
-                        & F.col("lon").isNotNull()).distinct()
+                        & F.col("lon").isNotNull())
     rows = msgs.select(F.col("event.message_from").alias("user_id"), F.col("event.message_id").alias("message_id"),
                        F.col("event.message_ts").try_cast("timestamp").alias("ts"), "lat", "lon")
     rows = rows.where(F.col("ts").isNotNull())
@@ -117,10 +125,11 @@ def user_geo_mart(events: DataFrame, cities: DataFrame, min_days: int = 27) -> D
 
 def zone_activity(events: DataFrame, cities: DataFrame) -> DataFrame:
     """Per (month, week, zone): weekly and monthly counts by event type and registrations."""
-    rows = located(events).distinct()
-    placed = with_nearest(rows.select(
+    # Repeated rows count once; a hash stands for the event, so texts are not shuffled to find them.
+    rows = located(events).select(
         "event_type", F.col("event.message_from").alias("sender"), F.col("event.message_id").alias("message_id"),
-        F.col("event.message_ts").try_cast("timestamp").alias("ts"), "date", "lat", "lon"), city_centres(cities))
+        F.col("event.message_ts").try_cast("timestamp").alias("ts"), "date", "lat", "lon", F.xxhash64("event").alias("content")).distinct()
+    placed = with_nearest(rows, city_centres(cities))
     placed = placed.select("*", F.date_trunc("week", "date").cast("date").alias("week"),
                            F.trunc("date", "month").alias("month"))
     firsts = placed.where((F.col("event_type") == "message") & F.col("sender").isNotNull() & F.col("ts").isNotNull())
@@ -158,9 +167,9 @@ def friend_recommendations(events: DataFrame, cities: DataFrame, as_of=None, rad
 
     Last positions are mapped to 3-D points on the sphere and bucketed into cubes one
     radius wide; a chord is never longer than its arc, so every pair within the radius
-    lies in the same or a neighbouring cube. Each left user probes its 27 neighbour
-    cubes with an equi-join, then the exact haversine distance, the shared channel and
-    the absence of contact are checked. No channel is expanded into all its pairs.
+    lies in the same or a neighbouring cube. Users meet on cube and channel together, each
+    probing its own cube and one of every two opposite neighbours, so a pair is formed once
+    per shared channel; then the exact distance and the absence of contact are checked.
     """
     msgs = events.where((F.col("event_type") == "message") & F.col("event.message_from").isNotNull())
     pos = located(msgs).select(
@@ -174,23 +183,23 @@ def friend_recommendations(events: DataFrame, cities: DataFrame, as_of=None, rad
                       _cell(r * F.cos(phi) * F.cos(lmb), radius_km).alias("cx"),
                       _cell(r * F.cos(phi) * F.sin(lmb), radius_km).alias("cy"),
                       _cell(r * F.sin(phi), radius_km).alias("cz"))
-    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    probes = pts.select(F.col("user_id").alias("user_left"), F.col("lat").alias("lat_l"), F.col("lon").alias("lon_l"),
-                        F.explode(offsets).alias("dx"), "cx", "cy", "cz").select(
-        "*", F.explode(offsets).alias("dy")).select("*", F.explode(offsets).alias("dz")).select(
-        "user_left", "lat_l", "lon_l", (F.col("cx") + F.col("dx")).alias("cx"),
-        (F.col("cy") + F.col("dy")).alias("cy"), (F.col("cz") + F.col("dz")).alias("cz"))
-    right = pts.select(F.col("user_id").alias("user_right"), F.col("lat").alias("lat_r"),
-                       F.col("lon").alias("lon_r"), "cx", "cy", "cz")
-    near = probes.join(right, ["cx", "cy", "cz"]).where(F.col("user_left") < F.col("user_right")).where(
-        haversine_km(F.col("lat_l"), F.col("lon_l"), F.col("lat_r"), F.col("lon_r")) <= F.lit(radius_km))
     subs = events.where((F.col("event_type") == "subscription") & F.col("event.user").isNotNull()
                         & F.col("event.subscription_channel").isNotNull()).select(
         F.col("event.user").alias("user_id"), F.col("event.subscription_channel").alias("channel")).distinct()
-    channels = subs.groupBy("user_id").agg(F.collect_set("channel").alias("channels"))
-    cl = channels.select(F.col("user_id").alias("user_left"), F.col("channels").alias("ch_l"))
-    cr = channels.select(F.col("user_id").alias("user_right"), F.col("channels").alias("ch_r"))
-    sharing = near.join(cl, "user_left").join(cr, "user_right").where(F.arrays_overlap("ch_l", "ch_r"))
+    placed = pts.join(subs, "user_id")
+    # The user's own cube and the 13 neighbours that come after it in (x, y, z) order.
+    steps = [s for s in product((-1, 0, 1), repeat=3) if s >= (0, 0, 0)]
+    offsets = F.array(*[F.struct(*[F.lit(v).alias(n) for v, n in zip(s, ("dx", "dy", "dz"))]) for s in steps])
+    probes = placed.select("user_id", "lat", "lon", "channel", F.explode(offsets).alias("o"), "cx", "cy", "cz").select(
+        F.col("user_id").alias("a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"), "channel", (F.col("o") == F.struct(F.lit(0), F.lit(0), F.lit(0))).alias("same"),
+        *[(F.col(f"c{x}") + F.col(f"o.d{x}")).alias(f"c{x}") for x in "xyz"])
+    others = placed.select(F.col("user_id").alias("b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"), "channel", "cx", "cy", "cz")
+    first = F.col("a") < F.col("b")
+    near = probes.join(others, ["channel", "cx", "cy", "cz"]).where((~F.col("same") & (F.col("a") != F.col("b"))) | (F.col("same") & first)).where(
+        haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")) <= F.lit(radius_km))
+    sharing = near.select(F.least("a", "b").alias("user_left"), F.greatest("a", "b").alias("user_right"),
+                          F.when(first, F.col("lat_a")).otherwise(F.col("lat_b")).alias("lat_l"),
+                          F.when(first, F.col("lon_a")).otherwise(F.col("lon_b")).alias("lon_l")).distinct()
     contact = msgs.where(F.col("event.message_to").isNotNull()).select(
         F.least("event.message_from", "event.message_to").alias("user_left"),
         F.greatest("event.message_from", "event.message_to").alias("user_right")).distinct()
@@ -233,9 +242,22 @@ def repartition_lake(events: DataFrame, target: str, days: list | None = None, r
     (salted.repartition("date", "event_type", salt).drop("_files").sortWithinPartitions("date", "event_type")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date", "event_type").parquet(target))
+    _clear_stale_types(events, target, counts, days or [])
     return counts
 
 
+def _clear_stale_types(events: DataFrame, target: str, written: DataFrame, days: list) -> None:
+    """Empty the partitions of written dates, and of ``days``, whose event type the new input no longer has."""
+    spark = events.sparkSession
+    lake = spark.read.schema(events.schema).parquet(target).select("date", "event_type").distinct()
+    dates = written.select("date").unionByName(spark.createDataFrame([(str(d),) for d in days], "day string").select(F.col("day").cast("date").alias("date")))
+    stale = without_keys(lake.join(dates.distinct(), "date", "left_semi"), written, ["date", "event_type"])
+    rest = events.drop("date", "event_type").limit(0)
+    for row in stale.collect():
+        name = quote(row.event_type, safe=" ") if row.event_type is not None else "__HIVE_DEFAULT_PARTITION__"
+        rest.write.mode("overwrite").parquet(f"{target.rstrip('/')}/date={row.date}/event_type={name}")
+
+
 # --- jobs over a source folder -------------------------------------------------------------
 
 def _inputs(spark, source_dir):

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.operators.ranking import ntile_scores
+from sparkwright.operators.stored import publish
+from sparkwright.session import cut_lineage, job_folder
 from sparkwright.sources.tables import read_table
 
 DEFAULT_YEAR = 1998
@@ -24,11 +26,12 @@ def rfm_segments(orders: DataFrame, year: int = DEFAULT_YEAR, closed_status: str
         & (F.col("o_orderdate") >= start)
         & (F.col("o_orderdate") < end)
     )
-    per_customer = closed.groupBy(F.col("o_custkey").alias("user_id")).agg(
+    # Three sorts read these totals, so they are stored once.
+    per_customer = cut_lineage(closed.groupBy(F.col("o_custkey").alias("user_id")).agg(
         F.max("o_orderdate").alias("last_order"),
         F.count(F.lit(1)).alias("order_count"),
         F.sum(F.col("o_totalprice").cast("decimal(18,2)")).alias("order_sum"),
-    )
+    ))
     scored = ntile_scores(
         per_customer,
         "user_id",
@@ -40,11 +43,11 @@ def rfm_segments(orders: DataFrame, year: int = DEFAULT_YEAR, closed_status: str
 
 def rfm_segments_job(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR,
                      closed_status: str = "F") -> DataFrame:
-    """RFM segment mart from the ``orders`` table of ``source_dir``."""
+    """RFM segments from the ``orders`` table of ``source_dir``, published as the segment mart."""
     orders = read_table(spark, source_dir, "orders").select(
         "o_custkey", "o_orderstatus", "o_orderdate", "o_totalprice"
     )
-    return rfm_segments(orders, year, closed_status)
+    return publish(rfm_segments(orders, year, closed_status), f"{job_folder(spark, source_dir, 'rfm_segments')}/{year}-{closed_status}")
 
 
 # DuckDB statement of the same mart with its default parameters, used by the tests.

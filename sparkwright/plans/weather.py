@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkwright.functions.geo import MAX_BROADCAST_CENTRES, comma_decimal
+from sparkwright.functions.geo import comma_decimal
 from sparkwright.operators.dedup import latest_per_key
-from sparkwright.operators.joins import broadcast_if_small
+from sparkwright.operators.joins import broadcast_if_small, packed_blocks
 from sparkwright.operators.loads import upsert
 from sparkwright.operators.stored import publish, read_stored
 from sparkwright.session import job_folder
@@ -73,14 +73,9 @@ def _cities(cities: DataFrame) -> DataFrame:
 def resolve_names(names: DataFrame, cities: DataFrame, cutoff: float = 0.6) -> DataFrame:
     """Best city per distinct ``name``: highest 1 - edit distance / longer length, ties to smaller id.
 
-    Names below ``cutoff`` get no row. The city list is checked against a size bound and
-    travels to each task as one array.
+    Names below ``cutoff`` get no row. Only distinct names are compared, with the cities in
+    broadcast arrays of bounded size.
     """
-    n = cities.count()
-    if n > MAX_BROADCAST_CENTRES:
-        raise ValueError(f"{n} cities exceed the broadcast bound of {MAX_BROADCAST_CENTRES}")
-    packed = F.broadcast(_cities(cities).agg(F.collect_list(F.struct(
-        "id_city", F.lower(F.trim(F.col("city"))).alias("key"))).alias("_c")))
     key = F.lower(F.trim(F.col("name")))
 
     def score(c):
@@ -88,9 +83,12 @@ def resolve_names(names: DataFrame, cities: DataFrame, cutoff: float = 0.6) -> D
         sim = F.when(longest == 0, F.lit(1.0)).otherwise(1.0 - F.levenshtein(key, c["key"]) / longest)
         return F.struct(sim.alias("sim"), (-c["id_city"]).alias("neg_id"))
 
-    best = names.select("name").distinct().crossJoin(packed).select(
-        "name", F.array_max(F.transform(F.col("_c"), score)).alias("_b"))
-    return best.where(F.col("_b.sim") >= cutoff).select("name", (-F.col("_b.neg_id")).alias("id_city"))
+    keyed = _cities(cities).select("id_city", F.lower(F.trim(F.col("city"))).alias("key"))
+    found = names.select("name").distinct().withColumn("_b", F.lit(None).cast("struct<sim: double, neg_id: int>"))
+    for block in packed_blocks(keyed, F.struct("id_city", "key")):
+        best = F.array_max(F.transform("items", score))
+        found = found.crossJoin(block).withColumn("_b", F.array_max(F.array_compact(F.array("_b", best)))).drop("items")
+    return found.where(F.col("_b.sim") >= cutoff).select("name", (-F.col("_b.neg_id")).alias("id_city"))
 
 
 def observations(payloads: DataFrame, cities: DataFrame, cutoff: float = 0.6) -> DataFrame:
@@ -169,39 +167,35 @@ def weather_daily(obs: DataFrame, day=None) -> DataFrame:
         _floor_label(F.col("c"), CLOUD_BANDS).alias("prevailing_cloudiness_type"))
 
 
-def wind_daily(points: DataFrame) -> DataFrame:
-    """Per city and UTC day: min and max wind speed and the noon direction (quadrant ignored)."""
+def _wind_columns() -> list[Column]:
+    """Aggregates of point forecasts: min and max wind speed and the noon direction (quadrant ignored)."""
     speed = _half_away(F.sqrt(F.col("wind_u") ** 2 + F.col("wind_v") ** 2), 1)
     direction = (F.lit(90) - _half_away(F.degrees(F.atan(F.try_divide(F.col("wind_v"), F.col("wind_u")))))).cast("int")
-    rows = points.select("id_city", F.to_date("timestamp").alias("date"), speed.alias("speed"),
-                         F.when((F.date_format("timestamp", "HH:mm:ss") == "12:00:00") & (F.col("wind_u") != 0),
-                                direction).alias("noon"),
-                         (F.date_format("timestamp", "HH:mm:ss") == "12:00:00").alias("is_noon"))
-    return rows.groupBy("id_city", "date").agg(
-        F.min("speed").alias("min_wind"), F.max("speed").alias("max_wind"),
-        F.max("noon").alias("noon_direction")).select(
-        F.col("id_city").cast("int"), "date", "min_wind", "max_wind", F.col("noon_direction").cast("int"))
+    at_noon = (F.date_format("timestamp", "HH:mm:ss") == "12:00:00") & (F.col("wind_u") != 0)
+    return [F.min(speed).alias("min_wind"), F.max(speed).alias("max_wind"), F.max(F.when(at_noon, direction)).cast("int").alias("noon_direction")]
+
+
+def _by_day(points: DataFrame):
+    return points.groupBy(F.col("id_city").cast("int").alias("id_city"), F.to_date("timestamp").alias("date"))
+
+
+def wind_daily(points: DataFrame) -> DataFrame:
+    """Per city and UTC day: min and max wind speed and the noon direction (quadrant ignored)."""
+    return _by_day(points).agg(*_wind_columns())
 
 
 def forecast_daily(points: DataFrame) -> DataFrame:
     """Per city and UTC day: Celsius temperatures rounded per reading, gusts, humidity,
-    pressure, precipitation, type, cloud and the wind columns."""
+    pressure, precipitation, type, cloud and the wind columns, in one aggregation."""
     temp_c = _half_away(F.col("temp") - KELVIN).cast("int")
     dew_c = _half_away(F.col("dewpoint") - KELVIN).cast("int")
-    daily = points.select("id_city", F.to_date("timestamp").alias("date"), temp_c.alias("t"), dew_c.alias("dw"),
-                          "gust", "rh", "pressure", "ptype",
-                          (F.col("past3hprecip") + F.col("past3hsnowprecip") + F.col("past3hconvprecip")).alias("p"),
-                          (F.col("lclouds") + F.col("mclouds") + F.col("hclouds")).alias("cl")).groupBy(
-        "id_city", "date").agg(
-        F.min("t").alias("min_temp_c"), F.max("t").alias("max_temp_c"), F.min("dw").alias("min_dew_c"),
-        F.max("dw").alias("max_dew_c"), F.max("gust").alias("max_gust"), F.avg("rh").alias("rh"),
-        F.avg("pressure").alias("pr"), F.sum("p").alias("precip"), F.max("ptype").alias("max_ptype"),
-        F.avg("cl").alias("cl"))
-    out = daily.join(wind_daily(points), ["id_city", "date"], "left")
-    return out.select(
-        F.col("id_city").cast("int"), "date", "min_temp_c", "max_temp_c", "min_dew_c", "max_dew_c", "max_gust",
-        _half_away(F.col("rh"), 2).alias("avg_rh"), _half_away(F.col("pr"), 2).alias("avg_pressure"), "precip",
-        "max_ptype", _half_away(F.col("cl"), 2).alias("avg_clouds"), "min_wind", "max_wind", "noon_direction")
+    return _by_day(points).agg(
+        F.min(temp_c).alias("min_temp_c"), F.max(temp_c).alias("max_temp_c"), F.min(dew_c).alias("min_dew_c"),
+        F.max(dew_c).alias("max_dew_c"), F.max("gust").alias("max_gust"), _half_away(F.avg("rh"), 2).alias("avg_rh"),
+        _half_away(F.avg("pressure"), 2).alias("avg_pressure"),
+        F.sum(F.col("past3hprecip") + F.col("past3hsnowprecip") + F.col("past3hconvprecip")).alias("precip"),
+        F.max("ptype").alias("max_ptype"), _half_away(F.avg(F.col("lclouds") + F.col("mclouds") + F.col("hclouds")), 2).alias("avg_clouds"),
+        *_wind_columns())
 
 
 def split_measures(observed: DataFrame, points: DataFrame, folder: str) -> DataFrame:

@@ -1,3 +1,6 @@
+import json
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from sparkwright.operators.loads import upsert
@@ -24,11 +27,13 @@ def test_courier_ledger(spark, sf001):
 
 
 def test_courier_pay_tiers(spark):
-    rows = [(3.9, 1000.0), (4.0, 1000.0), (4.49, 3000.0), (4.9, 1000.0), (None, 1000.0), (5.0, None)]
-    df = spark.createDataFrame(rows, "r double, s double").select(
-        "r", "s", delivery.courier_pay(F.col("r"), F.col("s").cast("decimal(14,2)")).alias("pay"))
-    got = [float(x.pay) for x in df.collect()]
-    assert got == [100.0, 150.0, 210.0, 200.0, 100.0, 0.0]
+    # Made-up deliveries (courier, rate, sum) and the pay of each courier's month.
+    rows = [("a", 3, 1000), ("b", 4, 1000), ("c", 4, 3000), ("c", 5, 100), ("d", 5, 1000), ("e", None, 1000), ("f", 5, None)]
+    body = json.dumps([{"delivery_id": str(i), "order_id": str(i), "courier_id": c, "order_ts": "2023-01-05 10:00:00", "rate": r, "sum": s}
+                       for i, (c, r, s) in enumerate(rows)])
+    pages = spark.createDataFrame([("deliveries", 0, datetime(2023, 1, 6), body)], "endpoint string, page_offset int, fetched_at timestamp_ntz, body string")
+    got = {r.courier_id: float(r.courier_order_sum) for r in delivery.courier_ledger(pages).collect()}
+    assert got == {"a": 100, "b": 150, "c": 240 + 175, "d": 200, "e": 100, "f": 0}
 
 
 def test_incremental_loads_equal_one_load(spark, sf001):

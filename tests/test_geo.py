@@ -1,3 +1,5 @@
+from sparkwright.functions import geo as geo_functions
+from sparkwright.operators.joins import packed_blocks
 from sparkwright.plans import geo
 from tests.oracle import assert_matches
 
@@ -32,3 +34,12 @@ def test_user_geo_mart(spark, sf001):
 
 def test_event_lake_repartition_counts(spark, sf001):
     assert assert_matches(geo.event_lake_repartition_job(spark, sf001), sf001, geo.EVENT_LAKE_REPARTITION_SQL)
+
+
+def test_any_number_of_centres_gives_the_same_nearest_city(spark, sf0001, monkeypatch):
+    events = spark.read.parquet(f"{sf0001}/geo_events.parquet")
+    cities = spark.read.parquet(f"{sf0001}/geo_cities.parquet")
+    few = sorted(map(str, geo.nearest_city_events(events, cities).collect()))
+    monkeypatch.setattr(geo_functions, "UNROLL_CENTRES", 3)
+    monkeypatch.setattr(geo_functions, "packed_blocks", lambda table, item: packed_blocks(table, item, rows_per_block=15))
+    assert sorted(map(str, geo.nearest_city_events(events, cities).collect())) == few
