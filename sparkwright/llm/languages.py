@@ -34,7 +34,8 @@ TEXT_EVIDENCE = 40.0
 PRIOR_ROWS = 10.0
 # Language given to texts no evidence decides.
 UNKNOWN = "und"
-MIN_PROBABILITY = 0.7
+# Below an even chance no language is named; a text half in another language keeps its main one.
+MIN_PROBABILITY = 0.5
 
 _SPACE = np.arange(256, dtype=np.uint32)
 _SPACE[:65] = _SPACE[91:97] = _SPACE[123:128] = 32
