@@ -116,7 +116,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]] = EDITORIAL_RULES, min_
     judged = cut_lineage(parsed.select("page_id", "host", "path", editorial_rule(rules).alias("editorial"), tokens(F.col("url")).alias("tokens")))
     mined = cut_lineage(mine_rules(judged.select("tokens", "editorial.verdict"), min_support, min_confidence))
     open_rows = judged.where("editorial is null")
-    best = match_rules(open_rows, mined)
+    best = broadcast_if_small(cut_lineage(match_rules(open_rows, mined)))
     decided = judged.where("editorial is not null").select(
         "page_id", "host", "path", "editorial.rule", "editorial.verdict",
         F.lit(None).cast("string").alias("mined_rule"), F.lit(None).cast("double").alias("confidence"))
