@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkwright.operators.joins import broadcast_if_small
+from sparkwright.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from sparkwright.session import cut_lineage
 from sparkwright.sources.tables import read_table
 
@@ -94,7 +94,13 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
         wanted = target.select(F.col("value").alias("_value"), F.col("share").alias(f"_{name}"))
         current = (current.join(broadcast_if_small(wanted), F.col(name).eqNullSafe(F.col("_value")), "left").drop("_value")
                    .fillna(0.0, [f"_{name}"]))
-    current = cut_lineage(current.withColumn("weight", F.col("tokens").cast("double")))
+    # So few cells are raked in one partition, without a shuffle for every marginal.
+    few = cells.count() <= DEFAULT_BROADCAST_ROWS
+
+    def settled(rows: DataFrame) -> DataFrame:
+        return cut_lineage(rows).coalesce(1) if few else cut_lineage(rows)
+
+    current = settled(current.withColumn("weight", F.col("tokens").cast("double")))
 
     def held(name: str) -> Column:
         return F.sum("weight").over(Window.partitionBy(name))
@@ -103,7 +109,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
         for name in list(targets) * SWEEPS:
             scaled = F.col("weight") * F.col(f"_{name}") / F.nullif(held(name), F.lit(0.0))
             current = current.withColumn("weight", F.coalesce(scaled, F.lit(0.0)))
-        current = cut_lineage(current)
+        current = settled(current)
         gaps = current.select(F.greatest(F.lit(0.0), *[F.abs(held(name) - F.col(f"_{name}")) for name in targets]).alias("gap"))
         if (gaps.agg(F.max("gap")).first()[0] or 0.0) <= tolerance:
             break
