@@ -168,7 +168,8 @@ def leaks_column(items: Items, min_score: float = MIN_SCORE) -> Column:
                 found[chunk.first + d].append({"item_id": int(items.ids[i]), "score": score, "first_word": -first, "last_word": last})
         return pd.Series(found)
 
-    return F.pandas_udf(search, LEAKS)("text")
+    # Marked nondeterministic so that a filter on its result does not run the search twice.
+    return F.pandas_udf(search, LEAKS).asNondeterministic()("text")
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, name: str = "leaks", min_score: float = MIN_SCORE,
