@@ -4,13 +4,16 @@ Wherever a function word (an anchor) stands, the next ``CHAIN`` content words af
 one signature together with the anchor. Running text has many anchors while menus, tables
 and link lists have few, so the set of signatures describes the prose of a document. A text
 without any complete chain has one signature, its whole text. Two sets are compared by the
-Jaccard measure, which their sizes alone bound from above.
+Jaccard measure, which their sizes alone bound from above; a search therefore partitions the
+sets by length and looks only into partitions that can hold a match.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,6 +26,10 @@ from sparkwright.llm.words import ALL_STOP_WORDS
 from sparkwright.sources.tables import read_table
 
 CHAIN = 2
+# Jaccard measure from which two documents count as near duplicates.
+LIKENESS = 0.8
+# Query documents held in memory at once.
+BLOCK_QUERIES = 10_000
 _ANCHORS = HashSet(np.array([word_hash(w) for w in ALL_STOP_WORDS], dtype=np.uint64))
 
 
@@ -70,6 +77,73 @@ def likeness(a: np.ndarray, b: np.ndarray, at_least: float = 0.0) -> float:
     return shared / (len(a) + len(b) - shared)
 
 
+def length_band(size: int, threshold: float) -> int:
+    """Partition of a set by its size: sets alike by ``threshold`` lie in the same or neighbouring ones."""
+    return math.floor(math.log(size) / -math.log(threshold) + 1e-9)
+
+
+@dataclass
+class Partition:
+    """Inverted index over the signature sets of one length band."""
+
+    signatures: np.ndarray
+    owners: np.ndarray
+    sizes: np.ndarray
+    ids: np.ndarray
+
+    def alike(self, own: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
+        """(id, Jaccard measure) of the sets that reach ``threshold`` with ``own``."""
+        low, high = np.searchsorted(self.signatures, own), np.searchsorted(self.signatures, own, side="right")
+        spread = high - low
+        places = np.repeat(low - np.r_[0, np.cumsum(spread)[:-1]], spread) + np.arange(spread.sum())
+        owner, shared = np.unique(self.owners[places], return_counts=True)
+        likeness = shared / (len(own) + self.sizes[owner] - shared)
+        for i in np.flatnonzero(likeness >= threshold):
+            yield int(self.ids[owner[i]]), float(likeness[i])
+
+
+def _partitions(ids: np.ndarray, sets: list[np.ndarray], threshold: float) -> dict[int, Partition]:
+    bands = np.array([length_band(len(s), threshold) for s in sets])
+    found = {}
+    for band in np.unique(bands):
+        members = np.flatnonzero(bands == band)
+        sizes = np.array([len(sets[i]) for i in members])
+        signatures, owners = np.concatenate([sets[i] for i in members]), np.repeat(np.arange(len(members)), sizes)
+        order = np.argsort(signatures, kind="stable")
+        found[int(band)] = Partition(signatures[order], owners[order], sizes, ids[members])
+    return found
+
+
+def find_alike(docs: DataFrame, queries: DataFrame, threshold: float = LIKENESS, block_rows: int = BLOCK_QUERIES) -> DataFrame:
+    """Documents of ``docs`` whose signatures are alike by ``threshold`` to those of a row of ``queries``.
+
+    Rows are (doc_id, query_id, likeness); both inputs have doc_id and text. Queries are taken in
+    blocks of about ``block_rows``, partitioned by set length and indexed by signature; each
+    document is compared within the partitions its own length allows. Null texts count as
+    empty, queries without an id are left out.
+    """
+    known = queries.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    blocks = math.ceil(known.count() / block_rows)
+    result = docs.sparkSession.createDataFrame([], "doc_id bigint, query_id bigint, likeness double")
+    for block in range(blocks):
+        rows = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)) == block).toPandas()
+        partitions = _partitions(rows["doc_id"].to_numpy(), signature_sets(rows["text"]), threshold)
+
+        def search(batches: Iterator[pd.DataFrame], partitions=partitions) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                found = []
+                for doc_id, own in zip(batch["doc_id"], signature_sets(batch["text"])):
+                    band = length_band(len(own), threshold)
+                    for near in (band - 1, band, band + 1):
+                        if near in partitions:
+                            found += [(doc_id, *hit) for hit in partitions[near].alike(own, threshold)]
+                yield pd.DataFrame(found, columns=["doc_id", "query_id", "likeness"])
+
+        narrow = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+        result = result.unionByName(narrow.mapInPandas(search, "doc_id bigint, query_id bigint, likeness double"))
+    return result
+
+
 def _beside_next(docs: DataFrame) -> DataFrame:
     """Rows (bucket, guest, doc_id, text) whose partitions hold runs of descending ids.
 

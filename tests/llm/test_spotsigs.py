@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 import pytest
@@ -71,3 +72,24 @@ def test_documents_against_a_plain_walk(spark, sf0001):
     expected = {doc_id: row[:2] for doc_id, row in plain_rows([(i, (t or "")) for i, t in rows])}
     got = {r.doc_id: (r.n_chars, r.edited_sha256) for r in spotsigs.document_fingerprints(spark, sf0001).collect()}
     assert got == expected
+
+
+def test_search_equals_brute_force(spark):
+    rng = random.Random(8)
+    words = "the of a is in and".split() + [f"w{i}" for i in range(300)]
+    rows = []
+    for i in range(240):
+        if i % 4:
+            text = rows[-1][1].split()
+            for _ in range(rng.randrange(3)):
+                text[rng.randrange(len(text))] = rng.choice(words)
+        else:
+            text = [rng.choice(words[:6]) if rng.random() < 0.4 else rng.choice(words) for _ in range(rng.randrange(3, 90))]
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame(rows + [(None, None), (500, "")], "doc_id bigint, text string")
+    queries = docs.where("doc_id % 5 = 0 or doc_id is null")
+    chains = {i: plain_chains(t) for i, t in rows} | {500: {""}}
+    expected = {(i, j): jaccard(chains[i], chains[j]) for i in chains for j in chains if j % 5 == 0 and jaccard(chains[i], chains[j]) >= 0.8}
+    got = spotsigs.find_alike(docs, queries, block_rows=20).where("doc_id is not null").collect()
+    assert len(got) == len(expected) > 100 and {(r.doc_id, r.query_id): pytest.approx(r.likeness) for r in got} == expected
+    assert spotsigs.find_alike(docs, queries.limit(0)).count() == 0
