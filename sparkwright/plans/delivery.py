@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sparkwright.operators.dedup import latest_per_key
 from sparkwright.sources.documents import (BONUS_TRANSACTION, COURIER, DELIVERY, ORDER_DOC, RESTAURANT_DOC, USER_DOC,

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions.time import date_key
 from sparkwright.operators.dedup import latest_per_key
-from sparkwright.operators.joins import broadcast_if_small
 from sparkwright.sources.tables import read_table
 
 LOG_COLUMNS = ["uniq_id", "date_time", "city_id", "city_name", "customer_id", "first_name", "last_name",
@@ -68,14 +67,6 @@ def sales_rows(log: DataFrame, day=None) -> DataFrame:
         "status")
 
 
-def replace_days(fact: DataFrame | None, batch: DataFrame, days: DataFrame) -> DataFrame:
-    """The fact with every date_id in ``days`` replaced by ``batch`` rows, even when empty."""
-    if fact is None:
-        return batch
-    kept = fact.join(broadcast_if_small(days.select("date_id").distinct()), "date_id", "left_anti")
-    return kept.unionByName(batch)
-
-
 def customer_retention(fact: DataFrame) -> DataFrame:
     """Per ISO week and item: new, returning and refunded customers and revenues.
 
