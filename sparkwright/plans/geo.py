@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sparkwright.functions.geo import EARTH_RADIUS_KM, city_centres, haversine_km, with_nearest
 from sparkwright.operators.joins import broadcast_if_small
 from sparkwright.operators.loads import without_keys
-from sparkwright.session import job_folder
+from sparkwright.session import cut_lineage, job_folder
 from sparkwright.sources.tables import read_table
 
 
@@ -230,9 +230,10 @@ def repartition_lake(events: DataFrame, target: str, days: list | None = None, r
     selected = events
     if days is not None:
         selected = events.where(F.col("date").isin([F.lit(str(d)).cast("date") for d in days]))
-    counts = selected.groupBy("date", "event_type").agg(
+    # A small table that the writer, the clean-up and the caller read.
+    counts = cut_lineage(selected.groupBy("date", "event_type").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("lat").isNotNull() & F.col("lon").isNotNull()).alias("located"))
+        F.count_if(F.col("lat").isNotNull() & F.col("lon").isNotNull()).alias("located")))
     files = counts.select("date", "event_type",
                           F.greatest(F.ceil(F.col("rows") / F.lit(rows_per_file)), F.lit(1)).alias("_files"))
     salted = selected.join(broadcast_if_small(files), selected["date"].eqNullSafe(files["date"])
