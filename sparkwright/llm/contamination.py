@@ -1,10 +1,11 @@
 """Benchmark passages in training documents, exact, edited or paraphrased.
 
-Seeds are word n-grams of the benchmark items. Among every few neighbouring n-grams of an
-item, the one found in the fewest documents is kept, so seeds are rare wherever the text
-allows and still lie densely in every item, even one that has leaked into many documents.
-Where a document holds a seed, the words around it are aligned with the item by
+Where a document holds a seed of an item, the words around it are aligned with the item by
 Smith-Waterman (match 1, mismatch and gap -1); the score is set against the item's length.
+Seeds are word pairs of the item. Each edit costs a point and splits at most one run of equal
+words, so an alignment with a score of s points keeps at least s - 1 pairs intact. The rarest
+pairs of an item are its seeds, one more than such an alignment can lack: every copy that
+reaches the least score holds a seed, whichever words were edited.
 
 Benchmark items are handled in blocks of bounded size, each matched with all documents.
 """
@@ -23,11 +24,10 @@ from pyspark.sql import functions as F
 from sparkwright.llm.tokens import HashSet, chunks, ngram_hashes, word_hashes
 from sparkwright.sources.tables import read_table
 
-SEED_WORDS = 3
-# Of this many neighbouring n-grams the rarest becomes a seed.
-SEED_WINDOW = 3
-# Words inserted or left out that an alignment can follow away from its seed.
-SLACK = 12
+SEED_WORDS = 2
+# Half of a shorter item is two words that many texts hold by chance: it needs three in a row, or all it has.
+SHORT_ITEM = 5
+SHORT_SEED_WORDS = 3
 MIN_SCORE = 0.5
 BLOCK_ITEMS = 20_000
 # Alignments computed at once.
@@ -38,10 +38,14 @@ LEAKS = "array<struct<item_id: bigint, score: double, first_word: bigint, last_w
 
 @dataclass
 class Items:
-    """Word hashes of benchmark items and the places (item, offset) of their seeds."""
+    """Word hashes of benchmark items and the places (item, offset) of their seeds.
+
+    ``slack`` is the number of edits that a copy of each item can have.
+    """
 
     ids: np.ndarray
     words: list[np.ndarray]
+    slack: np.ndarray
     seeds: HashSet
     item: np.ndarray
     offset: np.ndarray
@@ -49,8 +53,8 @@ class Items:
 
 
 def _grams(words: np.ndarray) -> np.ndarray:
-    """N-gram hashes of an item; a shorter item is one gram."""
-    return ngram_hashes(words, min(SEED_WORDS, len(words)))
+    """Hashes of the n-grams of an item that can be seeds."""
+    return ngram_hashes(words, SEED_WORDS if len(words) >= SHORT_ITEM else min(SHORT_SEED_WORDS, len(words)))
 
 
 def _document_counts(docs: DataFrame, grams: np.ndarray) -> np.ndarray:
@@ -62,7 +66,7 @@ def _document_counts(docs: DataFrame, grams: np.ndarray) -> np.ndarray:
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 hashes = word_hashes(chunk)[0]
-                for size in range(1, SEED_WORDS + 1):
+                for size in range(1, SHORT_SEED_WORDS + 1):
                     at, member = known.find(ngram_hashes(hashes, size))
                     inside = chunk.doc[at] == chunk.doc[at + size - 1]
                     pairs = np.unique(chunk.doc[at[inside]] * np.int64(len(grams)) + member[inside])
@@ -77,7 +81,7 @@ def _document_counts(docs: DataFrame, grams: np.ndarray) -> np.ndarray:
     return total
 
 
-def prepare(docs: DataFrame, rows: pd.DataFrame) -> Items:
+def prepare(docs: DataFrame, rows: pd.DataFrame, min_score: float = MIN_SCORE) -> Items:
     """Seeds of the items in ``rows`` (item_id, text), by their document counts over all ``docs``."""
     ids, words = [], []
     for chunk in chunks(rows["text"]):
@@ -88,17 +92,17 @@ def prepare(docs: DataFrame, rows: pd.DataFrame) -> Items:
                 words.append(own)
     grams = np.unique(np.concatenate([_grams(w) for w in words])) if words else np.array([], dtype=np.uint64)
     counts = _document_counts(docs, grams) if len(grams) else np.array([], dtype=np.int64)
+    # Points that an alignment can lack; each edit costs one.
+    slack = np.array([len(own) - max(1, math.ceil(min_score * len(own) - 1e-9)) for own in words], dtype=np.int64)
     places = []
     for i, own in enumerate(words):
         number = np.searchsorted(grams, _grams(own))
-        width = min(SEED_WINDOW, len(number))
-        windows = np.lib.stride_tricks.sliding_window_view(counts[number], width)
-        offsets = np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
-        places += [(number[o], i, o) for o in offsets]
+        rarest = np.argsort(counts[number], kind="stable")
+        places += [(number[o], i, o) for o in (rarest[:slack[i] + 1] if len(own) >= SHORT_ITEM else rarest)]
     places.sort()
     seed, item, offset = (np.array(column, dtype=np.int64) for column in zip(*places)) if places else [np.zeros(0, np.int64)] * 3
     used = np.unique(seed)
-    return Items(np.array(ids, dtype=np.int64), words, HashSet(grams[used]), item, offset,
+    return Items(np.array(ids, dtype=np.int64), words, slack, HashSet(grams[used]), item, offset,
                  np.searchsorted(seed, np.r_[used, len(grams)]))
 
 
@@ -133,30 +137,32 @@ def align(items: list[np.ndarray], windows: list[np.ndarray]) -> np.ndarray:
 
 
 def leaks_column(items: Items, min_score: float = MIN_SCORE) -> Column:
-    """Leaks of ``items`` in the text column, best alignment per item, as ``LEAKS``."""
+    """Leaks of ``items`` in the text column, best alignment per item, as ``LEAKS``.
+
+    ``items`` must be prepared for ``min_score`` or less.
+    """
 
     def search(texts: pd.Series) -> pd.Series:
         found: list[list[dict]] = [[] for _ in range(len(texts))]
         for chunk in chunks(texts):
             hashes = word_hashes(chunk)[0]
             bounds = np.searchsorted(chunk.doc, np.arange(chunk.count + 1))
-            at, seed = items.seeds.find(ngram_hashes(hashes, SEED_WORDS))
-            for size in range(1, SEED_WORDS):
-                # Items shorter than a seed are sought as a whole.
-                short, member = items.seeds.find(ngram_hashes(hashes, size))
-                at, seed = np.r_[at, short], np.r_[seed, member]
+            hits = [items.seeds.find(ngram_hashes(hashes, size)) for size in range(1, SHORT_SEED_WORDS + 1)]
+            at, seed = (np.concatenate(column) for column in zip(*hits))
             spread = items.first[seed + 1] - items.first[seed]
             entry = np.repeat(items.first[seed] - np.r_[0, np.cumsum(spread)[:-1]], spread) + np.arange(spread.sum())
             at = np.repeat(at, spread)
             doc, item = chunk.doc[at], items.item[entry]
-            band = (at - items.offset[entry]) // SLACK
+            # Every edit moves an alignment by at most one word against its seed.
+            band = (at - items.offset[entry]) // np.maximum(items.slack[item], 1)
             places = np.unique(np.stack([doc, item, band], axis=1), axis=0) if len(at) else np.zeros((0, 3), dtype=np.int64)
             best: dict[tuple[int, int], tuple] = {}
             for low in range(0, len(places), BATCH):
                 some = places[low:low + BATCH]
                 lengths = np.array([len(items.words[i]) for i in some[:, 1]])
-                starts = np.maximum((some[:, 2] - 1) * SLACK, bounds[some[:, 0]])
-                ends = np.minimum((some[:, 2] + 2) * SLACK + lengths, bounds[some[:, 0] + 1])
+                slack = np.maximum(items.slack[some[:, 1]], 1)
+                starts = np.maximum((some[:, 2] - 1) * slack, bounds[some[:, 0]])
+                ends = np.minimum((some[:, 2] + 2) * slack + lengths, bounds[some[:, 0] + 1])
                 aligned = align([items.words[i] for i in some[:, 1]], [hashes[a:b] for a, b in zip(starts, ends)])
                 scores = aligned[:, 0] / lengths
                 for k in np.flatnonzero(scores >= min_score):
@@ -186,7 +192,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, name: str = "leaks", min_s
     for block in range(count):
         # About block_items rows, whatever the size of the benchmark.
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(count)) == block).orderBy("item_id", "text").toPandas()
-        prepared = prepare(docs, rows)
+        prepared = prepare(docs, rows, min_score)
         if prepared.words:
             found = F.concat(found, leaks_column(prepared, min_score))
     return docs.withColumn(name, found)

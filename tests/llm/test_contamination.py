@@ -66,6 +66,28 @@ def test_copies_and_edited_copies_are_found_and_clean_texts_are_not(spark):
     assert kept.columns == frame.columns and {r.doc_id for r in kept.collect()} == set(range(0, 200, 2))
 
 
+def test_every_copy_that_reaches_the_least_score_is_found(spark):
+    # Made-up words; the edits leave few runs of words whole.
+    rng = random.Random(11)
+    items = [[f"w{rng.randrange(400)}" for _ in range(rng.choice([5, 8, 15, 20, 40]))] for _ in range(20)]
+    docs = []
+    for i in range(400):
+        copy = list(items[i % 20])
+        if i < 40:
+            copy[4::5] = ["changed"] * len(copy[4::5])
+        elif i < 60:
+            copy = [w for k in range(0, len(copy), 3) for w in [*copy[k:k + 3], "added"]]
+        else:
+            copy = edit(rng, " ".join(copy), rng.choice([0.15, 0.25, 0.35])).split()
+        docs.append([f"w{rng.randrange(400)}" for _ in range(rng.randrange(20))] + copy + ["end"] * rng.randrange(9))
+    expected = {(d, i): score for d, text in enumerate(docs) for i, item in enumerate(items)
+                if (score := plain_score(item, text) / len(item)) >= contamination.MIN_SCORE}
+    got = contamination.with_leaks(spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id bigint, text string"),
+                                   spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id): r.score for r in got.selectExpr("doc_id", "inline(leaks)").collect()} == expected
+    assert len(expected) > 250
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "two words"), (3, "x " * 200_000 + "two words")], "doc_id bigint, text string")
     items = spark.createDataFrame([(1, None), (None, "x x x"), (2, ""), (3, "Two words"), (3, "Two words")], "item_id bigint, text string")
