@@ -2,7 +2,8 @@
 
 Texts are cut into overlapping blocks twice as long as the longest template, half a block
 apart, so any notice lies whole in one block. A block matches a template when it holds at
-least ``CONTAINMENT`` of the template's distinct words. Words are ordered from rare to
+least ``CONTAINMENT`` of the template's distinct words, among them the word that tells the
+license from others with the same wording. Words are ordered from rare to
 common over all documents; a block that matches must hold one of the template's first
 (rarest) words, so only blocks around those words are looked at. Length and positional
 bounds drop most of the rest before words are compared. No matching block is missed.
@@ -45,14 +46,18 @@ TEMPLATES = [
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
 ]
 
+# Word that tells a license from others; a template that has it matches no block without it.
+TELLING = {"mit": "mit", "apache": "apache", "gpl": "gnu", "cc-by": "attribution", "cc-by-nc": "nc", "cc-by-sa": "sa"}
+
 
 @dataclass
 class Template:
-    """Distinct words of a notice, as numbers in rare-to-common order."""
+    """Distinct words of a notice, as numbers in rare-to-common order; ``telling`` marks those no block may lack."""
 
     label: str
     words: np.ndarray
     needed: int
+    telling: np.ndarray
 
     @property
     def prefix(self) -> np.ndarray:
@@ -82,14 +87,15 @@ def word_order(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) ->
 
 
 def prepare(order: np.ndarray, templates: list[tuple[str, str]] = TEMPLATES,
-            containment: float = CONTAINMENT) -> tuple[list[Template], int]:
+            containment: float = CONTAINMENT, telling: dict[str, str] = TELLING) -> tuple[list[Template], int]:
     """Templates as word numbers in ``order``, and the longest template's length in words."""
     number = {int(word): i for i, word in enumerate(order)}
     prepared, longest = [], 1
     for label, text in templates:
         hashes = _hashes(text)
         words = np.array(sorted({number[int(h)] for h in hashes}))
-        prepared.append(Template(label, words, math.ceil(containment * len(words) - 1e-9)))
+        own = [number.get(int(h), -1) for h in _hashes(telling.get(label, ""))]
+        prepared.append(Template(label, words, math.ceil(containment * len(words) - 1e-9), np.isin(words, own)))
         longest = max(longest, len(hashes))
     return prepared, longest
 
@@ -118,7 +124,7 @@ def matches(chunk: Chunk, hashes: np.ndarray, known: HashSet, rank: np.ndarray,
             # After the first shared word, no more can be shared than either side has left.
             if min(len(template.words) - first, len(own) - place[first]) < template.needed:
                 continue
-            if shared.sum() >= template.needed:
+            if shared.sum() >= template.needed and shared[template.telling].all():
                 found.append((int(chunk.doc[start]), int(start - bounds[chunk.doc[start]]), t, float(shared.mean())))
     return found
 
@@ -132,7 +138,7 @@ def _places(hashes: np.ndarray, doc: np.ndarray, phrase: np.ndarray) -> np.ndarr
 
 
 def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, phrases: dict[str, str] = PHRASES,
-         containment: float = CONTAINMENT) -> DataFrame:
+         containment: float = CONTAINMENT, telling: dict[str, str] = TELLING) -> DataFrame:
     """License evidence of every document.
 
     Columns: doc_id, n_words, ``places`` (label, word) of every named phrase and ``blocks``
@@ -141,7 +147,7 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, phrases:
     empty lists; repeated rows are kept; other columns are not read.
     """
     order = word_order(docs, templates)
-    prepared, step = prepare(order, templates, containment)
+    prepared, step = prepare(order, templates, containment, telling)
     wanted = [(label, _hashes(phrase)) for phrase, label in phrases.items()]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

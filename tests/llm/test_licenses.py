@@ -18,7 +18,8 @@ def every_block(text, step):
         for label, template in licenses.TEMPLATES:
             wanted = set(words(template))
             share = len(block & wanted) / len(wanted)
-            if share >= licenses.CONTAINMENT:
+            telling = {licenses.TELLING.get(label)} & wanted
+            if share >= licenses.CONTAINMENT and telling <= block:
                 yield label, start, round(share, 9)
 
 
@@ -58,5 +59,14 @@ def test_named_phrases_and_odd_rows(spark, tmp_path):
     assert got[4, 200_001] == (1, 199_999, 199_999, "apache", "apache", 1.0)
 
 
+def test_notices_name_only_their_own_license(spark):
+    others = ["Released under the license", "Licensed under the License, Version 2.0", "Licensed under CC BY 4.0",
+              "This work is licensed under the Mozilla Public License, version 3"]
+    texts = [t for _, t in licenses.TEMPLATES] + others
+    found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    got = {r.doc_id: {b.label for b in r.blocks} for r in found}
+    assert got == dict(enumerate([{label} for label, _ in licenses.TEMPLATES] + [set()] * len(others)))
+
+
 def test_empty_table(spark):
     assert licenses.scan(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
