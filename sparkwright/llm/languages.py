@@ -25,7 +25,8 @@ from sparkwright.sources.tables import read_table
 
 # Rows with a declared language that the trigram models are fitted on at most (in expectation).
 TRAINING_ROWS = 20_000
-# Share of the training rows a language needs to get a model.
+# Rows a language needs to get a model; in a small corpus this share of the rows is enough.
+LANGUAGE_ROWS = 10
 LANGUAGE_SHARE = 0.001
 BUCKETS = 1 << 13
 # A text counts as at most this many independent trigrams, since neighbours overlap and repeat.
@@ -64,26 +65,41 @@ def declared_language(value: Column) -> Column:
 
 
 def train(rows: DataFrame, max_rows: int = TRAINING_ROWS) -> TrigramModels:
-    """Trigram models from the declared languages of at most about ``max_rows`` of ``rows`` (text, declared)."""
+    """Trigram models from the declared languages of at most about ``max_rows`` of ``rows`` (key, text, declared).
+
+    Every language has its own part of the training rows, so that a rare one is learned from all
+    its rows however large the corpus is.
+    """
     labelled = rows.where("declared is not null")
-    count = labelled.count()
-    share = min(1.0, max_rows / max(count, 1))
-    usable = (labelled.where(F.pmod(F.xxhash64("key", F.lit("language")), F.lit(1_000_000)) < int(share * 1_000_000))
-              .select("text", "declared"))
+    declared_rows = cut_lineage(labelled.groupBy("declared").agg(F.count("*").alias("rows")))
+    count = declared_rows.agg(F.sum("rows")).first()[0] or 0
+    languages = declared_rows.where(F.col("rows") >= min(LANGUAGE_ROWS, LANGUAGE_SHARE * count)).orderBy("rows", "declared").collect()
+    names = sorted(r.declared for r in languages)
+    if not names:
+        return TrigramModels([], np.zeros((0, BUCKETS), dtype=np.float32))
+    shares, left = [], float(max_rows)
+    for i, language in enumerate(languages):
+        # What rare languages do not use is left to the others.
+        taken = min(language.rows, left / (len(languages) - i))
+        left -= taken
+        shares += [F.lit(language.declared), F.lit(int(taken / language.rows * (1 << 40)))]
+    drawn = F.pmod(F.xxhash64("key", F.lit("language")), F.lit(1 << 40))
+    usable = labelled.where(drawn < F.try_element_at(F.create_map(*shares), "declared")).select("text", "declared")
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for declared, group in batch.groupby("declared"):
-                total = np.zeros(BUCKETS, dtype=np.int64)
+                total = totals.setdefault(declared, np.zeros(BUCKETS, dtype=np.int64))
                 for chunk in chunks(group["text"]):
                     total += np.bincount(_trigrams(chunk.data), minlength=BUCKETS)
-                yield pd.DataFrame({"declared": declared, "bucket": np.arange(BUCKETS), "seen": total, "rows": len(group)})
+        for declared, total in totals.items():
+            found = np.flatnonzero(total)
+            yield pd.DataFrame({"declared": declared, "bucket": found, "seen": total[found]})
 
-    counts = (usable.mapInPandas(tally, "declared string, bucket int, seen bigint, rows bigint")
-              .groupBy("declared", "bucket").agg(F.sum("seen").alias("seen"), F.sum("rows").alias("rows")))
-    # One row per language and bucket; rare declarations leave before anything is collected.
-    table = counts.where(F.col("rows") >= LANGUAGE_SHARE * share * count).toPandas()
-    names = sorted(table["declared"].unique())
+    # At most one row per language and bucket.
+    table = (usable.mapInPandas(tally, "declared string, bucket int, seen bigint")
+             .groupBy("declared", "bucket").agg(F.sum("seen").alias("seen")).toPandas())
     seen = np.zeros((len(names), BUCKETS))
     seen[np.searchsorted(names, table["declared"]), table["bucket"]] = table["seen"]
     seen[:, 0] = 0

@@ -29,6 +29,15 @@ def test_host_prior_moves_a_text_that_says_little(spark):
     assert on["berlin3"].text_language == on["news2"].text_language
 
 
+def test_a_rare_language_of_a_large_corpus_is_known(spark):
+    english = spark.range(20_000).selectExpr("id as key", f"format_string('{EN.format('%s')}', id) as text", "'en' as declared",
+                                             "'h' as host", "'com' as suffix")
+    german = spark.createDataFrame([(-i, DE.format(i), "de", "h", "com") for i in range(1, 13)], SCHEMA)
+    rows = english.unionByName(german)
+    assert languages.train(rows, max_rows=1000).languages == ["de", "en"]
+    assert {r.language for r in languages.identify(rows).where("key < 0").collect()} == {"de"}
+
+
 def test_declared_tags(spark):
     tags = ["en-US", " DE ", "fr_FR", "", None, "x", "123"]
     frame = spark.createDataFrame([(t,) for t in tags], "tag string")
