@@ -5,7 +5,8 @@ its length, link density and stop-word density and from the element it stands in
 too short or too plain to decide stay open. The second pass gives open blocks the label of
 their nearest decided neighbours. Where a page marks its ``article`` or ``main`` part, only
 that part is judged, its linked lists leave as menus and its borders count as good; other
-pages are bordered by boilerplate.
+pages are bordered by boilerplate. Where no block of such a page holds a known stop word, its
+language cannot be judged by them, and length and links alone decide.
 """
 
 from __future__ import annotations
@@ -189,6 +190,9 @@ def main_text(page: str | None) -> str:
     if in_article:
         found = [b for b in found if b.article]
     labels = [_first_pass(b) for b in found]
+    if not in_article and GOOD not in labels and all(ALL_STOP_WORDS.isdisjoint(b.text.lower().split()) for b in found):
+        labels = [GOOD if len(b.text) >= SHORT_CHARS and b.link_chars <= MAX_LINK_DENSITY * len(b.text) else label
+                  for b, label in zip(found, labels)]
     if in_article:
         menus = _menus(found, labels)
         found = [b for i, b in enumerate(found) if i not in menus]

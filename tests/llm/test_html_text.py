@@ -24,6 +24,14 @@ def test_block_rules_without_article_element():
     assert main_text(page).split("\n") == ["Heading", PROSE, "Brief.", PROSE, "x"]
 
 
+def test_pages_in_languages_without_known_stop_words():
+    russian = "Старый дом стоял на берегу реки, и каждое лето туда приезжали дети из соседнего города"
+    chinese = "老房子坐落在河边，每年夏天孩子们都会从邻近的城市来到这里，" * 3
+    for prose in (russian, chinese):
+        page = f"<div><a href=1>{prose}</a></div><p>{prose}</p><p>{prose}</p><div><a href=2>{prose}</a></div>"
+        assert main_text(page).split("\n") == [prose, prose]
+
+
 def test_broken_markup_and_empty_pages():
     assert main_text(None) == main_text("") == main_text("<p>  </p>") == main_text("<script>x") == ""
     assert main_text(f'<article><p title="a>b">{PROSE}<!-- gone --></article>') == PROSE
