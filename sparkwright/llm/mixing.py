@@ -5,7 +5,7 @@ the cell weights: it scales them to the target of one marginal after another unt
 marginals agree. A document's sampling probability is its cell's weight over its tokens,
 scaled to the wanted sample size. Everything runs as DataFrame operations.
 
-Topics are clusters of word-frequency vectors, found on a bounded sample and assigned to all.
+Topics are clusters of the word-frequency vectors of all documents.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ from sparkwright.sources.tables import read_table
 MARGINALS = ("source", "lang", "topic")
 TOPICS = 8
 TOPIC_BUCKETS = 1 << 10
-# Documents the topic clusters are found on (in expectation).
-TOPIC_SAMPLE = 5_000
 # Targets flatten the corpus: a value's share is raised to this power and rescaled.
 FLATTEN = 0.7
 # Share of all tokens that the sample holds.
@@ -47,25 +45,28 @@ def _words(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_words", F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"))
 
 
-def topic_model(docs: DataFrame, topics: int = TOPICS, sample: int = TOPIC_SAMPLE) -> PipelineModel | None:
+def topic_model(docs: DataFrame, topics: int = TOPICS) -> PipelineModel | None:
     """Clusters of documents by weighted word frequencies; None when the documents do not differ."""
-    count = docs.count()
-    part = F.pmod(F.xxhash64("text", F.lit("topics")), F.lit(1_000_000))
-    share = min(1.0, sample / max(count, 1))
-    chosen = cut_lineage(_words(docs.where(part < int(share * 1_000_000)).select("text")).select("_words"))
-    if chosen.isEmpty():
+    hashing = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=TOPIC_BUCKETS)
+    # Texts are split once; what goes on is a short sparse vector per document.
+    counts = cut_lineage(hashing.transform(_words(docs.select("text"))).select("_counts"))
+    if counts.isEmpty():
         return None
-    features = Pipeline(stages=[HashingTF(inputCol="_words", outputCol="_counts", numFeatures=TOPIC_BUCKETS),
-                                IDF(inputCol="_counts", outputCol="_weighted"),
-                                Normalizer(inputCol="_weighted", outputCol="_vector")]).fit(chosen)
-    vectors = features.transform(chosen).select("_vector")
+    features = Pipeline(stages=[IDF(inputCol="_counts", outputCol="_weighted"),
+                                Normalizer(inputCol="_weighted", outputCol="_vector")]).fit(counts)
+    vectors = features.transform(counts).select("_vector")
     rounded = F.transform(vector_to_array("_vector"), lambda v: F.round(v, 6))
-    # Clusters need as many different vectors.
-    topics = min(topics, vectors.select(F.count_distinct(F.xxhash64(rounded))).first()[0])
+
+    def different(rows: DataFrame) -> int:
+        return rows.select(F.count_distinct(F.xxhash64(rounded))).first()[0]
+
+    # Clusters need as many different vectors; mostly the first rows have them.
+    if different(vectors.limit(1000)) < topics:
+        topics = min(topics, different(vectors))
     if topics < 2:
         return None
     clusters = KMeans(k=topics, featuresCol="_vector", predictionCol="_topic", seed=SEED, maxIter=10).fit(vectors)
-    return PipelineModel([*features.stages, clusters])
+    return PipelineModel([hashing, *features.stages, clusters])
 
 
 def with_topics(docs: DataFrame, model: PipelineModel | None) -> DataFrame:

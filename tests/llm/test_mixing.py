@@ -49,3 +49,9 @@ def test_odd_rows(spark):
     assert kept.columns == [*docs.columns, "sampling_probability"]
     assert kept.where("topic <> 'clash'").count() == 0 and kept.count() == sum(r.sampled for r in got)
     assert mixing.mixed(docs.limit(0)).count() == mixing.calibrated_sample(docs.limit(0)).count() == 0
+
+
+def test_topics_are_found_on_all_documents(spark):
+    docs = spark.range(12_000).selectExpr("concat('word', id % 50, ' common') as text")
+    weights = mixing.topic_model(docs).stages[1]
+    assert weights.numDocs == 12_000 and max(weights.docFreq) == 12_000
