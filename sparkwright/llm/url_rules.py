@@ -60,7 +60,7 @@ def editorial_rule(rules: list[tuple[str, str]] = EDITORIAL_RULES) -> Column:
 def tokens(url: Column) -> Column:
     """Sorted distinct tokens: words of host labels and path parts, the suffix, and query keys; numbers are one token."""
     def tagged(tag: str, parts: Column) -> Column:
-        named = F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.regexp_replace(F.substring(p, 1, 64), r"\d+", "0"))
+        named = F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.regexp_replace(p, r"\d+", "0"))
         return F.transform(named, lambda p: F.concat(F.lit(tag), p))
 
     query = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)\?([^#]*)", 1)

@@ -17,6 +17,13 @@ def test_addresses_and_editorial_rules(spark):
                    8: ("notexample.com", "/en/", "com/", "allow"), 9: ("example.com", "/EN/", "com/", "allow"), 10: ("com", "/", "com/", "allow")}
 
 
+def test_long_parts_are_told_apart_by_their_ends(spark):
+    parts = ["a" * 70 + end for end in ("x", "y")]
+    frame = spark.createDataFrame([(f"http://b.com/{p}?{p}=1", "b.com", f"/{p}") for p in parts], "url string, host string, path string")
+    got = [r[0] for r in frame.select(url_rules.tokens(frame.url)).collect()]
+    assert [{f"path {p}", f"query {p}"} <= set(tokens) for p, tokens in zip(parts, got)] == [True, True]
+
+
 ROWS = [(["a", "b"], "block")] * 6 + [(["a", "c"], "allow")] * 5 + [(["b", "c"], "allow")] * 4 + [(["a", "b", "c"], "block")] + [(["c"], None)]
 
 
