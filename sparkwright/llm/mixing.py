@@ -10,6 +10,7 @@ Topics are clusters of the word-frequency vectors of all documents.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-from sparkwright.session import cut_lineage
+from sparkwright.session import checkpoint_dir, cut_lineage
 from sparkwright.sources.tables import read_table
 
 MARGINALS = ("source", "lang", "topic")
@@ -36,20 +37,25 @@ SWEEPS, LOOKS = 3, 12
 SEED = 29
 
 
-def token_count(text: Column) -> Column:
-    """Words of a text between white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("bigint")
+def word_counts(docs: DataFrame, seed: int = SEED) -> DataFrame:
+    """``docs`` with all that later steps need of ``text``, which is dropped.
 
-
-def _words(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_words", F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"))
+    Added are tokens (words between white space; 0 for null), ``_counts`` (hashed word
+    frequencies) and ``_draw`` (a number from 0 to 1 that hashes id and text). The rows are
+    stored, so every text is read once.
+    """
+    rows = (docs.withColumn("_words", F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"))
+            .withColumn("tokens", F.size(F.array_remove("_words", "")).cast("bigint"))
+            .withColumn("_draw", F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)))
+    hashed = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=TOPIC_BUCKETS).transform(rows)
+    stored = f"{checkpoint_dir(docs.sparkSession)}/words-{uuid.uuid4().hex}"
+    hashed.drop("_words", "text").write.parquet(stored)
+    return docs.sparkSession.read.parquet(stored)
 
 
-def topic_model(docs: DataFrame, topics: int = TOPICS) -> PipelineModel | None:
+def topic_model(counted: DataFrame, topics: int = TOPICS) -> PipelineModel | None:
     """Clusters of documents by weighted word frequencies; None when the documents do not differ."""
-    hashing = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=TOPIC_BUCKETS)
-    # Texts are split once; what goes on is a short sparse vector per document.
-    counts = cut_lineage(hashing.transform(_words(docs.select("text"))).select("_counts"))
+    counts = counted.select("_counts")
     if counts.isEmpty():
         return None
     features = Pipeline(stages=[IDF(inputCol="_counts", outputCol="_weighted"),
@@ -66,15 +72,14 @@ def topic_model(docs: DataFrame, topics: int = TOPICS) -> PipelineModel | None:
     if topics < 2:
         return None
     clusters = KMeans(k=topics, featuresCol="_vector", predictionCol="_topic", seed=SEED, maxIter=10).fit(vectors)
-    return PipelineModel([hashing, *features.stages, clusters])
+    return PipelineModel([*features.stages, clusters])
 
 
-def with_topics(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """``docs`` with column ``topic``: the number of the nearest cluster."""
+def with_topics(counted: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """``counted`` with column ``topic``: the number of the nearest cluster."""
     if model is None:
-        return docs.withColumn("topic", F.lit(0))
-    made = ["_words", "_counts", "_weighted", "_vector", "_topic"]
-    return model.transform(_words(docs)).withColumn("topic", F.col("_topic")).drop(*made)
+        return counted.withColumn("topic", F.lit(0)).drop("_counts")
+    return model.transform(counted).withColumn("topic", F.col("_topic")).drop("_counts", "_weighted", "_vector", "_topic")
 
 
 def flattened_targets(cells: DataFrame, marginal: str, power: float = FLATTEN) -> DataFrame:
@@ -118,12 +123,12 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
 
 
 def sampling_weights(docs: DataFrame, power: float = FLATTEN, keep: float = KEEP) -> DataFrame:
-    """(source, lang, topic, tokens, weight, probability) per cell of ``docs``, which has ``topic``.
+    """(source, lang, topic, tokens, weight, probability) per cell of ``docs``, which has ``topic`` and ``tokens``.
 
     Probabilities follow weight over tokens and are scaled until the sample holds the share
     ``keep`` of all tokens. Cells that would need more than they have are kept whole.
     """
-    cells = cut_lineage(docs.groupBy(*MARGINALS).agg(F.sum(token_count(F.col("text"))).alias("tokens")).where("tokens > 0"))
+    cells = cut_lineage(docs.groupBy(*MARGINALS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
     raked = rake(cells, {name: flattened_targets(cells, name, power) for name in MARGINALS})
     wanted = F.col("weight") / F.col("tokens")
     budget = keep * (raked.agg(F.sum("tokens")).first()[0] or 0)
@@ -141,12 +146,12 @@ def sampling_weights(docs: DataFrame, power: float = FLATTEN, keep: float = KEEP
 
 def _with_draw(docs: DataFrame, power: float, keep: float, seed: int) -> DataFrame:
     """``docs`` with topic, probability and whether the document's own draw falls below it."""
-    marked = with_topics(docs, topic_model(docs))
+    counted = word_counts(docs, seed)
+    marked = with_topics(counted, topic_model(counted))
     weights = sampling_weights(marked, power, keep).select(*[F.col(name).alias(f"_{name}") for name in MARGINALS], "probability")
     same = reduce(Column.__and__, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in MARGINALS])
-    drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     return (marked.join(broadcast_if_small(weights), same, "left").drop(*[f"_{name}" for name in MARGINALS])
-            .withColumn("probability", F.coalesce("probability", F.lit(0.0))).withColumn("sampled", drawn < F.col("probability")))
+            .withColumn("probability", F.coalesce("probability", F.lit(0.0))).withColumn("sampled", F.col("_draw") < F.col("probability")))
 
 
 def calibrated_sample(docs: DataFrame, power: float = FLATTEN, keep: float = KEEP, seed: int = SEED) -> DataFrame:
@@ -157,8 +162,7 @@ def calibrated_sample(docs: DataFrame, power: float = FLATTEN, keep: float = KEE
     languages are values of their own; texts without words have probability 0.
     """
     narrow = docs.select("doc_id", "text", "source", "lang")
-    return _with_draw(narrow, power, keep, seed).select("doc_id", "source", "lang", "topic", token_count(F.col("text")).alias("tokens"),
-                                                  "probability", "sampled")
+    return _with_draw(narrow, power, keep, seed).select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
 
 
 def document_mixture(spark: SparkSession, source_dir: str) -> DataFrame:

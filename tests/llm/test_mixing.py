@@ -52,6 +52,6 @@ def test_odd_rows(spark):
 
 
 def test_topics_are_found_on_all_documents(spark):
-    docs = spark.range(12_000).selectExpr("concat('word', id % 50, ' common') as text")
-    weights = mixing.topic_model(docs).stages[1]
+    docs = spark.range(12_000).selectExpr("id as doc_id", "concat('word', id % 50, ' common') as text")
+    weights = mixing.topic_model(mixing.word_counts(docs)).stages[0]
     assert weights.numDocs == 12_000 and max(weights.docFreq) == 12_000
