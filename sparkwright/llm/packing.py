@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -36,7 +37,7 @@ WINDOW = 4096
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
 # Tokens whose documents are indexed together; bounds the memory of a task.
-SHARD_TOKENS = 1 << 20
+SHARD_TOKENS = 1 << 19
 # Letters from which a token can be the main word of a document; shorter ones are mostly function words.
 MAIN_LETTERS = 6
 # The usual BM25 constants: saturation of repeated words, and how far long documents are discounted.
@@ -47,7 +48,6 @@ KNOWN_WORDS = 1_000_000
 BLOCK_CHARS = 1 << 18
 # Ending of the tokens that close a word, in vocabularies that mark it.
 WORD_END = "</w>"
-SENTENCE_MARKS = ".,;:!?"
 
 
 @functools.lru_cache(maxsize=1)
@@ -70,6 +70,8 @@ class Encoder:
         self.closes_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.closes_word[[i for word, i in vocabulary.items() if word.endswith(WORD_END)]] = True
         self.by_word = self._plain(["One, two\nthree"])[0] == b"".join(self._plain(["One", ",", "two", "three"]))
+        special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.marks = "".join(mark for mark in string.punctuation if mark not in special)
         self.known: dict[str, bytes] = {}
 
     def _plain(self, texts: list[str]) -> list[bytes]:
@@ -87,22 +89,30 @@ class Encoder:
         found.update(zip(rest, self._plain(rest)))
         return found
 
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of ``words``; marks after a letter or digit are tokens of their own."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        parts = {}
+        for word in words:
+            body = word.rstrip(self.marks)
+            parts[word] = (body, word[len(body):]) if body[-1:].isalnum() else (word, "")
+        new = {part for pair in parts.values() for part in pair}.difference(self.known)
+        self.known.update(self._words(list(new)))
+        self.known.update({word: self.known[body] + self.known[mark] for word, (body, mark) in parts.items()})
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text, equal to those the tokenizer gives the whole text."""
         if not self.by_word:
             return self._plain(texts)
-        split = []
-        for text in texts:
-            words = []
-            for word in text.replace("\n", " ").split(" "):
-                body = word.rstrip(SENTENCE_MARKS)
-                # Marks after a letter or digit are tokens of their own.
-                words += (body, word[len(body):]) if len(body) < len(word) and body[-1:].isalnum() else (word,)
-            split.append(words)
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        self.known.update(self._words(list(set().union(*split).difference(self.known))))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        found = [list(map(self.known.get, words)) for words in split]
+        unknown = {i: {w for w, ids in zip(words, found[i]) if ids is None} for i, words in enumerate(split) if None in found[i]}
+        if unknown:
+            self._learn(set().union(*unknown.values()))
+            for i, words in unknown.items():
+                found[i] = [self.known[w] if ids is None else ids for w, ids in zip(split[i], found[i])]
+        return [b"".join(ids) for ids in found]
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,12 +169,17 @@ def corpus_statistics(encoded: DataFrame) -> CorpusStatistics:
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(1, dtype=np.int64)
+        last = np.zeros(1, dtype=np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                kinds = np.unique(np.frombuffer(ids, dtype="<u4"))
-                if kinds[-1] >= len(counts):
-                    counts = np.concatenate([counts, np.zeros(int(kinds[-1]) + 1, dtype=np.int64)])
-                counts[kinds] += 1
+            for data in batch["ids"]:
+                ids = np.frombuffer(data, dtype="<u4")
+                if ids.max() >= len(counts):
+                    more = (0, int(ids.max()) + 1 - len(counts))
+                    counts, last = np.pad(counts, more), np.pad(last, more)
+                # Only the last place of each id counts, so a document counts once.
+                places = np.arange(len(ids))
+                last[ids] = places
+                counts[ids[last[ids] == places]] += 1
         found = np.flatnonzero(counts)
         yield pd.DataFrame({"id": found, "documents": counts[found]})
 

@@ -114,3 +114,12 @@ def test_checksums_of_the_documents(spark, sf0001):
     for r in rows:
         own = np.array([*ids[r.doc_id], packing.END_ID][r.start:r.start + r.length], "<u4")
         assert zlib.crc32(own.tobytes()) == r.ids_crc32
+
+
+def test_statistics_cover_all_documents(spark):
+    docs = [[3, 3, 9], [3], [70_000, 9, 9], [2]]
+    encoded = spark.createDataFrame([(bytearray(np.array(d, "<u4").tobytes()), len(d)) for d in docs], "ids binary, tokens bigint")
+    corpus = packing.corpus_statistics(encoded)
+    assert (corpus.documents, corpus.mean_tokens) == (4, 2.0)
+    held = {3: 2, 9: 2, 70_000: 1, 2: 1, 5: 0}
+    assert all(corpus.rarity[i] == pytest.approx(np.log(1 + (4 - n + 0.5) / (n + 0.5))) for i, n in held.items())
