@@ -20,6 +20,12 @@ def _files(spark: SparkSession, path: str):
     return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder stands at ``path``, on any file system that Spark reads."""
+    folder, files = _files(spark, path)
+    return files.exists(folder)
+
+
 def _publication(spark: SparkSession, path: str) -> int:
     """Number of the last publication; 0 when there is none."""
     folder, files = _files(spark, path)

@@ -153,7 +153,7 @@ def current_orders(order_docs: DataFrame) -> DataFrame:
     return orders.select(
         F.col("object_id").alias("order_key"), F.col("doc.user.id").alias("user_id"),
         F.col("doc.restaurant.id").alias("restaurant_id"),
-        F.date_trunc("second", text_ts(F.col("doc.date"))).alias("order_ts"),
+        text_ts(F.col("doc.date")).alias("ordered_at"), F.date_trunc("second", text_ts(F.col("doc.date"))).alias("order_ts"),
         F.col("doc.final_status").alias("order_status"), "doc")
 
 
@@ -176,7 +176,7 @@ def orders_fact(order_docs: DataFrame) -> DataFrame:
     active = with_user.join(
         versions,
         (with_user["restaurant_id"] == versions["restaurant_id"])
-        & (versions["active_from"] <= with_user["order_ts"]) & (with_user["order_ts"] < versions["active_to"]),
+        & (versions["active_from"] <= with_user["ordered_at"]) & (with_user["ordered_at"] < versions["active_to"]),
         "left_semi")
     return active.select("order_key", "user_id", "restaurant_id", F.col("order_ts").cast("timestamp"),
                          "order_status")
@@ -592,11 +592,11 @@ _ORDERS_FACT_SQL = f"""
   cur AS (SELECT object_id, arg_max(object_value, (update_ts, object_value)) AS o FROM order_docs
           WHERE collection = 'orders' GROUP BY object_id),
   o AS (SELECT object_id AS order_key, o->'user'->>'id' AS user_id, o->'restaurant'->>'id' AS restaurant_id,
-               date_trunc('second', TRY_CAST(o->>'date' AS TIMESTAMP)) AS order_ts, o->>'final_status' AS order_status
+               TRY_CAST(o->>'date' AS TIMESTAMP) AS ordered_at, o->>'final_status' AS order_status
         FROM cur)
-  SELECT * FROM o WHERE user_id IN (SELECT object_id FROM order_docs WHERE collection = 'users')
-    AND EXISTS (SELECT 1 FROM v WHERE v.restaurant_id = o.restaurant_id AND v.active_from <= o.order_ts
-                AND o.order_ts < v.active_to)
+  SELECT order_key, user_id, restaurant_id, date_trunc('second', ordered_at) AS order_ts, order_status FROM o WHERE user_id IN (SELECT object_id FROM order_docs WHERE collection = 'users')
+    AND EXISTS (SELECT 1 FROM v WHERE v.restaurant_id = o.restaurant_id AND v.active_from <= o.ordered_at
+                AND o.ordered_at < v.active_to)
 """
 
 DDS_ORDERS_FACT_SQL = f"SELECT * FROM ({_ORDERS_FACT_SQL})"

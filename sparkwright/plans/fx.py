@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions.geo import comma_decimal
 from sparkwright.operators.loads import insert_new
+from sparkwright.operators.stored import publish, read_stored
+from sparkwright.session import job_folder
 from sparkwright.sources.landed import parse_lines
 from sparkwright.sources.tables import read_table
 
@@ -56,7 +58,9 @@ def load_rates(landed: DataFrame, currencies: list[str] | None = None, codes: di
 
 
 def fx_rates_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_rates(read_table(spark, source_dir, "landed_csv"))
+    """Add the landed rates to the stored ones; a rate that is stored already stays as it is."""
+    path = job_folder(spark, source_dir, "fx_rates")
+    return publish(load_rates(read_table(spark, source_dir, "landed_csv"), existing=read_stored(spark, path)), path)
 
 
 # DuckDB statement of the load with its default parameters, used by the tests.

@@ -69,8 +69,11 @@ def fan_out(active: DataFrame, batch_id: int, subscribers: DataFrame, sink: str,
 
 def run_notifications(spark: SparkSession, source_dir: str, now: int | None = None,
                       kafka_in: dict | None = None, kafka_out: dict | None = None) -> DataFrame:
-    """Run the notification stream over everything available and return the table it wrote."""
-    checkpoint, sink = stream_paths(spark, "campaign_notifications", source_dir, str(now))
+    """Run the notification stream over everything available and return the table it wrote.
+
+    Later runs go on where this one stopped, whatever their ``now``, so a campaign is announced once.
+    """
+    checkpoint, sink = stream_paths(spark, "campaign_notifications", source_dir)
     subscribers = read_table(spark, source_dir, "subscribers")
     stream = active_campaigns(topic_stream(spark, source_dir, kafka=kafka_in), F.lit(now).cast("bigint") if now is not None else None)
     query = (stream.writeStream.option("checkpointLocation", checkpoint)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparkwright.operators.stored import exists
 from sparkwright.session import stream_root, warehouse_dir
 
 
@@ -48,12 +49,18 @@ def written_before(spark: SparkSession, sink: str, batch_id: int, schema: str) -
     return spark.read.schema(f"{schema}, batch_id bigint").parquet(sink).where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
-def previous_version(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    """The version of a keyed table that the batch before ``batch_id`` wrote; None at the start.
+def read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """Everything micro-batches have written to ``sink``; empty before the first one."""
+    if not exists(spark, sink):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink).drop("batch_id")
 
-    A missing version is an error: going on without it would lose everything counted so far.
-    """
-    return spark.read.parquet(f"{table}/version={batch_id - 1}") if batch_id else None
+
+def open_state(spark: SparkSession, checkpoint: str) -> DataFrame | None:
+    """What an aggregating stream has not emitted yet: (key, value) rows of its last finished micro-batch."""
+    if not exists(spark, f"{checkpoint}/commits/0"):
+        return None
+    return spark.read.format("statestore").load(checkpoint)
 
 
 def run_available(query: StreamingQuery) -> None:
