@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkwright.operators.joins import packed_blocks
+from sparkwright.operators.joins import DEFAULT_BROADCAST_ROWS
+from sparkwright.session import cut_lineage
 
 EARTH_RADIUS_KM = 6371.0
 
 # Largest centre table compiled into one generated expression.
 UNROLL_CENTRES = 256
 
+# Widths of the grid cells that index a larger one, from coarse to fine; each divides the one before.
+INDEX_DEGREES = (30, 6, 2)
+
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """2·R·asin(√(sin²(Δφ/2) + cos φ1 · cos φ2 · sin²(Δλ/2))) on degrees; the root is clamped to 1."""
@@ -38,13 +44,49 @@ def _chord(phi: Column, lmb: Column, c_phi: Column, c_lmb: Column, c_cos: Column
     return s1 * s1 + F.cos(phi) * c_cos * s2 * s2
 
 
+def _cell(lat: Column, lon: Column, degrees: float) -> Column:
+    """Number of the latitude-longitude cell of ``degrees`` width that holds a point."""
+    row = F.least(F.floor((lat + 90) / degrees), F.lit(round(180 / degrees) - 1))
+    column = F.least(F.floor(F.pmod(lon + 180, F.lit(360.0)) / degrees), F.lit(round(360 / degrees) - 1))
+    # F.least skips nulls, so a missing coordinate is told apart here.
+    return F.when(lat.isNotNull() & lon.isNotNull(), (row * round(360 / degrees) + column).cast("int"))
+
+
+def nearest_candidates(places: DataFrame, levels: tuple[int, ...] = INDEX_DEGREES) -> DataFrame:
+    """(cell, candidates): for every cell of the finest level the centres that are nearest to some point in it.
+
+    Seen from the middle of a cell, the nearest centre of any of its points is at most one cell
+    diameter farther away than the nearest centre of the middle. Each level searches only the
+    candidates of the cell above, so no cell meets all centres but the first few.
+    """
+    found, coarse = None, None
+    for degrees in levels:
+        columns, count = 360 // degrees, 180 // degrees * (360 // degrees)
+        middle = [((F.floor(F.col("cell") / columns) + 0.5) * degrees - 90).alias("mid_lat"),
+                  ((F.col("cell") % columns + 0.5) * degrees - 180).alias("mid_lon")]
+        if found is None:
+            pairs = places.select(F.struct(*places.columns).alias("place"), F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("cell"))
+            pairs = pairs.select("*", *middle)
+        else:
+            cells = places.sparkSession.range(count).select(F.col("id").cast("int").alias("cell")).select("*", *middle)
+            above = found.withColumnRenamed("cell", "above")
+            pairs = cells.withColumn("above", _cell(F.col("mid_lat"), F.col("mid_lon"), coarse)).join(above, "above").drop("above")
+        away = haversine_km(F.col("mid_lat"), F.col("mid_lon"), F.degrees("place.phi"), F.degrees("place.lmb"))
+        # No point of a cell is farther from its middle than half its height and half its width at the equator.
+        diameter = 2 * EARTH_RADIUS_KM * math.radians(degrees)
+        pairs = pairs.withColumn("away", away)
+        nearest = pairs.groupBy("cell").agg((F.min("away") + diameter).alias("reach"))
+        found, coarse = cut_lineage(pairs.join(nearest, "cell").where("away <= reach").select("cell", "place")), degrees
+    return found.groupBy("cell").agg(F.collect_list("place").alias("candidates"))
+
+
 def with_nearest(events: DataFrame, centres: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Add ``zone_id``, ``city``, ``timezone`` and ``distance_km`` of each row's nearest centre.
 
-    The events are never shuffled. Up to ``UNROLL_CENTRES`` centres are compiled into plain
-    generated arithmetic; more are scanned as broadcast arrays, one bounded block after
-    another. Both compare the same term, equal ones go to the smaller id, and only the winner
-    pays for asin and sqrt.
+    Up to ``UNROLL_CENTRES`` centres are compiled into plain generated arithmetic. More are
+    indexed by grid cell, and a row meets only the candidates of its own cell; the index is
+    broadcast while it is small. Both ways compare the same term, equal ones go to the smaller
+    id, and only the winner pays for asin and sqrt.
     """
     places = centres.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "id", "city", "timezone", F.radians("lat").alias("phi"), F.radians("lon").alias("lmb"), F.cos(F.radians("lat")).alias("cos"))
@@ -61,12 +103,13 @@ def with_nearest(events: DataFrame, centres: DataFrame, lat: str = "lat", lon: s
         staged = events.select("*", *terms).withColumn("_least", least).withColumn("_pick", pick)
         found = staged.select(*events.columns, F.struct(F.col("_least").alias("term"), *named).alias("_best"))
     else:
-        found = events.withColumn("_best", F.lit(None).cast("struct<term: double, id: int, city: string, timezone: string>"))
-        for block in packed_blocks(places, F.struct(*places.columns)):
-            nearest = F.array_min(F.transform("items", lambda c: F.struct(
-                _chord(phi, lmb, c["phi"], c["lmb"], c["cos"]).alias("term"), c["id"].alias("id"), c["city"].alias("city"),
-                c["timezone"].alias("timezone"))))
-            found = found.crossJoin(block).withColumn("_best", F.array_min(F.array_compact(F.array("_best", nearest)))).drop("items")
+        index = cut_lineage(nearest_candidates(places))
+        held = index.agg(F.sum(F.size("candidates"))).first()[0]
+        nearest = F.array_min(F.transform("candidates", lambda c: F.struct(
+            _chord(phi, lmb, c["phi"], c["lmb"], c["cos"]).alias("term"), c["id"].alias("id"), c["city"].alias("city"),
+            c["timezone"].alias("timezone"))))
+        found = (events.withColumn("cell", _cell(F.col(lat), F.col(lon), INDEX_DEGREES[-1]))
+                 .join(F.broadcast(index) if held <= DEFAULT_BROADCAST_ROWS else index, "cell", "left").withColumn("_best", nearest))
     distance = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.sqrt(F.col("_best.term")), F.lit(1.0)))
     return found.select(*events.columns, F.col("_best.id").cast("int").alias("zone_id"), F.col("_best.city").alias("city"),
                         F.col("_best.timezone").alias("timezone"), distance.alias("distance_km"))

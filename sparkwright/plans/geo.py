@@ -1,9 +1,9 @@
 """Geo lake marts: nearest city per event, user home city and travels, zone activity,
 friend recommendations and approximate daily zone users, all over the whole lake.
 
-Cities are a small broadcast array, so locating events never shuffles them. Per-user
-sequences are built per (user, day) first and stitched per user, so a very active
-account is split over its days instead of one task sorting all of its messages.
+Cities are a small broadcast table, so locating events never shuffles them. Per-user
+sequences are shortened per hour and day before they are joined per user, so a very active
+account is split over its hours instead of one task sorting all of its messages.
 Friend candidates are found by an equi-join on 3-D grid cells one radius wide.
 """
 
@@ -78,30 +78,28 @@ def home_city(messages: DataFrame, min_days: int = 27) -> DataFrame:
                        F.col("home_days").cast("bigint").alias("home_days"))
 
 
+VISIT = ["ts", "message_id", "city"]
+
+
+def _city_changes(visits: DataFrame, period: str) -> DataFrame:
+    """``visits`` without those in the same city as the user's visit before, seen within each ``period``."""
+    before = F.lag("city").over(Window.partitionBy("user_id", F.date_trunc(period, "ts")).orderBy(*VISIT))
+    return visits.withColumn("_before", before).where(~F.col("_before").eqNullSafe(F.col("city"))).drop("_before")
+
+
 def travel_history(messages: DataFrame) -> DataFrame:
     """Cities in time order (time, then message id) with consecutive repeats collapsed.
 
-    Repeats are collapsed inside each (user, day) with a window, then the day chunks are
-    joined in date order, dropping a chunk's first city when it equals the previous
-    chunk's last one.
+    Repeats go within each hour first, so that one busy user's day spreads over many tasks, and
+    then within each day over the few visits left. What remains of a user is about as long as
+    the result; there only the edges of days are compared.
     """
-    rows = messages.select("user_id", "ts", "message_id", "city", F.to_date("ts").alias("day"))
-    w = Window.partitionBy("user_id", "day").orderBy("ts", "message_id")
-    changes = rows.withColumn("_prev", F.lag("city").over(w)).where(~F.col("_prev").eqNullSafe(F.col("city")))
-    chunks = changes.groupBy("user_id", "day").agg(
-        F.array_sort(F.collect_list(F.struct("ts", "message_id", "city"))).alias("_c"))
-    chunks = chunks.select("user_id", "day", F.transform("_c", lambda x: x["city"]).alias("cities"))
-    per_user = chunks.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("day", "cities"))).alias("_d"))
-    empty = F.array().cast("array<string>")
-
-    def stitch(acc, chunk):
-        c = chunk["cities"]
-        drop_first = (F.size(acc) > 0) & (F.element_at(acc, -1) == F.element_at(c, 1))
-        return F.concat(acc, F.when(drop_first, F.slice(c, 2, F.size(c))).otherwise(c))
-
-    travel = F.aggregate(F.col("_d"), empty, stitch)
-    return per_user.select("user_id", F.size(travel).cast("int").alias("travel_count"),
-                           travel.alias("travel_array"))
+    changes = _city_changes(_city_changes(messages.select("user_id", *VISIT), "hour"), "day")
+    visits = F.col("visits")
+    per_user = changes.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct(*VISIT))).alias("visits"))
+    moved = F.filter(visits, lambda visit, i: (i == 0) | (F.get(visits, i - 1)["city"] != visit["city"]))
+    return per_user.select("user_id", F.transform(moved, lambda visit: visit["city"]).alias("travel_array")).select(
+        "user_id", F.size("travel_array").cast("int").alias("travel_count"), "travel_array")
 
 
 def last_message(messages: DataFrame) -> DataFrame:

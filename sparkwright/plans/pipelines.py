@@ -296,16 +296,16 @@ def weather_refresh_job(spark: SparkSession, source_dir: str, day=None) -> DataF
 
 
 def order_stream_chain_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Read the order stream to its end, load what is new into the order vault and publish the counters."""
-    sink = orders.run_enrich(spark, source_dir)
-    store = Warehouse(spark, "order_stream_chain", source_dir)
-    enriched = lambda: orders.read_enriched(spark, sink)
-    steps: list[Step] = [
-        ("order_stream_enrich", enriched),
-        ("order_vault_hubs", lambda: orders.vault_hubs(enriched(), store.stored("order_vault_hubs"))),
-        ("order_vault_links", lambda: orders.vault_links(enriched(), store.stored("order_vault_links"))),
-        ("satellites", lambda: orders.vault_satellites(enriched(), store.stored("satellites"))),
-        ("user_product_counters", lambda: orders.user_product_counters_job(spark, source_dir)),
-        ("user_category_counters", lambda: orders.user_category_counters_job(spark, source_dir)),
-    ]
-    return store.run(steps).where(F.col("step") != "satellites")
+    """Read the order stream to its end and count the rows of the tables it keeps.
+
+    The order vault and the counters are extended by each micro-batch of new orders.
+    """
+    tables = {
+        "order_stream_enrich": orders.order_stream_enrich_job,
+        "order_vault_hubs": orders.order_vault_hubs_job,
+        "order_vault_links": orders.order_vault_links_job,
+        "user_product_counters": orders.user_product_counters_job,
+        "user_category_counters": orders.user_category_counters_job,
+    }
+    counts = [(step, job(spark, source_dir).count()) for step, job in tables.items()]
+    return spark.createDataFrame(counts, "step string, rows bigint")

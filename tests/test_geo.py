@@ -1,5 +1,10 @@
+import datetime as dt
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
 from sparkwright.functions import geo as geo_functions
-from sparkwright.operators.joins import packed_blocks
 from sparkwright.plans import geo
 from tests.oracle import assert_matches
 
@@ -41,5 +46,39 @@ def test_any_number_of_centres_gives_the_same_nearest_city(spark, sf0001, monkey
     cities = spark.read.parquet(f"{sf0001}/geo_cities.parquet")
     few = sorted(map(str, geo.nearest_city_events(events, cities).collect()))
     monkeypatch.setattr(geo_functions, "UNROLL_CENTRES", 3)
-    monkeypatch.setattr(geo_functions, "packed_blocks", lambda table, item: packed_blocks(table, item, rows_per_block=15))
     assert sorted(map(str, geo.nearest_city_events(events, cities).collect())) == few
+
+
+def test_grid_index_finds_the_nearest_of_many_centres(spark):
+    rng = np.random.default_rng(5)
+    lat, lon = np.degrees(np.arcsin(rng.uniform(-1, 1, 700))), rng.uniform(-180, 180, 700)
+    lat[:300], lon[:300] = rng.normal(48, 2, 300), rng.normal(9, 3, 300)
+    centres = spark.createDataFrame([(i, f"c{i}", "UTC", float(a), float(b)) for i, (a, b) in enumerate(zip(lat, lon))],
+                                    "id int, city string, timezone string, lat double, lon double")
+    points = [(90.0, 10.0), (-90.0, 0.0), (0.0, 180.0), (0.0, -180.0), (12.0, 359.0), (None, 5.0)]
+    points += [(float(a), float(b)) for a, b in zip(np.degrees(np.arcsin(rng.uniform(-1, 1, 1500))), rng.uniform(-180, 180, 1500))]
+    points += [(float(a), float(b)) for a, b in zip(rng.normal(48, 3, 500), rng.normal(9, 4, 500))]
+    rows = geo_functions.with_nearest(spark.createDataFrame(points, "lat double, lon double"), centres).collect()
+    assert len(rows) == len(points)
+    p1, l1 = np.radians(lat), np.radians(lon)
+    for row in rows:
+        if row.lat is None:
+            assert row.zone_id is None
+            continue
+        p, l = np.radians(row.lat), np.radians(row.lon)
+        away = 2 * 6371 * np.arcsin(np.minimum(1, np.sqrt(np.sin((p1 - p) / 2) ** 2 + np.cos(p) * np.cos(p1) * np.sin((l1 - l) / 2) ** 2)))
+        assert row.distance_km == pytest.approx(away.min(), abs=1e-6)
+    index = geo_functions.nearest_candidates(centres.select("id", "city", "timezone", F.radians("lat").alias("phi"), F.radians("lon").alias("lmb"),
+                                                            F.cos(F.radians("lat")).alias("cos")))
+    assert index.selectExpr("avg(size(candidates))").first()[0] < 700 / 20
+
+
+def test_travels_of_a_busy_user(spark):
+    rng = np.random.default_rng(8)
+    rows = [(int(u), dt.datetime(2024, 3, 1) + dt.timedelta(minutes=int(m)), i, "ABC"[int(c)])
+            for i, (u, m, c) in enumerate(zip(rng.integers(0, 2, 900), rng.integers(0, 3 * 1440, 900), np.repeat(rng.integers(0, 3, 300), 3)))]
+    got = geo.travel_history(spark.createDataFrame(rows, "user_id bigint, ts timestamp, message_id bigint, city string")).collect()
+    for row in got:
+        cities = [city for user, _, _, city in sorted(rows, key=lambda r: r[1:3]) if user == row.user_id]
+        want = [c for i, c in enumerate(cities) if i == 0 or cities[i - 1] != c]
+        assert row.travel_array == want and row.travel_count == len(want)
