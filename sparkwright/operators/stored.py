@@ -26,6 +26,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(folder)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write one short line of ASCII text to the file at ``path``."""
+    target, files = _files(spark, path)
+    out = files.create(target, True)
+    out.writeBytes(text + "\n")
+    out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The line that ``write_note`` left at ``path``; None without such a file."""
+    target, files = _files(spark, path)
+    if not files.exists(target):
+        return None
+    stream = files.open(target)
+    text = stream.readLine()
+    stream.close()
+    return text
+
+
 def _publication(spark: SparkSession, path: str) -> int:
     """Number of the last publication; 0 when there is none."""
     folder, files = _files(spark, path)

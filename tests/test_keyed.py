@@ -41,3 +41,15 @@ def test_no_rows(spark, tmp_path):
     assert read_keyed(spark, path) is None
     fold_into(path, _changes(spark, {"a": 1}), ["user"], _summed)
     assert read_keyed(spark, path).collect() == [("a", 1)]
+
+
+def test_growing_tables_get_more_buckets(spark, tmp_path):
+    path, want = str(tmp_path / "t"), {}
+    for number in range(5):
+        counts = {f"u{i}": 1 for i in range(30 * number, 30 * number + 60)}
+        for _ in range(2):
+            touched = fold_into(path, _changes(spark, counts), ["user"], _summed, number, buckets=2, bucket_rows=20)
+        for user in counts:
+            want[user] = want.get(user, 0) + 1
+        assert {r.user: r.n for r in read_keyed(spark, path).collect()} == want
+    assert len(touched) > 2 and len(fold_into(path, _changes(spark, {"u1": 1}), ["user"], _summed, bucket_rows=20)) == 1
