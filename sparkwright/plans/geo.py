@@ -10,7 +10,6 @@ Friend candidates are found by an equi-join on 3-D grid cells one radius wide.
 from __future__ import annotations
 
 from itertools import product
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -215,6 +214,26 @@ def friend_recommendations(events: DataFrame, cities: DataFrame, as_of=None, rad
         F.from_utc_timestamp(F.col("as_of"), F.col("timezone")).alias("local_time"))
 
 
+def write_partitions(events: DataFrame, counts: DataFrame, target: str, rows_per_file: int = 1_000_000) -> None:
+    """Replace the (date, event_type) partitions that ``events`` has rows for; ``counts`` holds their ``rows``."""
+    files = counts.select("date", "event_type",
+                          F.greatest(F.ceil(F.col("rows") / F.lit(rows_per_file)), F.lit(1)).alias("_files"))
+    salted = events.join(broadcast_if_small(files), events["date"].eqNullSafe(files["date"])
+                           & events["event_type"].eqNullSafe(files["event_type"])).drop(
+        files["date"], files["event_type"])
+    salt = F.pmod(F.xxhash64(*events.columns), F.col("_files"))
+    (salted.repartition("date", "event_type", salt).drop("_files").sortWithinPartitions("date", "event_type")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date", "event_type").parquet(target))
+
+
+def empty_partition(events: DataFrame, target: str, date, event_type: str | None) -> None:
+    """Leave a partition of the lake without rows."""
+    escape = events.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    name = escape(event_type) if event_type is not None else "__HIVE_DEFAULT_PARTITION__"
+    events.drop("date", "event_type").limit(0).write.mode("overwrite").parquet(f"{target.rstrip('/')}/date={date}/event_type={name}")
+
+
 def repartition_lake(events: DataFrame, target: str, days: list | None = None, rows_per_file: int = 1_000_000
                      ) -> DataFrame:
     """Write the selected dates under date/event_type partitions, replacing only those dates.
@@ -232,15 +251,7 @@ def repartition_lake(events: DataFrame, target: str, days: list | None = None, r
     counts = cut_lineage(selected.groupBy("date", "event_type").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("lat").isNotNull() & F.col("lon").isNotNull()).alias("located")))
-    files = counts.select("date", "event_type",
-                          F.greatest(F.ceil(F.col("rows") / F.lit(rows_per_file)), F.lit(1)).alias("_files"))
-    salted = selected.join(broadcast_if_small(files), selected["date"].eqNullSafe(files["date"])
-                           & selected["event_type"].eqNullSafe(files["event_type"])).drop(
-        files["date"], files["event_type"])
-    salt = F.pmod(F.xxhash64(*events.columns), F.col("_files"))
-    (salted.repartition("date", "event_type", salt).drop("_files").sortWithinPartitions("date", "event_type")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", "event_type").parquet(target))
+    write_partitions(selected, counts, target, rows_per_file)
     _clear_stale_types(events, target, counts, days or [])
     return counts
 
@@ -251,10 +262,8 @@ def _clear_stale_types(events: DataFrame, target: str, written: DataFrame, days:
     lake = spark.read.schema(events.schema).parquet(target).select("date", "event_type").distinct()
     dates = written.select("date").unionByName(spark.createDataFrame([(str(d),) for d in days], "day string").select(F.col("day").cast("date").alias("date")))
     stale = without_keys(lake.join(dates.distinct(), "date", "left_semi"), written, ["date", "event_type"])
-    rest = events.drop("date", "event_type").limit(0)
     for row in stale.collect():
-        name = quote(row.event_type, safe=" ") if row.event_type is not None else "__HIVE_DEFAULT_PARTITION__"
-        rest.write.mode("overwrite").parquet(f"{target.rstrip('/')}/date={row.date}/event_type={name}")
+        empty_partition(events, target, row.date, row.event_type)
 
 
 # --- jobs over a source folder -------------------------------------------------------------

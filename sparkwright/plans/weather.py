@@ -105,30 +105,40 @@ def observations(payloads: DataFrame, cities: DataFrame, cutoff: float = 0.6) ->
                           ["temp_c", "humidity", "wind_kph", "wind_direction", "cloud"])
 
 
-def hourly_rows(payloads: DataFrame, step_hours: int = 1) -> DataFrame:
-    """Hourly forecasts, days by hours, to one row per (city, hour); every ``step_hours`` hours."""
+def hourly_readings(payloads: DataFrame) -> DataFrame:
+    """Every hour of every hourly forecast, those of replaced payloads too."""
     hours = payloads.where(F.col("provider") == "hourly").select(
         "id", "fetched_at", "city_id", F.explode(F.from_json("body", HOURLY)["forecast"]["forecastday"]).alias("d")
     ).select("id", "fetched_at", "city_id", F.explode("d.hour").alias("h"))
     rows = hours.select("id", "fetched_at", F.col("city_id").cast("int").alias("city_id"),
                         F.try_to_timestamp(F.col("h.time"), F.lit("yyyy-MM-dd HH:mm")).alias("time"),
                         *[F.col(f"h.{c}").alias(c) for c in ["temp_c", "wind_kph", "cloud", "humidity", "wind_degree"]])
-    rows = rows.where(F.col("time").isNotNull())
+    return rows.where(F.col("time").isNotNull())
+
+
+def hourly_rows(payloads: DataFrame, step_hours: int = 1) -> DataFrame:
+    """Hourly forecasts, days by hours, to one row per (city, hour); every ``step_hours`` hours."""
+    rows = hourly_readings(payloads)
     if step_hours != 1:
         rows = rows.where(F.hour("time") % step_hours == 0)
     return latest_per_key(rows, ["city_id", "time"], ["fetched_at", "id"],
                           ["temp_c", "wind_kph", "cloud", "humidity", "wind_degree"])
 
 
-def point_rows(payloads: DataFrame, cities: DataFrame) -> DataFrame:
-    """Point forecasts zipped to one row per (city, timestamp) for the UTC day after the fetch."""
+def point_readings(payloads: DataFrame, cities: DataFrame) -> DataFrame:
+    """Every timestamp of every point forecast whose coordinates are those of a city."""
     pts = payloads.where(F.col("provider") == "point").select(
         "id", "fetched_at", "lat", "lon", F.from_json("body", POINT).alias("b"))
     located = pts.join(broadcast_if_small(_cities(cities)), (F.col("lat") == F.col("clat")) & (F.col("lon") == F.col("clon")))
     arrays = [F.col("b.ts").alias("ts")] + [F.col("b").getField(f"{m}-surface").alias(m) for m in POINT_MEASURES]
     zipped = located.select("id", "fetched_at", "id_city", F.inline(F.arrays_zip(*arrays)))
-    rows = zipped.select("id", "fetched_at", "id_city", F.timestamp_millis(F.col("ts")).alias("timestamp"),
+    return zipped.select("id", "fetched_at", "id_city", F.timestamp_millis(F.col("ts")).alias("timestamp"),
                          *POINT_MEASURES)
+
+
+def point_rows(payloads: DataFrame, cities: DataFrame) -> DataFrame:
+    """Point forecasts zipped to one row per (city, timestamp) for the UTC day after the fetch."""
+    rows = point_readings(payloads, cities)
     tomorrow = F.date_add(F.to_date("fetched_at"), 1)
     rows = rows.where(F.to_date("timestamp") == tomorrow)
     return latest_per_key(rows, ["id_city", "timestamp"], ["fetched_at", "id"], POINT_MEASURES)
