@@ -1,9 +1,10 @@
 """License notices in documents by an exact set-similarity join with notice templates.
 
-Texts are cut into overlapping blocks twice as long as the longest template, half a block
-apart, so any notice lies whole in one block. A block matches a template when it holds at
-least ``CONTAINMENT`` of the template's distinct words, among them the word that tells the
-license from others with the same wording. Words are ordered from rare to
+For each template, texts are cut into overlapping blocks twice as long as the template, half a
+block apart, so any notice lies whole in one block and scattered words do not make one. A block
+matches a template when it holds at least ``CONTAINMENT`` of the template's distinct words, among
+them those that tell the license from others with the same wording, and none of the words that
+make it another license. Words are ordered from rare to
 common over all documents; a block that matches must hold one of the template's first
 (rarest) words, so only blocks around those words are looked at. Length and positional
 bounds drop most of the rest before words are compared. No matching block is missed.
@@ -42,22 +43,36 @@ TEMPLATES = [
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0"),
 ]
 
-# Word that tells a license from others; a template that has it matches no block without it.
-TELLING = {"mit": "mit", "apache": "apache", "gpl": "gnu", "cc-by": "attribution", "cc-by-nc": "nc", "cc-by-sa": "sa"}
+# Words that tell a license from others; a template that has them matches no block without them.
+TELLING = {"mit": "mit", "apache": "apache", "gpl": "gnu", "cc-by": "attribution", "cc-by-nc": "nc noncommercial",
+           "cc-by-sa": "sa sharealike", "cc-by-nc-sa": "nc sa noncommercial sharealike"}
+
+# Words that make a notice that of another license.
+BARRED = {"cc-by": "nc sa nd noncommercial sharealike noderivatives noderivs", "cc-by-nc": "sa nd sharealike noderivatives noderivs",
+          "cc-by-sa": "nc nd noncommercial noderivatives noderivs", "cc-by-nc-sa": "nd noderivatives noderivs"}
 
 
 @dataclass
 class Template:
-    """Distinct words of a notice, as numbers in rare-to-common order; ``telling`` marks those no block may lack."""
+    """Distinct words of a notice, as numbers in rare-to-common order; ``telling`` marks those no block may lack.
+
+    ``barred`` are the words that no block may hold, ``length`` is the number of words in the notice.
+    """
 
     label: str
     words: np.ndarray
     needed: int
     telling: np.ndarray
+    barred: np.ndarray
+    length: int
 
     @property
     def prefix(self) -> np.ndarray:
@@ -68,9 +83,9 @@ def _hashes(text: str) -> np.ndarray:
     return word_hashes(next(chunks([text], accents=False)))[0]
 
 
-def word_order(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> np.ndarray:
-    """Hashes of the templates' words from the rarest to the most common over all ``docs``."""
-    known = HashSet(np.unique(np.concatenate([_hashes(text) for _, text in templates])))
+def word_order(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, barred: dict[str, str] = BARRED) -> np.ndarray:
+    """Hashes of the templates' words and the ``barred`` ones from the rarest to the most common over all ``docs``."""
+    known = HashSet(np.unique(np.concatenate([_hashes(text) for text in [*(text for _, text in templates), *barred.values()]])))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(len(known.values), dtype=np.int64)
@@ -87,21 +102,20 @@ def word_order(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) ->
 
 
 def prepare(order: np.ndarray, templates: list[tuple[str, str]] = TEMPLATES,
-            containment: float = CONTAINMENT, telling: dict[str, str] = TELLING) -> tuple[list[Template], int]:
-    """Templates as word numbers in ``order``, and the longest template's length in words."""
+            containment: float = CONTAINMENT, telling: dict[str, str] = TELLING, barred: dict[str, str] = BARRED) -> list[Template]:
+    """Templates as word numbers in ``order``."""
     number = {int(word): i for i, word in enumerate(order)}
-    prepared, longest = [], 1
+    prepared = []
     for label, text in templates:
         hashes = _hashes(text)
         words = np.array(sorted({number[int(h)] for h in hashes}))
         own = [number.get(int(h), -1) for h in _hashes(telling.get(label, ""))]
-        prepared.append(Template(label, words, math.ceil(containment * len(words) - 1e-9), np.isin(words, own)))
-        longest = max(longest, len(hashes))
-    return prepared, longest
+        wrong = np.array([number[int(h)] for h in _hashes(barred.get(label, ""))], dtype=int)
+        prepared.append(Template(label, words, math.ceil(containment * len(words) - 1e-9), np.isin(words, own), wrong, len(hashes)))
+    return prepared
 
 
-def matches(chunk: Chunk, hashes: np.ndarray, known: HashSet, rank: np.ndarray, templates: list[Template],
-            step: int) -> list[tuple[int, int, int, float]]:
+def matches(chunk: Chunk, hashes: np.ndarray, known: HashSet, rank: np.ndarray, templates: list[Template]) -> list[tuple[int, int, int, float]]:
     """(doc, first word, template, containment) of every block that matches a template."""
     word, member = known.find(hashes)
     number = rank[member]
@@ -109,7 +123,7 @@ def matches(chunk: Chunk, hashes: np.ndarray, known: HashSet, rank: np.ndarray,
     found = []
     for t, template in enumerate(templates):
         at = word[np.isin(number, template.prefix)]
-        doc = chunk.doc[at]
+        doc, step = chunk.doc[at], template.length
         block = (at - bounds[doc]) // step
         # A word lies in the block that starts at or before it and in the one before that.
         starts = np.unique(np.r_[bounds[doc] + block * step, bounds[doc] + np.maximum(block - 1, 0) * step])
@@ -124,7 +138,7 @@ def matches(chunk: Chunk, hashes: np.ndarray, known: HashSet, rank: np.ndarray,
             # After the first shared word, no more can be shared than either side has left.
             if min(len(template.words) - first, len(own) - place[first]) < template.needed:
                 continue
-            if shared.sum() >= template.needed and shared[template.telling].all():
+            if shared.sum() >= template.needed and shared[template.telling].all() and not np.isin(template.barred, own).any():
                 found.append((int(chunk.doc[start]), int(start - bounds[chunk.doc[start]]), t, float(shared.mean())))
     return found
 
@@ -138,16 +152,17 @@ def _places(hashes: np.ndarray, doc: np.ndarray, phrase: np.ndarray) -> np.ndarr
 
 
 def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, phrases: dict[str, str] = PHRASES,
-         containment: float = CONTAINMENT, telling: dict[str, str] = TELLING) -> DataFrame:
+         containment: float = CONTAINMENT, telling: dict[str, str] = TELLING, barred: dict[str, str] = BARRED) -> DataFrame:
     """License evidence of every document.
 
     Columns: doc_id, n_words, ``places`` (label, word) of every named phrase and ``blocks``
     (label, word, containment) of every block that matches a template; word counts from 0 and
-    is the start of the phrase or block. Only A-Z are lower-cased. Null and wordless texts have
+    is the start of the phrase or block. Beside the notice of a stricter license, that of a plain
+    one is not told apart from it. Only A-Z are lower-cased. Null and wordless texts have
     empty lists; repeated rows are kept; other columns are not read.
     """
-    order = word_order(docs, templates)
-    prepared, step = prepare(order, templates, containment, telling)
+    order = word_order(docs, templates, barred)
+    prepared = prepare(order, templates, containment, telling, barred)
     wanted = [(label, _hashes(phrase)) for phrase, label in phrases.items()]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -163,7 +178,7 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, phrases:
                     for at in _places(hashes, chunk.doc, phrase):
                         doc = chunk.doc[at]
                         places[doc].append({"label": label, "word": int(at - starts[doc])})
-                for doc, start, template, share in matches(chunk, hashes, known, rank, prepared, step):
+                for doc, start, template, share in matches(chunk, hashes, known, rank, prepared):
                     blocks[doc].append({"label": prepared[template].label, "word": start, "containment": share})
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[chunk.first:chunk.first + chunk.count],
                                     "n_words": np.bincount(chunk.doc, minlength=chunk.count), "places": places, "blocks": blocks})

@@ -10,16 +10,16 @@ def words(text):
     return WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
-def every_block(text, step):
+def every_block(text):
     """Plain comparison of every block of a text with every template."""
     own = words(text)
-    for start in range(0, len(own), step):
-        block = set(own[start:start + 2 * step])
-        for label, template in licenses.TEMPLATES:
-            wanted = set(words(template))
+    for label, template in licenses.TEMPLATES:
+        wanted, step = set(words(template)), len(words(template))
+        telling, barred = set(words(licenses.TELLING.get(label))) & wanted, set(words(licenses.BARRED.get(label)))
+        for start in range(0, len(own), step):
+            block = set(own[start:start + 2 * step])
             share = len(block & wanted) / len(wanted)
-            telling = {licenses.TELLING.get(label)} & wanted
-            if share >= licenses.CONTAINMENT and telling <= block:
+            if share >= licenses.CONTAINMENT and telling <= block and not barred & block:
                 yield label, start, round(share, 9)
 
 
@@ -38,10 +38,9 @@ def made_up_texts():
 def test_blocks_equal_brute_force(spark):
     texts = [*made_up_texts(), None, "", "!"]
     found = {r.doc_id: r for r in licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
-    step = max(len(words(t)) for _, t in licenses.TEMPLATES)
     matched = 0
     for i, text in enumerate(texts):
-        expected = sorted(every_block(text, step))
+        expected = sorted(every_block(text))
         assert sorted((b.label, b.word, round(b.containment, 9)) for b in found[i].blocks) == expected
         assert found[i].n_words == len(words(text))
         matched += len(expected)
@@ -61,7 +60,8 @@ def test_named_phrases_and_odd_rows(spark, tmp_path):
 
 def test_notices_name_only_their_own_license(spark):
     others = ["Released under the license", "Licensed under the License, Version 2.0", "Licensed under CC BY 4.0",
-              "This work is licensed under the Mozilla Public License, version 3"]
+              "This work is licensed under the Mozilla Public License, version 3", "Licensed under CC BY-ND 4.0",
+              "She studied physics at MIT under a well known professor before she lost the driving license that was released to her"]
     texts = [t for _, t in licenses.TEMPLATES] + others
     found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
     got = {r.doc_id: {b.label for b in r.blocks} for r in found}
