@@ -3,9 +3,9 @@
 A page is cut into text blocks at block-level tags. The first pass decides each block from
 its length, link density and stop-word density and from the element it stands in; blocks
 too short or too plain to decide stay open. The second pass gives open blocks the label of
-their nearest decided neighbours. Where a page marks its ``article`` or ``main`` part, only
+their nearest decided neighbours, first of those in the same section of the page. Where a page marks its ``article`` or ``main`` part, only
 that part is judged, its linked lists leave as menus and its borders count as good; other
-pages are bordered by boilerplate. Where no block of such a page holds a known stop word, its
+pages are bordered by boilerplate, unless no block of theirs is long enough to be good. Where no block of such a page holds a known stop word, its
 language cannot be judged by them, and length and links alone decide.
 """
 
@@ -41,6 +41,8 @@ BLOCK_TAGS = frozenset("""address article aside blockquote body caption center d
     section summary table tbody td tfoot th thead tr ul""".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset("a abbr b bdi bdo cite code del dfn em i ins kbd label mark q s samp small span strong sub sup time u var".split())
+# Elements that hold the parts of a page.
+SECTION_TAGS = frozenset("article body div main section".split())
 # Elements that a new one of the same kind ends, and the elements that such an end never crosses.
 SIBLINGS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
             "option": (("option",), ("select",)), "tr": (("tr",), ("table",)),
@@ -62,6 +64,7 @@ _TOKEN = re.compile(
     r"|<[!?/][^>]*+>", re.IGNORECASE | re.DOTALL)
 _ATTRIBUTE = re.compile(r"(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.IGNORECASE)
 _NAME = re.compile(r"[a-z]+")
+_WORD = re.compile(r"[^\W\d_]+")
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -72,6 +75,7 @@ class Block:
     dropped: bool
     article: int
     item: bool
+    section: int
 
 
 def _context(tag: str, attributes: str, in_article: int) -> str:
@@ -97,7 +101,7 @@ def _context(tag: str, attributes: str, in_article: int) -> str:
     return "" if tag in ("article", "main") and found == "soft" else found
 
 
-def _close(stack: list[tuple[str, str, int]], tags: tuple[str, ...], barriers: tuple[str, ...] = ()) -> None:
+def _close(stack: list[tuple[str, str, int, int]], tags: tuple[str, ...], barriers: tuple[str, ...] = ()) -> None:
     """Pop the stack through the innermost of ``tags``, unless one of ``barriers`` is met first."""
     for depth in range(len(stack) - 1, -1, -1):
         if stack[depth][0] in tags:
@@ -109,8 +113,8 @@ def _close(stack: list[tuple[str, str, int]], tags: tuple[str, ...], barriers: t
 
 def blocks(page: str) -> Iterator[Block]:
     """Text blocks of a page in order, with their markup context."""
-    stack: list[tuple[str, str, int]] = []
-    drop, article, articles = "", 0, 0
+    stack: list[tuple[str, str, int, int]] = []
+    drop, article, articles, section, sections = "", 0, 0, 0, 0
     pieces: list[str] = []
     link_chars, in_link, item, position = 0, False, False, 0
 
@@ -122,7 +126,7 @@ def blocks(page: str) -> Iterator[Block]:
         tag, ends = (match[3] or "").lower(), bool(match[2])
         if tag in BLOCK_TAGS:
             if text := " ".join(html.unescape("".join(pieces)).split()):
-                yield Block(text, link_chars, bool(drop), article, item)
+                yield Block(text, link_chars, bool(drop), article, item, section)
             pieces, link_chars, in_link = [], 0, False
             item = tag == "li" and not ends
             if stack and stack[-1][0] == "p":
@@ -134,7 +138,7 @@ def blocks(page: str) -> Iterator[Block]:
         if not tag or tag in VOID_TAGS or tag in INLINE_TAGS:
             continue
         _close(stack, *((tag,),) if ends else SIBLINGS.get(tag, ((),)))
-        drop, article = stack[-1][1:] if stack else ("", 0)
+        drop, article, section = stack[-1][1:] if stack else ("", 0, 0)
         if not ends:
             context = _context(tag, match[4], article)
             if tag in ("article", "main") and drop != "hard" and not context:
@@ -142,9 +146,12 @@ def blocks(page: str) -> Iterator[Block]:
                 drop, article = "", articles
             elif drop != "hard":
                 drop = context or drop
-            stack.append((tag, drop, article))
+            if tag in SECTION_TAGS:
+                sections += 1
+                section = sections
+            stack.append((tag, drop, article, section))
     if text := " ".join(html.unescape("".join(pieces) + page[position:]).split()):
-        yield Block(text, link_chars, bool(drop), article, item)
+        yield Block(text, link_chars, bool(drop), article, item, section)
 
 
 def _first_pass(block: Block) -> int | None:
@@ -153,8 +160,8 @@ def _first_pass(block: Block) -> int | None:
         return OPEN if block.article and not block.item else BAD
     if length < SHORT_CHARS:
         return OPEN
-    words = block.text.lower().split()
-    density = sum(map(ALL_STOP_WORDS.__contains__, words)) / len(words)
+    words = _WORD.findall(block.text.lower())
+    density = sum(map(ALL_STOP_WORDS.__contains__, words)) / max(len(words), 1)
     if density >= STOP_WORDS_HIGH or length >= LONG_CHARS and density >= STOP_WORDS_LOW:
         return GOOD
     return OPEN if block.article or density >= STOP_WORDS_LOW else BAD
@@ -183,6 +190,19 @@ def _second_pass(labels: list[int | None], border: int) -> list[int]:
     return [-min(sides)[1] for sides in nearest]
 
 
+def _by_section(found: list[Block], labels: list[int | None]) -> dict[int, int]:
+    """Labels of all blocks in sections that hold a good one; such a section has no bad border."""
+    members: dict[int, list[int]] = {}
+    for i, block in enumerate(found):
+        members.setdefault(block.section, []).append(i)
+    decided: dict[int, int] = {}
+    for places in members.values():
+        own = [labels[i] for i in places]
+        if GOOD in own:
+            decided.update(zip(places, _second_pass(own, GOOD)))
+    return decided
+
+
 def main_text(page: str | None) -> str:
     """The article text of ``page``: good blocks in page order, one per line; empty if none."""
     found = [b for b in blocks(page or "") if not b.dropped]
@@ -190,14 +210,17 @@ def main_text(page: str | None) -> str:
     if in_article:
         found = [b for b in found if b.article]
     labels = [_first_pass(b) for b in found]
-    if not in_article and GOOD not in labels and all(ALL_STOP_WORDS.isdisjoint(b.text.lower().split()) for b in found):
+    if not in_article and GOOD not in labels and all(ALL_STOP_WORDS.isdisjoint(_WORD.findall(b.text.lower())) for b in found):
         labels = [GOOD if len(b.text) >= SHORT_CHARS and b.link_chars <= MAX_LINK_DENSITY * len(b.text) else label
                   for b, label in zip(found, labels)]
     if in_article:
         menus = _menus(found, labels)
         found = [b for i, b in enumerate(found) if i not in menus]
         labels = [label or OPEN for i, label in enumerate(labels) if i not in menus]
-    decided = _second_pass(labels, GOOD if in_article else BAD)
+    decided = _second_pass(labels, GOOD if in_article or GOOD not in labels else BAD)
+    if not in_article:
+        for i, label in _by_section(found, labels).items():
+            decided[i] = label
     return "\n".join(b.text for b, label in zip(found, decided) if label == GOOD)
 
 

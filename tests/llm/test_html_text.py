@@ -1,3 +1,5 @@
+import re
+
 from sparkwright.llm.html_text import main_text, page_main_text, page_texts
 
 PROSE = "This is the story of a man who was in the town and it had been with them for all of the years"
@@ -32,6 +34,17 @@ def test_pages_in_languages_without_known_stop_words():
         assert main_text(page).split("\n") == [prose, prose]
 
 
+def test_rules_find_the_article_without_its_tag(spark, sf001):
+    pages = [r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").select("html").collect()]
+    same = [main_text(re.sub(r"(</?)(article|main)\b", r"\1div", page)) == main_text(page) for page in pages]
+    assert sum(same) >= 0.9 * len(pages)
+
+
+def test_long_blocks_without_stop_words_are_no_prose():
+    keywords = "Shoes Boots Sandals Trainers Slippers Loafers Brogues Clogs Moccasins Pumps Heels Wellingtons Espadrilles"
+    assert main_text(f"<div>{keywords}</div><div><h1>Title</h1><p>{PROSE}</p></div>") == f"Title\n{PROSE}"
+
+
 def test_broken_markup_and_empty_pages():
     assert main_text(None) == main_text("") == main_text("<p>  </p>") == main_text("<script>x") == ""
     assert main_text(f'<article><p title="a>b">{PROSE}<!-- gone --></article>') == PROSE
