@@ -32,9 +32,11 @@ def marked(events: DataFrame, user_ids: list[int]) -> DataFrame:
     """``events`` with ``erased``: rows that name a user, and reactions to messages among those."""
     message = F.col("event.message_id")
     gone = events.where((F.col("event_type") == "message") & names_any(user_ids)).select(message.alias("_gone")).distinct()
-    reaction_to = F.when(F.col("event_type") == "reaction", message)
-    return (events.withColumn("_to", reaction_to).join(broadcast_if_small(gone), F.col("_to") == F.col("_gone"), "left")
-            .withColumn("erased", names_any(user_ids) | F.col("_gone").isNotNull()).drop("_to", "_gone"))
+    # Only reactions are joined: rows without a message to look up would all meet in one task.
+    reacts = F.col("event_type").eqNullSafe("reaction") & message.isNotNull()
+    reactions = (events.where(reacts).join(broadcast_if_small(gone), message == F.col("_gone"), "left")
+                 .withColumn("erased", names_any(user_ids) | F.col("_gone").isNotNull()).drop("_gone"))
+    return events.where(~reacts).withColumn("erased", names_any(user_ids)).unionByName(reactions)
 
 
 def _apply(spark: SparkSession, lake: str, beside: str, schema) -> None:

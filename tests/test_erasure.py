@@ -1,7 +1,9 @@
 import glob
 import os
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkwright.plans import erasure, geo, verification
 from tests.oracle import assert_matches
@@ -57,3 +59,16 @@ def test_next_run_finishes_one_that_died(spark, lake, monkeypatch):
             erasure.erase_users(spark, lake[0], [1], lake[1])
     erasure.erase_users(spark, lake[0], [3], lake[1])
     assert left(spark, lake) == [0]
+
+
+def test_rows_without_a_message_stay_spread(spark, monkeypatch):
+    # As with too many erased messages to send to every task.
+    monkeypatch.setattr(erasure, "broadcast_if_small", lambda table: table.hint("merge"))
+    # Made-up events: subscriptions, which have no message, and a few messages and reactions.
+    events = spark.range(0, 800, 1, 8).selectExpr(
+        "CASE WHEN id % 100 = 0 THEN 'message' WHEN id % 100 = 1 THEN 'reaction' ELSE 'subscription' END AS event_type",
+        """named_struct('message_id', CASE WHEN id % 100 < 2 THEN id div 100 END, 'message_from', CASE WHEN id % 200 = 0 THEN 1L END,
+                        'message_to', CAST(NULL AS BIGINT), 'user', CASE WHEN id % 100 > 1 THEN 2L END, 'reaction_from', CAST(NULL AS BIGINT)) AS event""")
+    rows = erasure.marked(events, [1]).select("event_type", "erased", F.spark_partition_id().alias("task")).collect()
+    assert Counter(r.event_type for r in rows if r.erased) == {"message": 4, "reaction": 4} and len(rows) == 800
+    assert max(Counter(r.task for r in rows).values()) <= 200
