@@ -2,7 +2,8 @@
 
 A user's score is what others who write to them pass on, in proportion to the number of their
 messages, plus an equal base. Links are summed per pair of users once and kept partitioned by
-sender; each step then moves one small row per user.
+sender; each step then moves one small row per user between tasks. Scores are never broadcast:
+that would pass every user through the driver in every step.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ def influence(links: DataFrame, damping: float = DAMPING, tolerance: float = TOL
     """
     links = cut_lineage(links)
     written = links.groupBy("sender").agg(F.sum("messages").alias("written"))
-    shares = (links.join(written, "sender").select("sender", "recipient", F.try_divide("messages", "written").alias("share"))
-              .repartition("sender").persist())
+    shares = (links.join(written.hint("merge"), "sender").select("sender", "recipient", F.try_divide("messages", "written").alias("share"))
+              .repartition("sender").sortWithinPartitions("sender").persist())
     named = F.explode(F.array(F.struct(F.col("sender").alias("user_id"), F.lit(0).alias("received")),
                               F.struct(F.col("recipient").alias("user_id"), F.lit(1).alias("received"))))
     users = cut_lineage(links.select(named.alias("u")).groupBy("u.user_id").agg(F.sum("u.received").alias("senders")))
@@ -42,9 +43,9 @@ def influence(links: DataFrame, damping: float = DAMPING, tolerance: float = TOL
     state, error = users.withColumn("passed", F.lit(0.0)), float(count)
     while error > tolerance:
         sent = state.select(F.col("user_id").alias("sender"), (F.col("passed") + base).alias("score"))
-        passed = (shares.join(sent, "sender").groupBy(F.col("recipient").alias("user_id"))
+        passed = (shares.join(sent.hint("merge"), "sender").groupBy(F.col("recipient").alias("user_id"))
                   .agg((F.sum(F.col("share") * F.col("score")) * damping).alias("now")))
-        state = cut_lineage(state.join(passed, "user_id", "left").select(
+        state = cut_lineage(state.join(passed.hint("merge"), "user_id", "left").select(
             "user_id", "senders", F.coalesce("now", F.lit(0.0)).alias("passed"), F.col("passed").alias("before")))
         total, change = state.agg(F.sum("passed"), F.sum(F.abs(F.col("passed") - F.col("before")))).first()
         base = (1 - total) / count

@@ -33,3 +33,17 @@ def test_links_count_different_messages(spark):
     assert sorted(tuple(r) for r in links.collect()) == [(1, 2, 2), (2, 1, 1)]
     assert sorted((r.user_id, r.senders, round(r.score, 6)) for r in influence.influence(links).collect()) == [(1, 1, 0.5), (2, 1, 0.5)]
     assert influence.influence(links.limit(0)).count() == 0
+
+
+def test_no_step_broadcasts_the_scores(spark, monkeypatch):
+    plans, cut = [], influence.cut_lineage
+
+    def watched(table):
+        fixed = cut(table)
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return fixed
+
+    monkeypatch.setattr(influence, "cut_lineage", watched)
+    # Made-up links: (sender, recipient, messages).
+    influence.influence(spark.createDataFrame([(1, 2, 3), (2, 3, 1), (3, 1, 2), (3, 2, 1)], "sender bigint, recipient bigint, messages bigint"))
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)
