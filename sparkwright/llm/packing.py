@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import string
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,7 +46,7 @@ K1, B = 1.2, 0.75
 # Words whose ids a worker remembers.
 KNOWN_WORDS = 1_000_000
 # Texts tokenized together, in characters.
-BLOCK_CHARS = 1 << 18
+BLOCK_CHARS = 1 << 23
 # Ending of the tokens that close a word, in vocabularies that mark it.
 WORD_END = "</w>"
 
@@ -71,7 +72,9 @@ class Encoder:
         self.closes_word[[i for word, i in vocabulary.items() if word.endswith(WORD_END)]] = True
         self.by_word = self._plain(["One, two\nthree"])[0] == b"".join(self._plain(["One", ",", "two", "three"]))
         special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
-        self.marks = "".join(mark for mark in string.punctuation if mark not in special)
+        marks = re.escape("".join(mark for mark in string.punctuation if mark not in special))
+        # In lower case, İ ends in a combining dot, which belongs to the marks after it.
+        self.closing_marks = rf"([^\PLİ]|\pN)([{marks}]+)$"
         self.known: dict[str, bytes] = {}
 
     def _plain(self, texts: list[str]) -> list[bytes]:
@@ -89,30 +92,33 @@ class Encoder:
         found.update(zip(rest, self._plain(rest)))
         return found
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of ``words``; marks after a letter or digit are tokens of their own."""
+    def _parts(self, parts: pa.Array) -> pa.Array:
+        """Ids of every part, remembered from then on."""
+        words = parts.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.known.get, words))
+        new = self._words([w for w, ids in zip(words, found) if ids is None])
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        parts = {}
-        for word in words:
-            body = word.rstrip(self.marks)
-            parts[word] = (body, word[len(body):]) if body[-1:].isalnum() else (word, "")
-        new = {part for pair in parts.values() for part in pair}.difference(self.known)
-        self.known.update(self._words(list(new)))
-        self.known.update({word: self.known[body] + self.known[mark] for word, (body, mark) in parts.items()})
+        self.known.update(new)
+        return pa.array([new[w] if ids is None else ids for w, ids in zip(words, found)], pa.binary())
+
+    def _marked(self, words: pa.Array) -> pa.Array:
+        """Ids of every word; marks after a letter or digit are tokens of their own."""
+        return _by_part(pc.replace_substring_regex(words, self.closing_marks, r"\1 \2"), self._parts)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text, equal to those the tokenizer gives the whole text."""
         if not self.by_word:
             return self._plain(texts)
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        found = [list(map(self.known.get, words)) for words in split]
-        unknown = {i: {w for w, ids in zip(words, found[i]) if ids is None} for i, words in enumerate(split) if None in found[i]}
-        if unknown:
-            self._learn(set().union(*unknown.values()))
-            for i, words in unknown.items():
-                found[i] = [self.known[w] if ids is None else ids for w, ids in zip(split[i], found[i])]
-        return [b"".join(ids) for ids in found]
+        return _by_part(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), self._marked).to_pylist()
+
+
+def _by_part(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Ids of every text, joined from those of its parts between spaces; ``encode`` gets each different part once."""
+    split = pc.split_pattern(texts, " ")
+    parts = split.flatten().dictionary_encode()
+    ids = encode(parts.dictionary).take(parts.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,6 +33,21 @@ def test_remembered_words_give_the_ids_of_the_whole_text():
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == plain_ids(texts)
 
 
+def test_words_are_remembered_once_whatever_marks_follow():
+    with open(VOCABULARY, encoding="utf-8") as file:
+        encoder = packing.Encoder(file.read())
+    texts = ["lantern, lantern. lantern?!", "lantern; don't (lantern)\nlantern"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == plain_ids(texts)
+    assert encoder.known.keys() == {"lantern", ",", ".", "?!", ";", "don't", "(lantern", ")"}
+
+
+def test_marks_join_the_dot_of_a_closing_capital():
+    texts = ["TÜRKİYE'NİN EVİ. İ, evi."]
+    with open(VOCABULARY, encoding="utf-8") as file:
+        encoder = packing.Encoder(file.read())
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == plain_ids(texts)
+
+
 def test_tokenizers_that_join_words_encode_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
